@@ -130,3 +130,75 @@ def featurize_requests(encoder: FeatureEncoder, accepted: DataFrame) -> DataFram
     """One row per non-zero entry of each accepted line: source_file, line_no, position, value."""
     return explode_entries(with_entries(encoder.encode(accepted)), ["source_file", "line_no"])
 
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the jobs above.
+_TS_TEXT = (
+    "regexp_replace(regexp_replace(strftime(timezone('UTC', coalesce(ts, TIMESTAMPTZ '1970-01-01 00:00:00+00')),"
+    " '%Y-%m-%d %H:%M:%S.%f'), '0+$', ''), '\\.$', '')"
+)
+_OS_NORM = "CASE WHEN contains(lower(os), 'windows') THEN 'windows' ELSE lower(os) END"
+_PREP_CTE = f"""
+base AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM impressions),
+p AS (
+  SELECT rid, imp_id, label, interests,
+    coalesce(app_or_site, '0') AS app_or_site, CAST(coalesce(bid_floor, 0.0) AS VARCHAR) AS bid_floor,
+    coalesce(city, '0') AS city, coalesce(exchange, '0') AS exchange, coalesce(media, '0') AS media,
+    coalesce(network, '0') AS network, coalesce({_OS_NORM}, '0') AS os, coalesce(placement, '0') AS placement,
+    coalesce(publisher, '0') AS publisher, {_TS_TEXT} AS ts, coalesce(user_id, '0') AS user_id
+  FROM base
+),
+l AS (
+  UNPIVOT p ON app_or_site, bid_floor, city, exchange, media, network, os, placement, publisher, ts, user_id
+  INTO NAME column_name VALUE value_text
+),
+d AS (
+  SELECT column_name, value_text, count(*) AS rows,
+         CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value_text) - 1 AS DOUBLE) AS rank
+  FROM l GROUP BY column_name, value_text
+)
+"""
+
+CATEGORY_DICTIONARY_SQL = f"WITH {_PREP_CTE} SELECT column_name, value_text, rows, rank FROM d"
+
+INDEX_CATEGORICAL_COLUMNS_SQL = f"""
+WITH {_PREP_CTE}
+SELECT l.imp_id, l.column_name, d.rank FROM l JOIN d USING (column_name, value_text)
+"""
+
+INDEX_OS_SQL = f"""
+WITH {_PREP_CTE}
+SELECT l.imp_id, l.value_text AS os_norm, d.rank AS os_index
+FROM l JOIN d USING (column_name, value_text) WHERE column_name = 'os'
+"""
+
+CATEGORY_CARDINALITY_SQL = f"""
+WITH {_PREP_CTE} SELECT column_name, count(*) AS distinct_values FROM d GROUP BY column_name
+"""
+
+CLICK_RATE_BY_CATEGORY_SQL = f"""
+WITH {_PREP_CTE}
+SELECT column_name, value_text, count(*) AS rows, count(label) AS labelled,
+       count(*) FILTER (WHERE label) AS clicks,
+       CASE WHEN count(label) > 0 THEN (count(*) FILTER (WHERE label)) / count(label) END AS click_rate
+FROM l GROUP BY column_name, value_text
+"""
+
+FEATURIZE_IMPRESSIONS_SQL = f"""
+WITH {_PREP_CTE},
+tax AS (SELECT DISTINCT code, lower(interest) AS label FROM interest_taxonomy),
+vocab AS (SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS idx FROM (SELECT DISTINCT label FROM tax)),
+tok AS (SELECT rid, imp_id, unnest(string_split(interests, ',')) AS token FROM base WHERE interests IS NOT NULL),
+tags AS (
+  SELECT DISTINCT rid, imp_id, CASE WHEN starts_with(token, 'IAB') THEN tax.label ELSE lower(token) END AS tag
+  FROM tok LEFT JOIN tax ON tax.code = tok.token
+)
+SELECT l.imp_id,
+       CAST(list_position(['app_or_site', 'bid_floor', 'city', 'exchange', 'media', 'network', 'os',
+                           'placement', 'publisher', 'ts', 'user_id'], l.column_name) - 1 AS INTEGER) AS position,
+       d.rank AS value
+FROM l JOIN d USING (column_name, value_text) WHERE d.rank <> 0
+UNION ALL
+SELECT tags.imp_id, CAST(11 + vocab.idx AS INTEGER) AS position, 1.0 AS value
+FROM tags JOIN vocab ON vocab.label = tags.tag
+"""

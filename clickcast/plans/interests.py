@@ -132,3 +132,84 @@ def unknown_interest_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("source_table", F.explode("_t").alias("token"))
     unknown = tokens.join(codes, "token", "left_anti")
     return unknown.groupBy("source_table", "token").agg(F.count("*").alias("rows"))
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the jobs above.
+_TAGS_CTE = """
+tax AS (SELECT DISTINCT code, lower(interest) AS label FROM interest_taxonomy),
+imp AS (SELECT row_number() OVER () AS rid, * FROM impressions WHERE interests IS NOT NULL),
+tok AS (
+  SELECT rid, imp_id, label AS row_label, unnest(string_split(interests, ',')) AS token,
+         generate_subscripts(string_split(interests, ','), 1) - 1 AS position
+  FROM imp
+),
+dec AS (
+  SELECT tok.*, CASE WHEN starts_with(token, 'IAB') THEN tax.label ELSE lower(token) END AS tag
+  FROM tok LEFT JOIN tax ON tax.code = tok.token
+),
+tags AS (
+  SELECT rid, imp_id, row_label, tag, min(position) AS first_pos FROM dec GROUP BY rid, imp_id, row_label, tag
+),
+vocab AS (SELECT DISTINCT label FROM tax)
+"""
+
+SPLIT_INTEREST_TOKENS_SQL = """
+WITH imp AS (SELECT * FROM impressions WHERE interests IS NOT NULL)
+SELECT imp_id, CAST(generate_subscripts(string_split(interests, ','), 1) - 1 AS INTEGER) AS position,
+       unnest(string_split(interests, ',')) AS token
+FROM imp
+"""
+
+DECODE_INTEREST_TOKENS_SQL = f"""
+WITH {_TAGS_CTE}
+SELECT imp_id, CAST(position AS INTEGER) AS position, tag FROM dec
+"""
+
+DISTINCT_INTEREST_TAGS_SQL = f"""
+WITH {_TAGS_CTE}
+SELECT imp_id, CAST(row_number() OVER (PARTITION BY rid ORDER BY first_pos) - 1 AS INTEGER) AS position, tag
+FROM tags
+"""
+
+INTEREST_INDICATORS_SQL = f"""
+WITH {_TAGS_CTE}
+SELECT imp_id, tag AS interest_label FROM tags WHERE tag IN (SELECT label FROM vocab)
+"""
+
+INTEREST_TAG_COUNTS_SQL = f"""
+WITH {_TAGS_CTE}
+SELECT tag, count(*) AS rows, tag IN (SELECT label FROM vocab) AS is_indicator FROM tags GROUP BY tag
+"""
+
+CLICK_RATE_BY_INTEREST_SQL = f"""
+WITH {_TAGS_CTE}, per AS (
+  SELECT tag, count(*) AS rows, count(row_label) AS labelled, count(*) FILTER (WHERE row_label) AS clicks
+  FROM tags GROUP BY tag
+)
+SELECT v.label AS interest_label, coalesce(rows, 0) AS rows, coalesce(labelled, 0) AS labelled,
+       coalesce(clicks, 0) AS clicks, CASE WHEN labelled > 0 THEN clicks / labelled END AS click_rate
+FROM vocab v LEFT JOIN per ON per.tag = v.label
+"""
+
+TOP_INTEREST_TAGS_SQL = f"""
+WITH {_TAGS_CTE}, per AS (
+  SELECT tag AS interest_label, count(*) AS rows FROM tags WHERE tag IN (SELECT label FROM vocab) GROUP BY tag
+)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, interest_label) AS INTEGER) AS position, interest_label, rows
+FROM per ORDER BY rows DESC, interest_label LIMIT 20
+"""
+
+LOAD_INTEREST_TAXONOMY_SQL = """
+SELECT DISTINCT code, interest, lower(interest) AS interest_lower FROM interest_taxonomy
+"""
+
+TAXONOMY_CONFLICTS_SQL = """
+SELECT code, CAST(count(DISTINCT interest) AS INTEGER) AS n_interests, list_sort(list(DISTINCT interest)) AS interests
+FROM interest_taxonomy GROUP BY code HAVING count(DISTINCT interest) > 1
+"""
+
+FEATURE_WIDTH_SQL = """
+SELECT 11 AS n_ranks, CAST(count(DISTINCT lower(interest)) AS INTEGER) AS n_indicators,
+       CAST(11 + count(DISTINCT lower(interest)) AS INTEGER) AS width
+FROM interest_taxonomy
+"""

@@ -142,3 +142,80 @@ def click_rate_by_os(spark: SparkSession, tables_dir: str) -> DataFrame:
     imps = read_impressions(spark, tables_dir)
     return with_click_rate(imps.groupBy(C.normalize_os("os").alias("os_norm")).agg(*click_stats()))
 
+
+
+# Reference SQL (DuckDB, over views named after the tables) for the jobs above.
+SPLIT_BUCKET_SQL = "CAST(concat('0x', substr(md5(concat('{seed}:', imp_id)), 1, 8)) AS BIGINT) % 100"
+
+NORMALIZE_OS_SQL = """
+SELECT imp_id, os, CASE WHEN contains(lower(os), 'windows') THEN 'windows' ELSE lower(os) END AS os_norm
+FROM impressions
+"""
+
+COLLAPSE_WINDOWS_SQL = """
+SELECT imp_id, os, CASE WHEN contains(os, 'windows') THEN 'windows' ELSE os END AS os_collapsed
+FROM impressions
+"""
+
+FILL_NULL_SCALARS_SQL = """
+SELECT imp_id, coalesce(app_or_site, '0') AS app_or_site, coalesce(bid_floor, 0.0) AS bid_floor,
+       coalesce(city, '0') AS city, coalesce(exchange, '0') AS exchange, coalesce(media, '0') AS media,
+       coalesce(network, '0') AS network, coalesce(os, '0') AS os, coalesce(placement, '0') AS placement,
+       coalesce(publisher, '0') AS publisher, coalesce(ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS ts,
+       coalesce(user_id, '0') AS user_id
+FROM impressions
+"""
+
+BOOL_TO_INT_SQL = """
+SELECT imp_id, CAST(CASE WHEN label THEN 1 ELSE 0 END AS INTEGER) AS label_int FROM impressions
+"""
+
+FORMAT_SIZE_TEXT_SQL = """
+SELECT imp_id,
+       CASE WHEN size IS NOT NULL THEN
+         '[' || coalesce(array_to_string(list_transform(size, lambda x: coalesce(CAST(x AS VARCHAR), 'null')), ','), '') || ']'
+       END AS size_text
+FROM impressions
+"""
+
+SELECT_MODEL_INPUT_SQL = """
+SELECT imp_id, CASE WHEN label THEN 1.0 ELSE 0.0 END AS label_index FROM impressions
+"""
+
+RECORD_COUNT_SQL = """
+SELECT 'impressions' AS table_name, count(*) AS records FROM impressions
+UNION ALL SELECT 'request_lines', count(*) FROM request_lines
+UNION ALL SELECT 'interest_taxonomy', count(*) FROM interest_taxonomy
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT imp_id,
+  CASE WHEN {SPLIT_BUCKET_SQL.format(seed=11)} < 80 THEN 'train' ELSE 'test' END AS split_logistic,
+  CASE WHEN {SPLIT_BUCKET_SQL.format(seed=11)} < 70 THEN 'train' ELSE 'test' END AS split_lbfgs,
+  CASE WHEN {SPLIT_BUCKET_SQL.format(seed=1234)} < 70 THEN 'train' ELSE 'test' END AS split_mlp
+FROM impressions
+"""
+
+SPLIT_SIZES_SQL = f"""
+WITH b AS (
+  SELECT label, {SPLIT_BUCKET_SQL.format(seed=11)} AS b11, {SPLIT_BUCKET_SQL.format(seed=1234)} AS b1234
+  FROM impressions
+), sides AS (
+  SELECT 'logistic' AS split_name, CASE WHEN b11 < 80 THEN 'train' ELSE 'test' END AS side, label FROM b
+  UNION ALL SELECT 'lbfgs', CASE WHEN b11 < 70 THEN 'train' ELSE 'test' END, label FROM b
+  UNION ALL SELECT 'mlp', CASE WHEN b1234 < 70 THEN 'train' ELSE 'test' END, label FROM b
+)
+SELECT split_name, side, count(*) AS rows, count(*) FILTER (WHERE label) AS clicks
+FROM sides GROUP BY split_name, side
+"""
+
+LABEL_BALANCE_SQL = """
+SELECT label, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share FROM impressions GROUP BY label
+"""
+
+CLICK_RATE_BY_OS_SQL = """
+SELECT CASE WHEN contains(lower(os), 'windows') THEN 'windows' ELSE lower(os) END AS os_norm,
+       count(*) AS rows, count(label) AS labelled, count(*) FILTER (WHERE label) AS clicks,
+       CASE WHEN count(label) > 0 THEN (count(*) FILTER (WHERE label)) / count(label) END AS click_rate
+FROM impressions GROUP BY 1
+"""
