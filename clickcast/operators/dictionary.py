@@ -8,8 +8,10 @@ aggregate, so a hot value costs one partial row per task.  Ranks come from
 :func:`dense_positions`, never from a per-column window, because a column
 such as ``ts`` has about as many values as rows.
 
-Encoding joins each column with its dictionary.  A dictionary whose size is
-within ``broadcast_values`` is broadcast.  A larger one is split: its hot
+Encoding looks each column up in its dictionary, choosing by the size the
+dictionary is proven to have.  Up to ``literal_values`` entries it becomes a
+constant map inside the plan (no join, no exchange).  Up to
+``broadcast_values`` it is broadcast.  A larger one is split: its hot
 values (each holding at least 1/``hot_slots`` of the fitting rows, so there
 are at most ``hot_slots`` of them) are broadcast, and the remaining, cold
 values are joined with a shuffle in which rows holding hot values are spread
@@ -19,6 +21,7 @@ from the dictionary get the reserved rank ``n``, the dictionary's size.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -27,6 +30,7 @@ from clickcast.functions.columns import category_value_texts
 from clickcast.operators.ranking import dense_positions
 from clickcast.schema import CATEGORY_COLUMNS
 
+LITERAL_VALUES = 10_000
 BROADCAST_VALUES = 1_000_000
 HOT_SLOTS = 10_000
 SALT_BUCKETS = 1024
@@ -49,7 +53,10 @@ def fit_dictionary(df: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     """``column_name, value_text, rows, rank`` with ranks 0.0, 1.0, ... per column."""
     counts = value_counts(df, columns)
     ranked = dense_positions(counts, "column_name", [F.col("rows").desc(), F.col("value_text")], "rank")
-    return ranked.select("column_name", "value_text", "rows", F.col("rank").cast("double").alias("rank"))
+    # Checkpointed: every lookup reads the finished dictionary instead of re-ranking it.
+    return ranked.select(
+        "column_name", "value_text", "rows", F.col("rank").cast("double").alias("rank")
+    ).checkpoint(eager=True)
 
 
 @dataclass(frozen=True)
@@ -70,6 +77,20 @@ def dictionary_stats(dictionary: DataFrame) -> dict[str, ColumnStats]:
     return {r["column_name"]: ColumnStats(int(r["v"]), int(r["r"])) for r in rows}
 
 
+def literal_maps(dictionary: DataFrame, stats: dict[str, ColumnStats], limit: int) -> dict[str, Column]:
+    """Constant ``value_text -> rank`` maps for the columns with at most ``limit`` values.
+
+    Only dictionaries whose size was checked are brought to the driver.
+    """
+    small = sorted(c for c, s in stats.items() if s.values <= limit)
+    if not small:
+        return {}
+    found: dict[str, dict[str, float]] = {c: {} for c in small}
+    for r in dictionary.where(F.col("column_name").isin(*small)).select("column_name", "value_text", "rank").collect():
+        found[r["column_name"]][r["value_text"]] = r["rank"]
+    return {c: F.from_json(F.lit(json.dumps(m, ensure_ascii=False)), "map<string,double>") for c, m in found.items()}
+
+
 def _salted_lookup(df: DataFrame, key: Column, hot: DataFrame, cold: DataFrame, out: str) -> DataFrame:
     """Left-join a key with a dictionary split into broadcast hot values and
     shuffled cold values; rows matched by a hot value are spread by a salt."""
@@ -100,10 +121,14 @@ def lookup_rank(
     stats: ColumnStats,
     out: str,
     broadcast_values: int = BROADCAST_VALUES,
+    literal_values: int = LITERAL_VALUES,
 ) -> DataFrame:
     """Add ``out``: the rank of ``key`` in ``column``'s dictionary, or its size if unseen."""
     entries = dictionary.where(F.col("column_name") == F.lit(column))
-    if stats.values <= broadcast_values:
+    maps = literal_maps(dictionary, {column: stats}, literal_values)
+    if maps:
+        out_df = df.withColumn(out, F.try_element_at(maps[column], key))
+    elif stats.values <= broadcast_values:
         small = F.broadcast(entries.select(F.col("value_text").alias("_dict_key"), F.col("rank").alias("_dict_rank")))
         out_df = df.withColumn("_key", key).join(small, F.col("_key") == F.col("_dict_key"), "left")
         out_df = out_df.withColumn(out, F.col("_dict_rank")).drop("_key", "_dict_key", "_dict_rank")
@@ -121,14 +146,35 @@ def rank_columns(
     columns=CATEGORY_COLUMNS,
     suffix: str = "_rank",
     broadcast_values: int = BROADCAST_VALUES,
+    literal_values: int = LITERAL_VALUES,
 ) -> DataFrame:
-    """Add ``<column><suffix>`` for every category column (wide rows, one join per column)."""
-    out = df
-    for name, text in zip(columns, category_value_texts(columns)):
-        out = lookup_rank(
-            out, name, text, dictionary, stats.get(name, ColumnStats(0, 0)), name + suffix, broadcast_values
-        )
-    return out
+    """Add ``<column><suffix>`` for every category column.
+
+    The keys are computed in one projection and the ranks selected in another,
+    so the plan grows by at most one join per column that is too large for a
+    constant map.
+    """
+    maps = literal_maps(dictionary, {c: stats[c] for c in columns if c in stats}, literal_values)
+    keyed = df.select("*", *[text.alias(f"_key_{name}") for name, text in zip(columns, category_value_texts(columns))])
+    for name in columns:
+        col_stats = stats.get(name, ColumnStats(0, 0))
+        entries = dictionary.where(F.col("column_name") == F.lit(name))
+        if name in maps:
+            keyed = keyed.withColumn(f"_found_{name}", F.try_element_at(maps[name], F.col(f"_key_{name}")))
+        elif col_stats.values <= broadcast_values:
+            small = F.broadcast(entries.select(
+                F.col("value_text").alias(f"_value_{name}"), F.col("rank").alias(f"_found_{name}")
+            ))
+            keyed = keyed.join(small, F.col(f"_key_{name}") == F.col(f"_value_{name}"), "left")
+        else:
+            hot = entries.where(F.col("rows") >= F.lit(col_stats.hot_min))
+            cold = entries.where(F.col("rows") < F.lit(col_stats.hot_min))
+            keyed = _salted_lookup(keyed, F.col(f"_key_{name}"), hot, cold, f"_found_{name}")
+    ranks = [
+        F.coalesce(F.col(f"_found_{name}"), F.lit(float(stats.get(name, ColumnStats(0, 0)).values))).alias(name + suffix)
+        for name in columns
+    ]
+    return keyed.select(*[F.col(f"`{c}`") for c in df.columns], *ranks)
 
 
 def rank_long(
@@ -137,11 +183,18 @@ def rank_long(
     stats: dict[str, ColumnStats],
     out: str = "rank",
     broadcast_values: int = BROADCAST_VALUES,
+    literal_values: int = LITERAL_VALUES,
 ) -> DataFrame:
     """Rank unpivoted ``column_name, value_text`` rows; unseen values get the column's size."""
     total = sum(s.values for s in stats.values())
     sizes = F.create_map(*[x for c, s in sorted(stats.items()) for x in (F.lit(c), F.lit(float(s.values)))])
-    if total <= broadcast_values:
+    maps = literal_maps(dictionary, stats, literal_values)
+    if len(maps) == len(stats):
+        nested = F.create_map(*[x for c in sorted(maps) for x in (F.lit(c), maps[c])])
+        joined = long_df.withColumn(
+            out, F.try_element_at(F.try_element_at(nested, F.col("column_name")), F.col("value_text"))
+        )
+    elif total <= broadcast_values:
         small = F.broadcast(dictionary.select(
             F.col("column_name").alias("_dc"), F.col("value_text").alias("_dv"), F.col("rank").alias("_dr")
         ))

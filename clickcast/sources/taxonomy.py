@@ -9,12 +9,20 @@ join with otherwise.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 # Beyond this many codes the taxonomy is joined instead of shipped as a map literal.
 MAX_LITERAL_CODES = 100_000
 
 
+def _map_literal(mapping: dict, ddl: str) -> Column:
+    """A constant map: one JSON string literal that the optimizer folds once,
+    instead of an expression tree with a node per entry."""
+    return F.from_json(F.lit(json.dumps(mapping, ensure_ascii=False)), ddl)
+
+
 def validated_taxonomy(taxonomy: DataFrame) -> DataFrame:
     """One row per distinct code: ``code``, ``interest`` and ``interest_lower``.
 
@@ -83,17 +91,12 @@ class TaxonomyLookup:
 
     # Map literals -------------------------------------------------------------
     def code_map(self) -> Column:
-        items = sorted(self.codes.items())
-        return F.map_from_arrays(
-            F.array(*[F.lit(k) for k, _ in items]).cast("array<string>"),
-            F.array(*[F.lit(v) for _, v in items]).cast("array<string>"),
-        )
+        """code -> lower-cased label, as one map literal."""
+        return _map_literal(dict(sorted(self.codes.items())), "map<string,string>")
 
     def index_map(self) -> Column:
-        return F.map_from_arrays(
-            F.array(*[F.lit(v) for v in self.vocabulary]).cast("array<string>"),
-            F.array(*[F.lit(i) for i in range(len(self.vocabulary))]).cast("array<int>"),
-        )
+        """lower-cased label -> indicator index, as one map literal."""
+        return _map_literal({v: i for i, v in enumerate(self.vocabulary)}, "map<string,int>")
 
     # Tables --------------------------------------------------------------------
     def vocabulary_table(self) -> DataFrame:

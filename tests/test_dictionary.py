@@ -34,20 +34,20 @@ def test_dense_positions_across_many_partitions(spark):
         assert members.index(r.k) == r.pos
 
 
-def test_large_dictionary_path_gives_the_same_ranks(spark, small_dir):
+PATHS = {"literal": {}, "broadcast": {"literal_values": 0}, "salted": {"literal_values": 0, "broadcast_values": 0}}
+
+
+def test_every_lookup_path_gives_the_same_ranks(spark, small_dir):
     imps = read_impressions(spark, small_dir)
     d = D.fit_dictionary(training_rows(imps))
     stats = D.dictionary_stats(d)
-    keep = ["imp_id", "ts"]
-    small = D.rank_columns(imps.select(*imps.columns), d, stats).select(*keep, *[c + "_rank" for c in D.CATEGORY_COLUMNS])
-    large = D.rank_columns(imps.select(*imps.columns), d, stats, broadcast_values=0).select(
-        *keep, *[c + "_rank" for c in D.CATEGORY_COLUMNS]
-    )
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+    ranks = [c + "_rank" for c in D.CATEGORY_COLUMNS]
+    wide = {p: sorted(map(tuple, D.rank_columns(imps, d, stats, **kw).select("imp_id", *ranks).collect()))
+            for p, kw in PATHS.items()}
+    assert wide["literal"] == wide["broadcast"] == wide["salted"]
     long_rows = D.category_values_long(imps, keep=["imp_id"])
-    a = D.rank_long(long_rows, d, stats).collect()
-    b = D.rank_long(long_rows, d, stats, broadcast_values=0).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    long = {p: sorted(map(tuple, D.rank_long(long_rows, d, stats, **kw).collect())) for p, kw in PATHS.items()}
+    assert long["literal"] == long["broadcast"] == long["salted"]
 
 
 def test_unseen_values_get_dictionary_size(spark, small_dir):

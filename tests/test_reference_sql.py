@@ -49,8 +49,7 @@ def test_matches_reference_sql(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", ["featurize_impressions", "category_dictionary", "distinct_interest_tags"])
 def test_matches_reference_sql_on_odd_rows(spark, name):
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd")
-    odd = os.path.normpath(odd)
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.exists(os.path.join(odd, "impressions.parquet")):
         pytest.skip("no odd tables next to the scale folders")
     job, sql = CASES[name]
