@@ -30,7 +30,7 @@ from clickcast.functions.columns import category_value_texts
 from clickcast.operators.ranking import dense_positions
 from clickcast.schema import CATEGORY_COLUMNS
 
-LITERAL_VALUES = 10_000
+LITERAL_VALUES = 512  # a map literal is searched linearly, so keep it short
 BROADCAST_VALUES = 1_000_000
 HOT_SLOTS = 10_000
 SALT_BUCKETS = 1024

@@ -55,28 +55,32 @@ def encode(
     )
 
 
-def entry_indices(ranks: list[str] = RANK_COLUMNS, indicators: str = "interest_idx") -> Column:
-    """Ascending positions of the non-zero entries."""
-    values = F.array(*[F.col(c) for c in ranks])
-    rank_pos = F.filter(F.sequence(F.lit(0), F.lit(len(ranks) - 1)), lambda i: F.get(values, i) != F.lit(0.0))
-    return F.concat(rank_pos, F.transform(indicators, lambda i: i + F.lit(len(ranks))))
-
-
-def entry_values(ranks: list[str] = RANK_COLUMNS, indicators: str = "interest_idx") -> Column:
-    values = F.array(*[F.col(c) for c in ranks])
-    return F.concat(F.filter(values, lambda v: v != F.lit(0.0)), F.transform(indicators, lambda i: F.lit(1.0)))
+def entries(ranks: list[str] = RANK_COLUMNS, indicators: str = "interest_idx") -> Column:
+    """Non-zero entries in ascending position: array of struct<p int, v double>.
+
+    Rank entries are plain conditional structs (code-generated); only the
+    indicator positions go through one ``transform``.
+    """
+    rank_entries = F.array_compact(F.array(*[
+        F.when(F.col(c) != F.lit(0.0), F.struct(F.lit(i).alias("p"), F.col(c).alias("v")))
+        for i, c in enumerate(ranks)
+    ]))
+    indicator_entries = F.transform(
+        indicators, lambda i: F.struct((i + F.lit(len(ranks))).alias("p"), F.lit(1.0).alias("v"))
+    )
+    return F.concat(rank_entries, indicator_entries)
 
 
 def with_entries(df: DataFrame) -> DataFrame:
-    return df.withColumn("indices", entry_indices()).withColumn("vals", entry_values())
+    """Add ``indices`` and ``vals``: positions and values of the non-zero entries."""
+    tmp = df.withColumn("_entries", entries())
+    return tmp.withColumn("indices", F.col("_entries.p")).withColumn("vals", F.col("_entries.v")).drop("_entries")
 
 
 def explode_entries(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per non-zero entry: ``*keys, position, value``."""
-    zipped = df.select(*keys, F.arrays_zip(F.col("indices").alias("p"), F.col("vals").alias("v")).alias("_e"))
-    return zipped.select(*keys, F.explode("_e").alias("_e")).select(
-        *keys, F.col("_e.p").cast("int").alias("position"), F.col("_e.v").alias("value")
-    )
+    exploded = df.select(*keys, F.explode(entries()).alias("_e"))
+    return exploded.select(*keys, F.col("_e.p").cast("int").alias("position"), F.col("_e.v").alias("value"))
 
 
 def assemble_vector(df: DataFrame, lookup: TaxonomyLookup, out: str = "features") -> DataFrame:

@@ -78,7 +78,7 @@ def _all_rows_encoding(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 def featurize_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per non-zero feature entry: imp_id, position, value."""
     imps, encoder = _all_rows_encoding(spark, tables_dir)
-    return explode_entries(with_entries(encoder.encode(imps)), ["imp_id"])
+    return explode_entries(encoder.encode(imps), ["imp_id"])
 
 
 def assemble_feature_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def unseen_category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def featurize_requests(encoder: FeatureEncoder, accepted: DataFrame) -> DataFrame:
     """One row per non-zero entry of each accepted line: source_file, line_no, position, value."""
-    return explode_entries(with_entries(encoder.encode(accepted)), ["source_file", "line_no"])
+    return explode_entries(encoder.encode(accepted), ["source_file", "line_no"])
 
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickcast.operators.features import explode_entries, with_entries
+from clickcast.operators.features import explode_entries
 from clickcast.plans.model import ClickModel, FeatureEncoder
 from clickcast.plans.scoring import scored_output
 from clickcast.schema import REQUEST_LINES
@@ -97,7 +97,7 @@ def featurize_stream(spark: SparkSession, source: LineSource, encoder: FeatureEn
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = R.parse_request_lines(batch, encoder.lookup)
-        entries = explode_entries(with_entries(encoder.encode(accepted)), ["source_file", "line_no"])
+        entries = explode_entries(encoder.encode(accepted), ["source_file", "line_no"])
         _write_batch(entries, features_out, batch_id)
         _write_batch(rejected, quarantine_out, batch_id)
 
