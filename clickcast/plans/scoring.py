@@ -28,11 +28,19 @@ def scored_output(model: ClickModel, accepted: DataFrame) -> DataFrame:
 
 
 def score_request_lines_to(
-    model: ClickModel, lines: DataFrame, output_path: str, quarantine_path: str, single_file: bool = False
+    model: ClickModel,
+    lines: DataFrame,
+    output_path: str,
+    quarantine_path: str,
+    single_file: bool = False,
+    keep_cached: bool = False,
 ) -> tuple[DataFrame, int]:
     """Score raw lines: write accepted rows as label-first CSV to ``output_path``
     and rejected lines with their reason as Parquet to ``quarantine_path``.
-    Neither folder may exist.  Returns the scored rows and the input line count."""
+    Neither folder may exist.  Returns the scored rows and the input line count.
+
+    The classified lines are cached for the two writes; ``keep_cached`` leaves
+    them cached for the returned rows (the caller then unpersists)."""
     spark = lines.sparkSession
     require_absent(spark, output_path, "output folder")
     require_absent(spark, quarantine_path, "quarantine folder")
@@ -47,7 +55,8 @@ def score_request_lines_to(
         write_csv(scored, output_path, single_file=single_file)
         count = int(received.get["lines"])
     finally:
-        classified.unpersist()
+        if not keep_cached:
+            classified.unpersist()
     return scored, count
 
 
@@ -56,7 +65,7 @@ def score_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _ = saved_click_model(spark, tables_dir)
     lines = read_request_lines(spark, tables_dir)
     scored, _ = score_request_lines_to(
-        model, lines, scratch_path(spark, "scored-csv"), scratch_path(spark, "quarantine")
+        model, lines, scratch_path(spark, "scored-csv"), scratch_path(spark, "quarantine"), keep_cached=True
     )
     return scored
 

@@ -101,6 +101,19 @@ class TaxonomyLookup:
     # Tables --------------------------------------------------------------------
     def vocabulary_table(self) -> DataFrame:
         """``interest_label``, ``n_codes``, ``indicator_index``, ``column_name``."""
+        if self._vocab_table is None and self.literal:
+            # The checked, bounded vocabulary is already ordered on the driver.
+            spark = self.table.sparkSession
+            labels = spark.createDataFrame(list(enumerate(self.vocabulary)), "_idx int, interest_label string")
+            counts = self.table.groupBy(F.col("interest_lower").alias("interest_label")).agg(
+                F.count("*").cast("int").alias("n_codes")
+            )
+            self._vocab_table = F.broadcast(labels).join(counts, "interest_label").select(
+                "interest_label",
+                "n_codes",
+                F.col("_idx").alias("indicator_index"),
+                indicator_column_name(F.col("interest_label"), F.col("_idx")).alias("column_name"),
+            )
         if self._vocab_table is None:
             from clickcast.operators.ranking import dense_positions
 
