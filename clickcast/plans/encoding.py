@@ -14,7 +14,6 @@ from clickcast.operators.features import explode_entries, with_entries
 from clickcast.plans.interests import taxonomy_lookup
 from clickcast.plans.model import FeatureEncoder
 from clickcast.plans.preparation import click_stats, with_click_rate
-from clickcast.schema import CATEGORY_COLUMNS
 from clickcast.sources.requests import parse_request_lines as parse_lines
 from clickcast.sources.tables import read_impressions, read_request_lines
 
@@ -56,12 +55,15 @@ def category_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_category_cardinality(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct prepared values per column, in one pass."""
-    imps = read_impressions(spark, tables_dir)
-    wide = imps.select(*C.category_value_texts()).agg(
-        *[F.approx_count_distinct(c, rsd).cast("double").alias(c) for c in CATEGORY_COLUMNS]
+    """HyperLogLog++ estimate of distinct prepared values per column, in one pass.
+
+    One sketch per column group: each task emits at most one partial sketch
+    per column, so the shuffle stays tiny however large the table grows.
+    """
+    long_rows = D.category_values_long(read_impressions(spark, tables_dir))
+    return long_rows.groupBy("column_name").agg(
+        F.approx_count_distinct("value_text", rsd).cast("double").alias("approx_distinct")
     )
-    return wide.unpivot([], CATEGORY_COLUMNS, "column_name", "approx_distinct")
 
 
 def click_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:

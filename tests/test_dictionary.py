@@ -57,3 +57,13 @@ def test_unseen_values_get_dictionary_size(spark, small_dir):
     probe = spark.createDataFrame([("never-seen-city",)], "city string")
     got = D.lookup_rank(probe, "city", F.col("city"), d, stats["city"], "r").first().r
     assert got == float(stats["city"].values)
+
+
+def test_approx_cardinality_within_five_percent(spark, small_dir):
+    from clickcast.plans.encoding import approx_category_cardinality, category_cardinality
+
+    exact = {r.column_name: r.distinct_values for r in category_cardinality(spark, small_dir).collect()}
+    approx = {r.column_name: r.approx_distinct for r in approx_category_cardinality(spark, small_dir).collect()}
+    assert set(exact) == set(approx) == set(D.CATEGORY_COLUMNS)
+    for name, n in exact.items():
+        assert abs(approx[name] - n) <= 0.05 * n
