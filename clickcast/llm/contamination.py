@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.llm.rows import text_bytes
+from clickcast.llm.rows import stored, text_bytes
 
 #: ASCII letters in lower case, digits and all bytes of other characters make words; the rest separates them.
 _WORD_BYTES = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(128)).lower() + bytes(range(128, 256))
@@ -100,52 +101,61 @@ def _search(text: Column, passages) -> Column:
     return searched.asNondeterministic()(text)
 
 
-def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = 13, block_chars: int = 50_000_000) -> DataFrame:
-    """One row per doc_id: ``n_words``, ``n_hit`` (words inside benchmark windows), ``items``, ``ranges`` and ``contaminated``.
+def _gathered(parts: DataFrame) -> DataFrame:
+    """One ``found`` per ``number`` from what each block of test strings found in that row."""
+    every = lambda column: F.flatten(F.collect_list(f"found.{column}"))
+    return parts.groupBy("number").agg(
+        F.struct(F.max("found.n_words").alias("n_words"), every("starts").alias("starts"), every("ends").alias("ends"), F.array_sort(F.array_distinct(every("items"))).alias("items")).alias("found")
+    )
 
-    ``items`` are the item_ids (as text, sorted) with an occurring window,
-    ``ranges`` the merged word ranges.  A document is contaminated if at least
-    a twentieth of its words are hit.  A window is ``window`` consecutive
-    words of an item; a shorter item is one window, an item without words
-    none.  Null texts have no words.  Items with a null item_id are searched
-    but not named.
 
-    The benchmark is searched in blocks of about ``block_chars`` characters,
-    so that the tables sent to executors stay bounded while every item is
-    searched; an empty benchmark leaves every document clean.
-    """
+def _searched(documents: DataFrame, benchmark: DataFrame, window: int, block_chars: int) -> DataFrame:
+    """Every document as ``row``, with the columns that ``benchmark_overlap`` adds."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_bytes().alias("text"))
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = chars // block_chars + 1
+    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     spark = documents.sparkSession
-    texts = documents.select("doc_id", text_bytes().alias("text"))
-    found = None
-    for block in range(blocks):
+
+    def found_by(block: int) -> Column:
         mine = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        passages = spark.sparkContext.broadcast(PassageSearch([(r.item_id, bytes(r.text)) for r in mine.toLocalIterator()], window))
-        part = texts.select("doc_id", _search(F.col("text"), passages).alias("found")).select("doc_id", "found.*")
-        found = part if found is None else found.unionByName(part)
-    gathered = found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.flatten(F.collect_list(F.arrays_zip("starts", "ends"))).alias("ranges"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
-    ranges = F.aggregate(
-        F.array_sort("ranges"),
+        return _search(F.col("text"), spark.sparkContext.broadcast(PassageSearch([(r.item_id, bytes(r.text)) for r in mine.toLocalIterator()], window))).alias("found")
+
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), text_bytes().alias("text"))
+    if blocks == 1:
+        found = rows.select("row", found_by(0))
+    else:  # a written number tells rows apart, also those that are equal
+        rows = stored(rows.withColumn("number", F.monotonically_increasing_id()), "numbered-documents")
+        parts = reduce(DataFrame.unionByName, (rows.select("number", found_by(block)) for block in range(blocks)))
+        found = rows.select("number", "row").join(_gathered(parts), "number")
+    ranges = F.array_sort(F.arrays_zip("found.starts", "found.ends"))
+    found = found.select("row", F.col("found.n_words").alias("n_words"), F.array_compact("found.items").alias("items"), F.transform(ranges, lambda r: F.struct(r["starts"].alias("start"), r["ends"].alias("end"))).alias("ranges"))
+    covered = F.aggregate(
+        "ranges",
         F.struct(F.lit(0).alias("hit"), F.lit(0).alias("reach")),
         lambda seen, r: F.struct(
-            (seen["hit"] + F.greatest(F.lit(0), r["ends"] - F.greatest(r["starts"], seen["reach"]))).alias("hit"),
-            F.greatest(seen["reach"], r["ends"]).alias("reach"),
+            (seen["hit"] + F.greatest(F.lit(0), r["end"] - F.greatest(r["start"], seen["reach"]))).alias("hit"),
+            F.greatest(seen["reach"], r["end"]).alias("reach"),
         ),
     )
-    counted = gathered.withColumn("n_hit", ranges["hit"].cast("long"))
-    return counted.select(
-        "doc_id", "n_words", "n_hit", F.array_compact("items").alias("items"), "ranges",
-        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
-    )
+    return found.withColumn("n_hit", covered["hit"].cast("long")).withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
+
+
+def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = 13, block_chars: int = 2_000_000) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_words``, ``n_hit`` (words inside benchmark windows), ``items``, ``ranges`` and ``contaminated``.
+
+    ``items`` are the item_ids (as text, sorted) with an occurring window,
+    ``ranges`` the word ranges (start, end) they cover.  A document is
+    contaminated if at least a twentieth of its words are hit.  A window is
+    ``window`` consecutive words of an item; a shorter item is one window, an
+    item without words none.  Null texts have no words.  Items with a null
+    item_id are searched but not named.  Rows with equal doc_ids each get a row.
+
+    The benchmark is searched in blocks of about ``block_chars`` characters,
+    so that the tables sent to executors stay within a few hundred MB while
+    every item is searched; an empty benchmark leaves every document clean.
+    """
+    return _searched(documents, benchmark, window, block_chars).select("row.doc_id", "n_words", "n_hit", "items", "ranges", "contaminated")
 
 
-def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
-    """The documents that are not contaminated, with all their columns; rows with a null doc_id stay."""
-    gone = benchmark_overlap(documents, benchmark, window).filter("contaminated").select("doc_id")
-    return documents.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
+def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13, block_chars: int = 2_000_000) -> DataFrame:
+    """The documents that are not contaminated, with all their columns."""
+    return _searched(documents, benchmark, window, block_chars).filter("not contaminated").select("row.*")

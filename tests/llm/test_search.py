@@ -117,9 +117,10 @@ def test_benchmark_overlap_matches_brute_force(spark, documents):
     for blocks in (10**6, 20):  # one block of test strings, then several
         got = {r.doc_id: r for r in benchmark_overlap(documents(texts), benchmark, 13, blocks).collect()}
         assert [(got[n].n_words, got[n].n_hit, got[n].items) for n in range(len(texts))] == [_slow_overlap(t, items, 13) for t in texts]
-    assert not got[0].contaminated and got[2].contaminated
-    kept = without_contaminated(documents(texts), benchmark)
-    assert {r.doc_id for r in kept.collect()} == {n for n, r in got.items() if not r.contaminated}
+        assert not got[0].contaminated and got[2].contaminated
+        kept = without_contaminated(documents(texts), benchmark, 13, blocks)
+        assert {r.doc_id for r in kept.collect()} == {n for n, r in got.items() if not r.contaminated}
+    assert benchmark_overlap(documents(texts[:9]).selectExpr("1 as doc_id", "text"), benchmark, 13, 20).count() == 9
 
 
 def test_empty_tables(spark, documents):
