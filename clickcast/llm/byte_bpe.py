@@ -12,7 +12,9 @@ so the part of the automaton that real text visits is a table.
 from __future__ import annotations
 
 import base64
+from bisect import insort
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -35,18 +37,18 @@ class Transducer:
     """Token ids of byte strings under merge ranks; grows its table as it meets new text."""
 
     #: States and remembered words kept at most; beyond that a table starts afresh, which costs time only.
-    max_states, max_words = 400_000, 600_000
-    #: Unsettled bytes from which on a state looks for tokens that no continuation can change.
-    settle_from = 24
+    max_states, max_words = 300_000, 500_000
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         # Bytes that begin a longer token, with the rank they have themselves, if any; and the ranks of all others.
         self.begins = {token[:n]: (ranks.get(token[:n]), True) for token in ranks for n in range(1, len(token))}
         self.begins |= {token: (rank, False) for token, rank in ranks.items() if token not in self.begins}
         self.spines: dict[tuple[int, bool], list[tuple[bytes, float]]] = {}
         self.tolerated: dict[tuple[int, int], bool] = {}
+        # Ids of pieces, and of words with a blank before them, which is left out of the key.
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self._restart()
@@ -96,7 +98,7 @@ class Transducer:
         while end:
             token = last[end - 1]
             out.append(token)
-            end -= len(self.tokens[token])
+            end -= self.sizes[token]
         return out[::-1]
 
     def _move(self, state: int, byte: int) -> int:
@@ -118,28 +120,35 @@ class Transducer:
         if token is None:
             raise ValueError("the ranks lack single bytes or tokens that other tokens are merged from")
         last += (token,)
-        tokens = self._agreed(last, open_starts) if len(text) >= self.settle_from else []
+        cut = self._agreed(last, open_starts)
         key, following = state << 8 | byte, len(self.states)
-        if not tokens:
+        if not cut:
             self.states.append((before, text, last, open_starts))
             self.moves[key] = following
             return following
-        cut = sum(len(self.tokens[t]) for t in tokens)
-        following = self.settled.setdefault((tokens[-1], text[cut:]), following)
+        rest = text[cut:]
+        following = self.settled.setdefault((last[cut - 1], rest), following)
         if following == len(self.states):
-            self.states.append((tokens[-1], text[cut:], last[cut:], tuple(at - cut for at in open_starts)))
-        self.emitted[key] = tokens
+            self.states.append((last[cut - 1], rest, last[cut:], tuple([at - cut for at in open_starts])))
+        self.emitted[key] = self._path(last, cut)
         self.moves[key] = -following
         return -following
 
-    def _agreed(self, last: tuple[int, ...], open_starts: tuple[int, ...]) -> list[int]:
-        """The leading tokens that stay whatever follows: later tokens start at an open start or at the end."""
-        agreed = []
-        for tokens in zip(*(self._path(last, at) for at in (*open_starts, len(last)))):
-            if any(t != tokens[0] for t in tokens):
-                break
-            agreed.append(tokens[0])
-        return agreed
+    def _agreed(self, last: tuple[int, ...], open_starts: tuple[int, ...]) -> int:
+        """How many leading bytes have tokens that stay whatever follows.
+
+        Later tokens start at an open start or at the end; followed back, the
+        tokens before those places meet where the text is settled.
+        """
+        if open_starts and not open_starts[0]:
+            return 0
+        places = [*open_starts, len(last)]
+        while len(places) > 1:
+            end = places.pop()
+            start = end - self.sizes[last[end - 1]]
+            if start not in places:
+                insort(places, start)
+        return places[0]
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece of text."""
@@ -158,13 +167,15 @@ class Transducer:
         return out + self._path(last, len(last))
 
     def _encode_pieces(self, text: str) -> bytes:
-        known, out = self.pieces, []
+        out = []
         for piece in _PIECES(text):
-            ids = known.get(piece)
+            known, key = (self.words, piece[1:]) if piece[0] == " " else (self.pieces, piece)
+            ids = known.get(key)
             if ids is None:
-                ids = np.array(self.encode(piece.encode("utf-8")), "<u4").tobytes()
+                ids = self.encode(piece.encode("utf-8"))
+                ids = pack(f"<{len(ids)}I", *ids)
                 if len(piece) < 40:
-                    known[piece] = ids
+                    known[key] = ids
             out.append(ids)
         return b"".join(out)
 
@@ -232,15 +243,16 @@ def decode_stream(ids: bytes, tokens: dict[int, bytes], step: int = 4096) -> Ite
     yield stream.close()
 
 
+#: One transducer per Python worker, so that what it has learnt serves later tasks; by a hash of the ranks.
 _TRANSDUCERS: dict[int, Transducer] = {}
 
 
-def _transducer(broadcast) -> Transducer:
-    """One transducer per Python worker and vocabulary, so that what it has learnt serves later tasks."""
-    if broadcast.value[0] not in _TRANSDUCERS:
+def _transducer(shared) -> Transducer:
+    key, ranks = shared.value
+    if key not in _TRANSDUCERS:
         _TRANSDUCERS.clear()
-        _TRANSDUCERS[broadcast.value[0]] = Transducer(broadcast.value[1])
-    return _TRANSDUCERS[broadcast.value[0]]
+        _TRANSDUCERS[key] = Transducer(ranks)
+    return _TRANSDUCERS[key]
 
 
 class Tokenizer:
@@ -271,12 +283,25 @@ class Tokenizer:
 
         @F.pandas_udf("string")
         def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            tokens = _transducer(shared).tokens
+            tokens = {rank: token for token, rank in shared.value[1].items()}
             for packed in batches:
                 yield pd.Series(["".join(decode_stream(p, tokens)) for p in packed], dtype=object)
 
         return decoded(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct of ``ids`` and ``decoded``, the text that these ids give back: both from one pass over the text."""
+        shared = self.shared
+
+        @F.pandas_udf("ids binary, decoded string")
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            transducer = _transducer(shared)
+            for texts in batches:
+                ids = [transducer.encode_text(t) for t in texts]
+                yield pd.DataFrame({"ids": ids, "decoded": ["".join(decode_stream(i, transducer.tokens)) for i in ids]}, dtype=object)
+
+        return both.asNondeterministic()(F.coalesce(text.cast("string"), F.lit("")))
+
 
 def tokenised(documents: DataFrame, ranks_path: str) -> DataFrame:
     """The documents with ``token_ids`` (packed) and ``n_tokens`` in place of ``text``; all other columns stay."""

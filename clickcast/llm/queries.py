@@ -147,8 +147,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     tokenizer = Tokenizer(spark, ranks_path())
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "ids", tokenizer.decode(F.col("ids")).alias("decoded")).select(
+    encoded = read_table(spark, tables_dir, "documents").select("doc_id", tokenizer.round_trip(F.col("text")).alias("both"))
+    return encoded.select("doc_id", "both.*").select(
         "doc_id", F.expr("cast(length(ids) / 4 as bigint)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -83,6 +83,8 @@ def test_tokens_decode_to_the_text(spark, documents, ranks):
     docs = tokenised(documents(texts), ranks)
     assert docs.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens"]
     assert [r[0] for r in docs.orderBy("doc_id").select(tokenizer.decode(F.col("token_ids"))).collect()] == [t or "" for t in texts]
+    both = documents(texts).orderBy("doc_id").select(tokenizer.round_trip(F.col("text")).alias("both")).select("both.*").collect()
+    assert [(r.ids, r.decoded) for r in both] == [(r.token_ids, t or "") for r, t in zip(docs.orderBy("doc_id").collect(), texts)]
 
 
 def test_utf8_stream_holds_incomplete_characters():
