@@ -75,7 +75,8 @@ def split_tokens(c) -> Column:
 
 def utc_text(c) -> Column:
     """A timestamp as 'yyyy-MM-dd HH:mm:ss[.f]' in UTC, trailing fraction zeros dropped."""
-    return F.to_utc_timestamp(_col(c), F.current_timezone()).cast("string")
+    seconds = (F.unix_micros(_col(c)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return (F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)).cast("string")
 
 
 _CATEGORY_TYPES = {f.name: f.dataType for f in IMPRESSIONS.fields if f.name in CATEGORY_COLUMNS}

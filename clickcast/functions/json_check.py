@@ -57,3 +57,7 @@ def _strict_object(body):
 def strict_json_object(bodies: pd.Series) -> pd.Series:
     """The parseable text of a line holding exactly one JSON object, else null."""
     return bodies.map(_strict_object)
+
+
+# Spark repeats a deterministic function wherever its result is used, once for the filter and once for the fields.
+strict_json_object = strict_json_object.asNondeterministic()

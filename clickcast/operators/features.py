@@ -85,8 +85,6 @@ def explode_entries(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def assemble_vector(df: DataFrame, lookup: TaxonomyLookup, out: str = "features") -> DataFrame:
     """Add the Spark ML vector (sparse where that is smaller) from ranks and tags."""
-    if not lookup.literal:
-        raise ValueError("the vector needs a taxonomy small enough for a driver-side vocabulary")
     indicators = CountVectorizerModel.from_vocabulary(
         lookup.vocabulary, inputCol="tags", outputCol="_interest_vec", binary=True
     )

@@ -6,11 +6,7 @@ its lower-cased label; any other token is lower-cased free text.  Tags are
 the decoded tokens without repeats, in first-occurrence order, and a row's
 indicators are the vocabulary positions of the tags that equal a label.
 
-With a literal taxonomy (see ``TaxonomyLookup``) all of this is one
-projection with higher-order functions: no shuffle, no Python.  With a
-taxonomy too large for a literal, the distinct ``interests`` strings are
-exploded and joined with the taxonomy, and the per-string results are joined
-back; decoding depends on the string alone, so equal strings share the work.
+All of this is one projection with higher-order functions: no shuffle, no Python.
 """
 
 from __future__ import annotations
@@ -33,56 +29,22 @@ def looks_like_code(token: Column) -> Column:
 
 def decode_tokens_expr(tokens: Column, lookup: TaxonomyLookup) -> Column:
     """Decoded tokens, positions kept; an unknown code fails the plan."""
-    codes = lookup.code_map()
     return F.transform(
         tokens,
         lambda t: F.when(
-            looks_like_code(t), F.coalesce(F.try_element_at(codes, t), _unknown_code_error(t))
+            looks_like_code(t), F.coalesce(lookup.label_of(t), _unknown_code_error(t))
         ).otherwise(F.lower(t)),
     )
 
 
 def unknown_codes_expr(tokens: Column, lookup: TaxonomyLookup) -> Column:
     """Tokens that begin with 'IAB' and are no taxonomy code."""
-    codes = lookup.code_map()
-    return F.filter(tokens, lambda t: looks_like_code(t) & ~F.map_contains_key(codes, t))
+    return F.filter(tokens, lambda t: looks_like_code(t) & lookup.label_of(t).isNull())
 
 
 def indicator_indices_expr(tags: Column, lookup: TaxonomyLookup) -> Column:
     """Ascending vocabulary positions of the (distinct) tags that equal a label."""
-    index = lookup.index_map()
-    found = F.filter(F.transform(tags, lambda t: F.try_element_at(index, t)), lambda i: i.isNotNull())
-    return F.array_sort(found)
-
-
-def _per_interests(df: DataFrame, interests: str, lookup: TaxonomyLookup, with_indices: bool) -> DataFrame:
-    """Join-based decoding for a large taxonomy: one result row per distinct string."""
-    distinct = df.select(F.col(interests).alias("_interests")).where(F.col("_interests").isNotNull()).distinct()
-    tokens = distinct.select("_interests", F.posexplode(split_tokens("_interests")).alias("_pos", "_tok"))
-    labels = lookup.table.select(F.col("code").alias("_tok"), F.col("interest_lower").alias("_label"))
-    decoded = tokens.join(labels, "_tok", "left").select(
-        "_interests",
-        "_pos",
-        F.when(
-            looks_like_code(F.col("_tok")), F.coalesce(F.col("_label"), _unknown_code_error(F.col("_tok")))
-        ).otherwise(F.lower("_tok")).alias("_tag"),
-    )
-    if with_indices:
-        vocab = lookup.vocabulary_table().select(
-            F.col("interest_label").alias("_tag"), F.col("indicator_index").alias("_idx")
-        )
-        decoded = decoded.join(vocab, "_tag", "left")
-    else:
-        decoded = decoded.withColumn("_idx", F.lit(None).cast("int"))
-    grouped = decoded.groupBy("_interests").agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "_tag"))).alias("_pairs"),
-        F.array_sort(F.collect_set("_idx")).alias("_indices"),
-    )
-    return grouped.select(
-        "_interests",
-        F.transform("_pairs", lambda p: p["_tag"]).alias("_decoded"),
-        "_indices",
-    )
+    return F.array_sort(F.array_compact(F.transform(tags, lookup.index_of)))
 
 
 def with_tags(
@@ -95,16 +57,10 @@ def with_tags(
 ) -> DataFrame:
     """Add decoded tokens (``decoded``), distinct tags (``tags``) and indicator
     positions (``indices``); null interests give null arrays."""
-    if lookup.literal:
-        dec = decode_tokens_expr(split_tokens(interests), lookup)
-        out = df.withColumn("_decoded", dec)
-        out = out.withColumn("_tags", F.array_distinct("_decoded"))
-        if indices:
-            out = out.withColumn("_indices", indicator_indices_expr(F.col("_tags"), lookup))
-    else:
-        table = _per_interests(df, interests, lookup, with_indices=bool(indices))
-        out = df.join(table, df[interests] == table["_interests"], "left").drop("_interests")
-        out = out.withColumn("_tags", F.array_distinct("_decoded"))
+    out = df.withColumn("_decoded", decode_tokens_expr(split_tokens(interests), lookup))
+    out = out.withColumn("_tags", F.array_distinct("_decoded"))
+    if indices:
+        out = out.withColumn("_indices", indicator_indices_expr(F.col("_tags"), lookup))
     renames = {"_decoded": decoded, "_tags": tags, "_indices": indices}
     for tmp, name in renames.items():
         if tmp in out.columns:

@@ -45,6 +45,17 @@ def click_logistic_regression(**overrides) -> LogisticRegression:
     return LogisticRegression(**params)
 
 
+def without_summary(classifier):
+    """The fitted classifier without its training summary.
+
+    The summary holds the session, which cannot be sent to tasks once any
+    query of it has observed metrics.
+    """
+    if getattr(classifier, "hasSummary", False):
+        classifier._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return classifier
+
+
 def with_target(df: DataFrame, label: str = "label") -> DataFrame:
     return df.withColumn("label_index", label_index(label))
 
@@ -88,7 +99,7 @@ class ClickModel:
         encoder = FeatureEncoder.fit(rows, lookup)
         estimator = estimator if estimator is not None else click_logistic_regression()
         features = encoder.transform(with_target(rows, label)).select("features", "label_index")
-        return cls(encoder, estimator.fit(features))
+        return cls(encoder, without_summary(estimator.fit(features)))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``features``, ``probability`` (of a click) and ``prediction``."""

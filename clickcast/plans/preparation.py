@@ -3,6 +3,8 @@ splits and label summaries.  Each reads the tables folder it is given."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from clickcast.functions import columns as C
@@ -57,9 +59,9 @@ def select_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return imps.select("imp_id", C.label_index("label").alias("label_index"))
 
 
-def label_first(df: DataFrame, label: str = "label") -> DataFrame:
-    """The label column first, the others in their order, helper columns dropped."""
-    rest = [c for c in df.columns if c != label and not c.startswith("_")]
+def label_first(df: DataFrame, label: str = "label", drop: Sequence[str] = ()) -> DataFrame:
+    """The label column first, the others in their order, without those named in ``drop``."""
+    rest = [c for c in df.columns if c != label and c not in drop]
     return df.select(label, *rest)
 
 

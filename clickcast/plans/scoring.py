@@ -3,20 +3,25 @@ label-first CSV, and check that a saved model scores like the fitted one."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickcast.functions.columns import format_size_text, prediction_to_bool
+from clickcast.functions.split import LOGISTIC
 from clickcast.plans.interests import taxonomy_lookup
 from clickcast.plans.model import ClickModel
 from clickcast.plans.preparation import label_first
-from clickcast.plans.training import saved_click_model
+from clickcast.plans.training import saved_click_model, split_rows
 from clickcast.schema import IMPRESSION_COLUMNS, REQUEST_FIELD_NAMES
 from clickcast.session import require_absent, scratch_path
 from clickcast.sources import requests as R
 from clickcast.sources.csv_files import read_csv_text, write_csv
 from clickcast.sources.tables import read_impressions, read_request_lines
 
+log = logging.getLogger(__name__)
+
 
 def scored_output(model: ClickModel, accepted: DataFrame) -> DataFrame:
     """``source_file, line_no, label`` then the parsed fields raw, size as text."""
@@ -33,40 +38,36 @@ def score_request_lines_to(
     output_path: str,
     quarantine_path: str,
     single_file: bool = False,
-    keep_cached: bool = False,
 ) -> tuple[DataFrame, int]:
     """Score raw lines: write accepted rows as label-first CSV to ``output_path``
     and rejected lines with their reason as Parquet to ``quarantine_path``.
     Neither folder may exist.  Returns the scored rows and the input line count.
 
-    The classified lines are cached for the two writes; ``keep_cached`` leaves
-    them cached for the returned rows (the caller then unpersists)."""
+    Every line is parsed and scored once; the CSV and the returned rows both
+    come from the written scores."""
     spark = lines.sparkSession
     require_absent(spark, output_path, "output folder")
     require_absent(spark, quarantine_path, "quarantine folder")
-    received = Observation("received")
-    classified = R.classify(lines.observe(received, F.count(F.lit(1)).alias("lines")), model.encoder.lookup)
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    classified = R.classify(lines, model.encoder.lookup).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted = classified.where(F.col("reason").isNull()).select("source_file", "line_no", *R.parsed_fields())
-        rejected = classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "body", "reason")
+        accepted, rejected = R.accepted_and_quarantined(classified)
         rejected.write.mode("errorifexists").parquet(quarantine_path)
-        scored = scored_output(model, accepted)
-        write_csv(scored, output_path, single_file=single_file)
-        count = int(received.get["lines"])
+        scored_path = scratch_path(spark, "scored-rows")
+        scored_output(model, accepted).write.parquet(scored_path)
     finally:
-        if not keep_cached:
-            classified.unpersist()
-    return scored, count
+        classified.unpersist()
+    scored = spark.read.parquet(scored_path)
+    write_csv(label_first(scored), output_path, single_file=single_file)
+    return scored, scored.count() + spark.read.parquet(quarantine_path).count()
 
 
 def score_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scored accepted lines of this folder's request lines, label first."""
+    """Scored accepted lines of this folder's request lines; logs how many lines came in."""
     model, _ = saved_click_model(spark, tables_dir)
     lines = read_request_lines(spark, tables_dir)
-    scored, _ = score_request_lines_to(
-        model, lines, scratch_path(spark, "scored-csv"), scratch_path(spark, "quarantine"), keep_cached=True
-    )
+    output = scratch_path(spark, "scored-csv")
+    scored, received = score_request_lines_to(model, lines, output, scratch_path(spark, "quarantine"))
+    log.info("%d request lines received, scores written to %s", received, output)
     return scored
 
 
@@ -78,8 +79,9 @@ def score_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score with the fitted model and with a copy saved and loaded in a new session."""
-    model, _ = saved_click_model(spark, tables_dir)
+    """Score with a model just fitted and with a copy saved and loaded in a new session."""
+    train, _ = split_rows(read_impressions(spark, tables_dir), LOGISTIC)
+    model = ClickModel.fit(train, taxonomy_lookup(spark, tables_dir))
     path = scratch_path(spark, "click-model-copy")
     model.save(path)
     loaded = ClickModel.load(spark.newSession(), path)

@@ -14,10 +14,11 @@ from clickcast.functions.split import LBFGS, LOGISTIC, MLP, is_train
 from clickcast.operators.features import feature_layout
 from clickcast.operators.metrics import auroc_exact, evaluation_report
 from clickcast.plans.interests import taxonomy_lookup
-from clickcast.plans.model import ClickModel, FeatureEncoder, click_logistic_regression, with_target
-from clickcast.session import scratch_path
-from clickcast.sources.tables import read_impressions
+from clickcast.plans.model import ClickModel, FeatureEncoder, click_logistic_regression, with_target, without_summary
+from clickcast.session import path_exists, scratch_path
+from clickcast.sources.tables import read_impressions, read_taxonomy_table
 
+#: Folders of saved click models by the content of the tables they were trained on.
 _SAVED: dict[tuple, str] = {}
 
 
@@ -51,7 +52,6 @@ def train_click_model_to(spark: SparkSession, tables_dir: str, model_path: str)
     train, test = split_rows(imps, LOGISTIC)
     model = ClickModel.fit(train, taxonomy_lookup(spark, tables_dir))
     model.save(model_path)
-    _SAVED[("logistic", tables_dir)] = model_path
     return _metrics_frame(spark, held_out_pairs(model, test), with_auroc=True)
 
 
@@ -59,12 +59,19 @@ def train_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_click_model_to(spark, tables_dir, scratch_path(spark, "click-model"))
 
 
+def _content(table: DataFrame) -> tuple:
+    """Row count and hash sum of a table: the same for the same rows in any order."""
+    return tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first())
+
+
 def saved_click_model(spark: SparkSession, tables_dir: str) -> tuple[ClickModel, str]:
-    """The click model trained on this folder's impressions in this process, training it once."""
-    path = _SAVED.get(("logistic", tables_dir))
-    if path is None:
+    """The click model trained on this folder's impressions; tables with the same rows are trained on once."""
+    content = tuple(map(_content, (read_impressions(spark, tables_dir), read_taxonomy_table(spark, tables_dir))))
+    path = _SAVED.get(content)
+    if path is None or not path_exists(spark, path):
         path = scratch_path(spark, "click-model")
         train_click_model_to(spark, tables_dir, path)
+        _SAVED[content] = path
     return ClickModel.load(spark, path), path
 
 
@@ -131,6 +138,6 @@ def fit_logistic(df: DataFrame, features: list[str], label: str = "label_index",
     from pyspark.ml.feature import VectorAssembler
 
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(df)
-    return click_logistic_regression(labelCol=label, **params).fit(assembled.select("features", label))
+    return without_summary(click_logistic_regression(labelCol=label, **params).fit(assembled.select("features", label)))
 
 

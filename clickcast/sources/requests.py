@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from clickcast.functions.columns import split_tokens
 from clickcast.functions.json_check import strict_json_object
-from clickcast.operators.tags import looks_like_code, unknown_codes_expr
+from clickcast.operators.tags import unknown_codes_expr
 from clickcast.schema import REQUEST_FIELD_NAMES
 from clickcast.sources.taxonomy import TaxonomyLookup
 
@@ -81,11 +81,8 @@ def classify(lines: DataFrame, lookup: TaxonomyLookup) -> DataFrame:
     """Lines with ``_v`` and ``reason``: null when accepted, else 'malformed' or 'unknown_code'."""
     parsed = with_variant(lines)
     interests = F.when(_valid("interests"), F.expr("try_variant_get(_v, '$.interests', 'string')"))
-    if lookup.literal:
-        has_unknown = F.size(unknown_codes_expr(split_tokens(interests), lookup)) > 0
-        parsed = parsed.withColumn("_unknown", F.coalesce(has_unknown, F.lit(False)))
-    else:
-        parsed = _flag_unknown_by_join(parsed, interests, lookup)
+    has_unknown = F.size(unknown_codes_expr(split_tokens(interests), lookup)) > 0
+    parsed = parsed.withColumn("_unknown", F.coalesce(has_unknown, F.lit(False)))
     reason = (
         F.when(F.col("_v").isNull() | ~F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(MALFORMED))
         .when(F.col("_unknown"), F.lit(UNKNOWN_CODE))
@@ -93,32 +90,23 @@ def classify(lines: DataFrame, lookup: TaxonomyLookup) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_unknown")
 
 
-def _flag_unknown_by_join(parsed: DataFrame, interests: Column, lookup: TaxonomyLookup) -> DataFrame:
-    withi = parsed.withColumn("_interests", interests)
-    tokens = withi.select("_interests").where(F.col("_interests").isNotNull()).distinct().select(
-        "_interests", F.explode(split_tokens("_interests")).alias("_tok")
-    ).where(looks_like_code(F.col("_tok")))
-    unknown = tokens.join(lookup.table.select(F.col("code").alias("_tok")), "_tok", "left_anti").select(
-        "_interests"
-    ).distinct().withColumn("_unknown", F.lit(True))
-    return withi.join(unknown, "_interests", "left").withColumn(
-        "_unknown", F.coalesce("_unknown", F.lit(False))
-    ).drop("_interests")
-
-
 def parsed_fields() -> list[Column]:
     return [_typed(name) for name in REQUEST_FIELD_NAMES]
 
 
-def parse_request_lines(lines: DataFrame, lookup: TaxonomyLookup) -> tuple[DataFrame, DataFrame]:
-    """(accepted, quarantined).  Accepted: ``source_file, line_no`` and the
-    declared fields; quarantined: ``source_file, line_no, body, reason``."""
-    classified = classify(lines, lookup)
+def accepted_and_quarantined(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Classified lines as accepted rows (``source_file, line_no`` and the declared
+    fields) and quarantined lines (``source_file, line_no, body, reason``)."""
     accepted = classified.where(F.col("reason").isNull()).select("source_file", "line_no", *parsed_fields())
     quarantined = classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "body", "reason")
     return accepted, quarantined
 
 
+def parse_request_lines(lines: DataFrame, lookup: TaxonomyLookup) -> tuple[DataFrame, DataFrame]:
+    """(accepted, quarantined) of raw lines; see ``accepted_and_quarantined``."""
+    return accepted_and_quarantined(classify(lines, lookup))
+
+
 def field_report(lines: DataFrame) -> DataFrame:
     """Per declared field over well-formed lines: ``field, valid, absent, nulls, wrong_type``."""
     objects = with_variant(lines).where(F.expr("schema_of_variant(_v)").startswith("OBJECT"))

@@ -1,26 +1,27 @@
 """The interest taxonomy: validation, conflicts and the indicator vocabulary.
 
 The taxonomy is a reference table of a few hundred codes that does not grow
-with the impressions.  It is validated lazily (a code with two labels raises
-when the plan runs) and held by :class:`TaxonomyLookup`, which keeps it as a
-literal map inside the plan when its size is proven small, and as a table to
-join with otherwise.
+with the impressions.  :class:`TaxonomyLookup` validates it (a code with two
+labels is an error) and keeps it as constant maps inside the plan.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# Beyond this many codes the taxonomy is joined instead of shipped as a map literal.
-MAX_LITERAL_CODES = 100_000
 
+def _grouped_lookup(groups: dict[str, dict], value_type: str, group: Column, key: Column) -> Column:
+    """The value of ``key`` within its ``group``, null if there is none.
 
-def _map_literal(mapping: dict, ddl: str) -> Column:
-    """A constant map: one JSON string literal that the optimizer folds once,
-    instead of an expression tree with a node per entry."""
-    return F.from_json(F.lit(json.dumps(mapping, ensure_ascii=False)), ddl)
+    Spark searches a map from its first entry on, so two small maps are faster
+    than a large one.  The maps are one JSON literal that the optimizer folds
+    once, instead of an expression tree with a node per entry.
+    """
+    maps = F.from_json(F.lit(json.dumps(groups, ensure_ascii=False)), f"map<string,map<string,{value_type}>>")
+    return F.try_element_at(F.try_element_at(maps, group), key)
 
 
 def validated_taxonomy(taxonomy: DataFrame) -> DataFrame:
@@ -65,74 +66,41 @@ class TaxonomyLookup:
 
     ``codes`` maps each code to its lower-cased label and ``vocabulary`` lists
     the distinct lower-cased labels in code-point order; the indicator of a
-    label sits at its index in that list.  Both are collected only after the
-    code count has been checked against ``max_literal_codes``; beyond it they
-    stay ``None`` and the decoding joins with :attr:`table` instead.
+    label sits at its index in that list.  Both are held on the driver at any
+    size: the classifier keeps a weight per label there as well.
     """
 
-    def __init__(self, taxonomy: DataFrame, max_literal_codes: int = MAX_LITERAL_CODES):
+    def __init__(self, taxonomy: DataFrame):
         self.table = validated_taxonomy(taxonomy)
-        n_codes = self.table.count()  # also runs the conflict check
-        self.codes: dict[str, str] | None = None
-        self.vocabulary: list[str] | None = None
-        if n_codes <= max_literal_codes:
-            rows = self.table.select("code", "interest_lower").collect()
-            self.codes = {r["code"]: r["interest_lower"] for r in rows}
-            self.vocabulary = sorted(set(self.codes.values()))
-        self._vocab_table: DataFrame | None = None
-
-    @property
-    def literal(self) -> bool:
-        return self.codes is not None
+        rows = self.table.select("code", "interest_lower").collect()
+        self.codes: dict[str, str] = {r["code"]: r["interest_lower"] for r in rows}
+        self.vocabulary: list[str] = sorted(set(self.codes.values()))
 
     def sized(self, df: DataFrame) -> DataFrame:
-        """Mark a taxonomy-sized table for broadcast when the code count was proven small."""
-        return F.broadcast(df) if self.literal else df
-
-    # Map literals -------------------------------------------------------------
-    def code_map(self) -> Column:
-        """code -> lower-cased label, as one map literal."""
-        return _map_literal(dict(sorted(self.codes.items())), "map<string,string>")
-
-    def index_map(self) -> Column:
-        """lower-cased label -> indicator index, as one map literal."""
-        return _map_literal({v: i for i, v in enumerate(self.vocabulary)}, "map<string,int>")
+        """Mark a taxonomy-sized table for broadcast; the driver holds its rows already."""
+        return F.broadcast(df)
+
+    def label_of(self, code: Column) -> Column:
+        """The lower-cased label of a code, null for an unknown one."""
+        groups: dict[str, dict[str, str]] = {}
+        for known, label in sorted(self.codes.items()):
+            groups.setdefault(known.split("-")[0], {})[known] = label
+        return _grouped_lookup(groups, "string", F.substring_index(code, "-", 1), code)
+
+    def index_of(self, tag: Column) -> Column:
+        """The indicator index of a lower-cased label, null for other text."""
+        groups: dict[str, dict[str, int]] = {}
+        for index, label in enumerate(self.vocabulary):
+            groups.setdefault(label[:1], {})[label] = index
+        return _grouped_lookup(groups, "int", F.substring(tag, 1, 1), tag)
 
-    # Tables --------------------------------------------------------------------
     def vocabulary_table(self) -> DataFrame:
         """``interest_label``, ``n_codes``, ``indicator_index``, ``column_name``."""
-        if self._vocab_table is None and self.literal:
-            # The checked, bounded vocabulary is already ordered on the driver.
-            spark = self.table.sparkSession
-            labels = spark.createDataFrame(list(enumerate(self.vocabulary)), "_idx int, interest_label string")
-            counts = self.table.groupBy(F.col("interest_lower").alias("interest_label")).agg(
-                F.count("*").cast("int").alias("n_codes")
-            )
-            self._vocab_table = F.broadcast(labels).join(counts, "interest_label").select(
-                "interest_label",
-                "n_codes",
-                F.col("_idx").alias("indicator_index"),
-                indicator_column_name(F.col("interest_label"), F.col("_idx")).alias("column_name"),
-            )
-        if self._vocab_table is None:
-            from clickcast.operators.ranking import dense_positions
-
-            counts = self.table.groupBy(F.col("interest_lower").alias("interest_label")).agg(
-                F.count("*").cast("int").alias("n_codes")
-            )
-            ranked = dense_positions(
-                counts.withColumn("_all", F.lit(0)), "_all", [F.col("interest_label")], "_idx"
-            )
-            self._vocab_table = ranked.select(
-                "interest_label",
-                "n_codes",
-                F.col("_idx").cast("int").alias("indicator_index"),
-                indicator_column_name(F.col("interest_label"), F.col("_idx")).alias("column_name"),
-            )
-        return self._vocab_table
+        n_codes = Counter(self.codes.values())
+        rows = [(label, n_codes[label], index) for index, label in enumerate(self.vocabulary)]
+        labels = self.table.sparkSession.createDataFrame(rows, "interest_label string, n_codes int, indicator_index int")
+        return labels.withColumn("column_name", indicator_column_name(F.col("interest_label"), F.col("indicator_index")))
 
     @property
     def width(self) -> int:
-        if self.vocabulary is not None:
-            return len(self.vocabulary)
-        return self.vocabulary_table().count()
+        return len(self.vocabulary)

@@ -15,7 +15,8 @@ from clickcast.streaming import requests as S
 
 
 def request_table_source(tables_dir: str) -> S.LineSource:
-    return S.LineSource(tables_dir, glob="request_lines.parquet")
+    # A pattern, because Spark streams from a folder or a pattern but not from a single file, and the table may be either.
+    return S.LineSource(f"{tables_dir.rstrip('/')}/request_lines.parque[t]")
 
 
 def parse_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,11 @@ aggregate whose state lives in the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickcast.operators.features import explode_entries
@@ -30,7 +33,7 @@ class LineSource:
 
     folder: str
     glob: str = "*.parquet"
-    files_per_batch: int = 1
+    files_per_batch: int = 1000
 
     def read(self, spark: SparkSession) -> DataFrame:
         return (
@@ -41,6 +44,16 @@ class LineSource:
         )
 
 
+@contextmanager
+def _parsed(batch: DataFrame, lookup: TaxonomyLookup) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Accepted and quarantined lines of a micro-batch, which is parsed once for both."""
+    classified = R.classify(batch, lookup).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield R.accepted_and_quarantined(classified)
+    finally:
+        classified.unpersist()
+
+
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
 
@@ -66,9 +79,9 @@ def parse_stream(spark: SparkSession, source: LineSource, lookup: TaxonomyLookup
     """Parse arriving lines; accepted rows and quarantined lines go to their own tables."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = R.parse_request_lines(batch, lookup)
-        _write_batch(accepted, accepted_out, batch_id)
-        _write_batch(rejected, quarantine_out, batch_id)
+        with _parsed(batch, lookup) as (accepted, rejected):
+            _write_batch(accepted, accepted_out, batch_id)
+            _write_batch(rejected, quarantine_out, batch_id)
 
     _run(source.read(spark), checkpoint, handle)
 
@@ -96,10 +109,10 @@ def featurize_stream(spark: SparkSession, source: LineSource, encoder: FeatureEn
     """Feature entries (source_file, line_no, position, value) of arriving accepted lines."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = R.parse_request_lines(batch, encoder.lookup)
-        entries = explode_entries(encoder.encode(accepted), ["source_file", "line_no"])
-        _write_batch(entries, features_out, batch_id)
-        _write_batch(rejected, quarantine_out, batch_id)
+        with _parsed(batch, encoder.lookup) as (accepted, rejected):
+            entries = explode_entries(encoder.encode(accepted), ["source_file", "line_no"])
+            _write_batch(entries, features_out, batch_id)
+            _write_batch(rejected, quarantine_out, batch_id)
 
     _run(source.read(spark), checkpoint, handle)
 
@@ -109,9 +122,9 @@ def score_stream(spark: SparkSession, source: LineSource, model: ClickModel,
     """Append scored rows (label first, as the batch scoring writes them) per batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = R.parse_request_lines(batch, model.encoder.lookup)
-        _write_batch(scored_output(model, accepted), scored_out, batch_id)
-        _write_batch(rejected, quarantine_out, batch_id)
+        with _parsed(batch, model.encoder.lookup) as (accepted, rejected):
+            _write_batch(scored_output(model, accepted), scored_out, batch_id)
+            _write_batch(rejected, quarantine_out, batch_id)
 
     _run(source.read(spark), checkpoint, handle)
 

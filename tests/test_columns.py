@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F, types as T
 
 from clickcast.functions import columns as C
+from clickcast.functions.columns import utc_text
 from clickcast.functions.split import bucket
+from clickcast.plans.preparation import label_first
 
 
 def _one(spark, values, dtype, expr):
@@ -66,3 +68,22 @@ def test_bucket_matches_md5_prefix(spark):
     got = _one(spark, keys, T.StringType(), lambda c: bucket(c, 11))
     want = [int(hashlib.md5(f"11:{k}".encode()).hexdigest()[:8], 16) % 100 for k in keys]
     assert got == want
+
+
+def test_timestamp_text_is_utc_in_any_session_zone(spark):
+    """An hour that clocks in New York skip keeps its values apart."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    wanted = ["2026-03-08 02:30:00", "2026-03-08 03:30:00.25", "1969-12-31 23:59:59.5"]
+    try:
+        for other in ("America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            times = spark.createDataFrame([(t + "Z",) for t in wanted], "t string").select(F.col("t").cast("timestamp").alias("t"))
+            assert [r[0] for r in times.select(utc_text("t")).collect()] == wanted
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_label_first_keeps_columns_it_is_not_told_to_drop(spark):
+    rows = spark.createDataFrame([(1, 2, True, 3)], "_x int, y int, label boolean, z int")
+    assert label_first(rows).columns == ["label", "_x", "y", "z"]
+    assert label_first(rows, drop=["z"]).columns == ["label", "_x", "y"]

@@ -9,7 +9,7 @@ from clickcast.plans.interests import taxonomy_lookup
 from clickcast.sources import requests as R
 from clickcast.sources.csv_files import read_csv_text, write_csv
 from clickcast.sources.tables import read_request_lines
-from clickcast.streaming import requests as S
+from clickcast.streaming import jobs, requests as S
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch):
@@ -52,3 +52,12 @@ def test_count_stream_totals(spark, small_dir, scratch):
     total = read_request_lines(spark, small_dir).count()
     assert sum(r.lines for r in rows) == total
     assert all(r.accepted + r.malformed + r.unknown_code == r.lines for r in rows)
+
+
+def test_stream_reads_a_table_of_several_files(spark, small_dir, scratch):
+    lines = read_request_lines(spark, small_dir)
+    lines.repartition(3).write.parquet(f"{scratch}/request_lines.parquet")
+    spark.read.parquet(f"{small_dir}/interest_taxonomy.parquet").write.parquet(f"{scratch}/interest_taxonomy.parquet")
+    for job in (jobs.parse_request_stream, jobs.request_count_stream):
+        got, want = (sorted(map(str, job(spark, d).collect())) for d in (scratch, small_dir))
+        assert got == want and got

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Observation, functions as F
 
 from clickcast.functions.split import LOGISTIC
 from clickcast.plans import training
 from clickcast.plans.interests import taxonomy_lookup
-from clickcast.plans.model import ClickModel
+from clickcast.plans.model import ClickModel, click_logistic_regression
+from clickcast.plans.scoring import score_request_lines_to
 from clickcast.sources import requests as R
 from clickcast.sources.tables import read_impressions, read_request_lines
 
@@ -82,3 +83,21 @@ def test_logistic_optimum_has_zero_gradient(spark, small_dir):
     p = 1.0 / (1.0 + np.exp(-z))
     assert abs(np.mean(p - data[:, 1])) < 1e-6
     assert abs(np.mean((p - data[:, 1]) * data[:, 0])) < 1e-6
+
+
+def test_training_works_after_a_session_has_observed_metrics(spark, small_dir, fitted, accepted):
+    seen = Observation("seen")
+    accepted.observe(seen, F.count(F.lit(1)).alias("n")).count()
+    assert seen.get["n"] > 0
+    train, test = training.split_rows(read_impressions(spark, small_dir), LOGISTIC)
+    model = ClickModel.fit(train, taxonomy_lookup(spark, small_dir), click_logistic_regression(fitIntercept=False, maxIter=5))
+    assert training.held_out_pairs(model, test).count() == test.count()
+
+
+def test_scored_csv_has_the_label_first_and_every_line_counts(spark, small_dir, fitted, scratch):
+    lines = read_request_lines(spark, small_dir)
+    scored, received = score_request_lines_to(fitted, lines, f"{scratch}/csv", f"{scratch}/rejected")
+    assert received == lines.count() == scored.count() + spark.read.parquet(f"{scratch}/rejected").count()
+    assert spark.read.text(f"{scratch}/csv").filter("value like 'label,source_file,line_no,%'").count() > 0
+    with pytest.raises(FileExistsError):
+        score_request_lines_to(fitted, lines, f"{scratch}/csv", f"{scratch}/other")

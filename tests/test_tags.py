@@ -19,9 +19,12 @@ def taxonomy(spark):
     return spark.createDataFrame(TAXONOMY, "code string, interest string")
 
 
-@pytest.fixture(scope="module", params=["literal", "join"])
-def lookup(request, taxonomy):
-    return TaxonomyLookup(taxonomy, max_literal_codes=1000 if request.param == "literal" else 0)
+@pytest.fixture(scope="module", params=["small", "large"])
+def lookup(request, spark, taxonomy):
+    if request.param == "large":  # more codes, none of them used below, under labels that are already there
+        more = spark.range(110_000).selectExpr("concat('IAB', 100 + id % 400, '-', id) as code", "'Africa' as interest")
+        taxonomy = taxonomy.unionByName(more)
+    return TaxonomyLookup(taxonomy)
 
 
 CASES = [
@@ -74,7 +77,7 @@ def test_vocabulary_is_code_point_ordered(spark, taxonomy):
     assert {r.interest_label: r.n_codes for r in vocab}["africa"] == 2
 
 
-def test_literal_lookup_plans_without_shuffle(spark, taxonomy):
+def test_decoding_plans_without_shuffle(spark, taxonomy):
     rows = spark.range(10).select(F.lit("IAB1,x").alias("interests"))
     plan = with_tags(rows, TaxonomyLookup(taxonomy), indices="idx")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
