@@ -91,14 +91,18 @@ def literal_maps(dictionary: DataFrame, stats: dict[str, ColumnStats], limit: in
     return {c: F.from_json(F.lit(json.dumps(m, ensure_ascii=False)), "map<string,double>") for c, m in found.items()}
 
 
-def _salted_lookup(df: DataFrame, key: Column, hot: DataFrame, cold: DataFrame, out: str) -> DataFrame:
+def _salted_lookup(df: DataFrame, key: Column, hot: DataFrame, cold: DataFrame, out: str, spread: list[str] | None = None) -> DataFrame:
     """Left-join a key with a dictionary split into broadcast hot values and
-    shuffled cold values; rows matched by a hot value are spread by a salt."""
+    shuffled cold values; rows matched by a hot value are spread by a salt.
+
+    The salt is a hash of the columns ``spread`` (all, if not given), which
+    should tell most rows apart.  A key that is frequent in ``df`` but not
+    among the hot values is split by Spark's adaptive skew join."""
     hot_b = F.broadcast(hot.select(F.col("value_text").alias("_hot_key"), F.col("rank").alias("_hot_rank")))
     step = df.withColumn("_key", key).join(hot_b, F.col("_key") == F.col("_hot_key"), "left").drop("_hot_key")
     is_hot = F.col("_hot_rank").isNotNull()
     step = step.withColumn("_cold_key", F.when(~is_hot, F.col("_key"))).withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SALT_BUCKETS))).otherwise(0)
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in spread or df.columns]), F.lit(SALT_BUCKETS))).otherwise(0)
     )
     cold_s = cold.select(
         F.col("value_text").alias("_cold_value"), F.col("rank").alias("_cold_rank"), F.lit(0).alias("_cold_salt")
@@ -152,16 +156,22 @@ def rank_columns(
 
     The keys are computed in one projection and the ranks selected in another,
     so the plan grows by at most one join per column that is too large for a
-    constant map.
+    constant map.  All dictionaries that are broadcast have at most
+    ``broadcast_values`` values together; the smallest come first.
     """
     maps = literal_maps(dictionary, {c: stats[c] for c in columns if c in stats}, literal_values)
+    shared, sent = set(), 0
+    for name in sorted((c for c in columns if c not in maps), key=lambda c: stats[c].values if c in stats else 0):
+        sent += stats[name].values if name in stats else 0
+        if sent <= broadcast_values:
+            shared.add(name)
     keyed = df.select("*", *[text.alias(f"_key_{name}") for name, text in zip(columns, category_value_texts(columns))])
     for name in columns:
         col_stats = stats.get(name, ColumnStats(0, 0))
         entries = dictionary.where(F.col("column_name") == F.lit(name))
         if name in maps:
             keyed = keyed.withColumn(f"_found_{name}", F.try_element_at(maps[name], F.col(f"_key_{name}")))
-        elif col_stats.values <= broadcast_values:
+        elif name in shared:
             small = F.broadcast(entries.select(
                 F.col("value_text").alias(f"_value_{name}"), F.col("rank").alias(f"_found_{name}")
             ))
@@ -169,7 +179,7 @@ def rank_columns(
         else:
             hot = entries.where(F.col("rows") >= F.lit(col_stats.hot_min))
             cold = entries.where(F.col("rows") < F.lit(col_stats.hot_min))
-            keyed = _salted_lookup(keyed, F.col(f"_key_{name}"), hot, cold, f"_found_{name}")
+            keyed = _salted_lookup(keyed, F.col(f"_key_{name}"), hot, cold, f"_found_{name}", [f"_key_{c}" for c in columns])
     ranks = [
         F.coalesce(F.col(f"_found_{name}"), F.lit(float(stats.get(name, ColumnStats(0, 0)).values))).alias(name + suffix)
         for name in columns

@@ -56,23 +56,24 @@ def train_click_model_to(spark: SparkSession, tables_dir: str, model_path: str)
 
 
 def train_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return train_click_model_to(spark, tables_dir, scratch_path(spark, "click-model"))
+    path = scratch_path(spark, "click-model")
+    report = train_click_model_to(spark, tables_dir, path)
+    _SAVED[_contents(spark, tables_dir)] = path
+    return report
 
 
-def _content(table: DataFrame) -> tuple:
-    """Row count and hash sum of a table: the same for the same rows in any order."""
-    return tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first())
+def _contents(spark: SparkSession, tables_dir: str) -> tuple:
+    """Row count and hash sum of the training tables: the same for the same rows in any order."""
+    tables = read_impressions(spark, tables_dir), read_taxonomy_table(spark, tables_dir)
+    return tuple(tuple(t.agg(F.count("*"), F.sum(F.xxhash64(*t.columns).cast("decimal(38,0)"))).first()) for t in tables)
 
 
 def saved_click_model(spark: SparkSession, tables_dir: str) -> tuple[ClickModel, str]:
     """The click model trained on this folder's impressions; tables with the same rows are trained on once."""
-    content = tuple(map(_content, (read_impressions(spark, tables_dir), read_taxonomy_table(spark, tables_dir))))
-    path = _SAVED.get(content)
-    if path is None or not path_exists(spark, path):
-        path = scratch_path(spark, "click-model")
-        train_click_model_to(spark, tables_dir, path)
-        _SAVED[content] = path
-    return ClickModel.load(spark, path), path
+    content = _contents(spark, tables_dir)
+    if content not in _SAVED or not path_exists(spark, _SAVED[content]):
+        train_click_model(spark, tables_dir)
+    return ClickModel.load(spark, _SAVED[content]), _SAVED[content]
 
 
 def holdout_click_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:

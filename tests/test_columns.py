@@ -9,6 +9,7 @@ from pyspark.sql import functions as F, types as T
 from clickcast.functions import columns as C
 from clickcast.functions.columns import utc_text
 from clickcast.functions.split import bucket
+from clickcast.plans import preparation
 from clickcast.plans.preparation import label_first
 
 
@@ -87,3 +88,9 @@ def test_label_first_keeps_columns_it_is_not_told_to_drop(spark):
     rows = spark.createDataFrame([(1, 2, True, 3)], "_x int, y int, label boolean, z int")
     assert label_first(rows).columns == ["label", "_x", "y", "z"]
     assert label_first(rows, drop=["z"]).columns == ["label", "_x", "y"]
+
+
+def test_row_ids_are_unique_and_null_arrays_become_empty(spark, small_dir):
+    ids = preparation.assign_row_ids(spark, small_dir)
+    assert ids.select("row_id").distinct().count() == ids.count() > 0
+    assert _one(spark, [None, [], [1, None]], T.ArrayType(T.LongType()), lambda c: C.fill_null_array(c, T.ArrayType(T.LongType()))) == [[], [], [1, None]]

@@ -67,3 +67,19 @@ def test_approx_cardinality_within_five_percent(spark, small_dir):
     assert set(exact) == set(approx) == set(D.CATEGORY_COLUMNS)
     for name, n in exact.items():
         assert abs(approx[name] - n) <= 0.05 * n
+
+
+def test_large_dictionaries_read_only_the_columns_in_use(spark, small_dir):
+    imps = read_impressions(spark, small_dir)
+    d = D.fit_dictionary(training_rows(imps))
+    ranked = D.rank_columns(imps, d, D.dictionary_stats(d), literal_values=0, broadcast_values=0)
+    plan = ranked.select("imp_id", "user_id_rank")._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "imp_id" in line and "ReadSchema" in line]
+    assert scans and not any(c in line.split("ReadSchema")[1] for line in scans for c in ("interests", "size", "label"))
+
+
+def test_value_that_is_frequent_only_when_encoding(spark):
+    d = D.fit_dictionary(spark.createDataFrame([("a",), ("b",), ("b",)], "os string"), columns=["os"])
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, "new").otherwise("a").alias("os"), "id")
+    got = D.lookup_rank(rows, "os", F.col("os"), d, D.dictionary_stats(d)["os"], "r", broadcast_values=0, literal_values=0)
+    assert {(r.os, r.r): r["count"] for r in got.groupBy("os", "r").count().collect()} == {("new", 2.0): 2000, ("a", 1.0): 1000}

@@ -10,6 +10,7 @@ from clickcast.plans import training
 from clickcast.plans.interests import taxonomy_lookup
 from clickcast.plans.model import ClickModel, click_logistic_regression
 from clickcast.plans.scoring import score_request_lines_to
+from clickcast.schema import CATEGORY_COLUMNS
 from clickcast.sources import requests as R
 from clickcast.sources.tables import read_impressions, read_request_lines
 
@@ -64,10 +65,7 @@ def test_perceptron_learns_xor(spark):
 
     rows = [(Vectors.dense([a, b]), float(a != b)) for a in (0.0, 1.0) for b in (0.0, 1.0)] * 25
     df = spark.createDataFrame(rows, ["features", "label_index"])
-    from pyspark.ml.classification import MultilayerPerceptronClassifier
-
-    mlp = MultilayerPerceptronClassifier(labelCol="label_index", layers=[2, 8, 2], seed=1234, maxIter=500)
-    got = mlp.fit(df).transform(df).where("prediction = label_index").count()
+    got = training.perceptron(2).fit(df).transform(df).where("prediction = label_index").count()
     assert got == 100
 
 
@@ -101,3 +99,10 @@ def test_scored_csv_has_the_label_first_and_every_line_counts(spark, small_dir,
     assert spark.read.text(f"{scratch}/csv").filter("value like 'label,source_file,line_no,%'").count() > 0
     with pytest.raises(FileExistsError):
         score_request_lines_to(fitted, lines, f"{scratch}/csv", f"{scratch}/other")
+
+
+def test_coefficients_name_every_position(spark, small_dir):
+    rows = training.model_coefficients(spark, small_dir).collect()
+    assert sorted(r.position for r in rows) == list(range(-1, len(rows) - 1))
+    names = {r.position: r.feature for r in rows}
+    assert names[-1] == "intercept" and names[0] == CATEGORY_COLUMNS[0] and len(rows) == 12 + taxonomy_lookup(spark, small_dir).width
