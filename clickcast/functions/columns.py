@@ -79,6 +79,12 @@ def utc_text(c) -> Column:
     return (F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)).cast("string")
 
 
+def utc_day(c) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    micros, day = F.unix_micros(_col(c)), F.lit(86_400_000_000)
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
+
+
 _CATEGORY_TYPES = {f.name: f.dataType for f in IMPRESSIONS.fields if f.name in CATEGORY_COLUMNS}
 
 
@@ -86,18 +92,18 @@ def category_type(name: str) -> T.DataType:
     return _CATEGORY_TYPES[name]
 
 
-def prepared_category(name: str, source=None) -> Column:
+def prepared_category(name: str, source=None, dtype: T.DataType | None = None) -> Column:
     """A category column as the encoders see it: os harmonised, then nulls set to zero."""
     c = _col(source if source is not None else name)
     if name == "os":
         c = normalize_os(c)
-    return fill_null_scalar(c, category_type(name))
+    return fill_null_scalar(c, dtype or category_type(name))
 
 
-def category_text(name: str, prepared: Column) -> Column:
+def category_text(name: str, prepared: Column, dtype: T.DataType | None = None) -> Column:
     """The dictionary text of a prepared value: strings as they are, doubles as their
     shortest decimal, timestamps as UTC text (which sorts chronologically)."""
-    dtype = category_type(name)
+    dtype = dtype or category_type(name)
     if isinstance(dtype, T.TimestampType):
         return utc_text(prepared)
     if isinstance(dtype, T.StringType):
@@ -105,6 +111,9 @@ def category_text(name: str, prepared: Column) -> Column:
     return prepared.cast("string")
 
 
-def category_value_texts(columns=CATEGORY_COLUMNS) -> list[Column]:
-    """One prepared-value text column per category column, named after it."""
-    return [category_text(c, prepared_category(c)).alias(c) for c in columns]
+def category_value_texts(columns=CATEGORY_COLUMNS, types: dict[str, T.DataType] | None = None) -> list[Column]:
+    """One prepared-value text column per category column, named after it.
+
+    ``types`` gives the types of columns that the impressions table lacks."""
+    types = types or {}
+    return [category_text(c, prepared_category(c, dtype=types.get(c)), types.get(c)).alias(c) for c in columns]

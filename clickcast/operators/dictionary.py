@@ -36,9 +36,13 @@ HOT_SLOTS = 10_000
 SALT_BUCKETS = 1024
 
 
+def _types(df: DataFrame, columns) -> dict:
+    return {c: df.schema[c].dataType for c in columns}
+
+
 def category_values_long(df: DataFrame, keep: list[str] = (), columns=CATEGORY_COLUMNS) -> DataFrame:
     """Unpivot prepared category values: ``*keep, column_name, value_text``."""
-    wide = df.select(*keep, *category_value_texts(columns))
+    wide = df.select(*keep, *category_value_texts(columns, _types(df, columns)))
     return wide.unpivot(list(keep), list(columns), "column_name", "value_text")
 
 
@@ -165,7 +169,8 @@ def rank_columns(
         sent += stats[name].values if name in stats else 0
         if sent <= broadcast_values:
             shared.add(name)
-    keyed = df.select("*", *[text.alias(f"_key_{name}") for name, text in zip(columns, category_value_texts(columns))])
+    texts = category_value_texts(columns, _types(df, columns))
+    keyed = df.select("*", *[text.alias(f"_key_{name}") for name, text in zip(columns, texts)])
     for name in columns:
         col_stats = stats.get(name, ColumnStats(0, 0))
         entries = dictionary.where(F.col("column_name") == F.lit(name))

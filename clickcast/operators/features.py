@@ -1,5 +1,6 @@
-"""Feature vectors: category ranks at positions 0..10, then one 0/1 indicator
-per distinct lower-cased taxonomy interest in code-point order.
+"""Feature vectors: category ranks first, then the columns taken as plain
+numbers, then one 0/1 indicator per distinct lower-cased taxonomy interest in
+code-point order.  :class:`FeatureColumns` names the columns.
 
 Entries are built as (indices, vals) arrays with higher-order functions, and
 the Spark ML vector with a binary ``CountVectorizerModel`` over the tags plus
@@ -13,25 +14,30 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from clickcast.operators.dictionary import ColumnStats, rank_columns
 from clickcast.operators.tags import with_tags
-from clickcast.schema import CATEGORY_COLUMNS
+from clickcast.schema import CATEGORY_COLUMNS, FeatureColumns
 from clickcast.sources.taxonomy import TaxonomyLookup
 
 N_RANKS = len(CATEGORY_COLUMNS)
 RANK_SUFFIX = "_rank"
-RANK_COLUMNS = [c + RANK_SUFFIX for c in CATEGORY_COLUMNS]
+NUMBER_SUFFIX = "_number"
+IMPRESSION_FEATURES = FeatureColumns()
 
 
-def feature_width(n_indicators: int) -> int:
-    return N_RANKS + n_indicators
+def scalar_columns(columns: FeatureColumns = IMPRESSION_FEATURES) -> list[str]:
+    """The encoded columns at the start of the vector: ranks, then numbers."""
+    return [c + RANK_SUFFIX for c in columns.ranked] + [c + NUMBER_SUFFIX for c in columns.numeric]
 
 
-def feature_layout(spark: SparkSession, lookup: TaxonomyLookup) -> DataFrame:
+def feature_layout(
+    spark: SparkSession, lookup: TaxonomyLookup, columns: FeatureColumns = IMPRESSION_FEATURES
+) -> DataFrame:
     """``position, feature, kind`` for every position of the vector."""
+    named = [(c, "rank") for c in columns.ranked] + [(c, "number") for c in columns.numeric]
     ranks = spark.createDataFrame(
-        [(i, c, "rank") for i, c in enumerate(CATEGORY_COLUMNS)], "position int, feature string, kind string"
+        [(i, c, kind) for i, (c, kind) in enumerate(named)], "position int, feature string, kind string"
     )
     indicators = lookup.vocabulary_table().select(
-        (F.col("indicator_index") + F.lit(N_RANKS)).cast("int").alias("position"),
+        (F.col("indicator_index") + F.lit(len(named))).cast("int").alias("position"),
         F.col("interest_label").alias("feature"),
         F.lit("indicator").alias("kind"),
     )
@@ -43,24 +49,29 @@ def encode(
     dictionary: DataFrame,
     stats: dict[str, ColumnStats],
     lookup: TaxonomyLookup,
-    interests: str = "interests",
+    columns: FeatureColumns = IMPRESSION_FEATURES,
     broadcast_values: int | None = None,
 ) -> DataFrame:
-    """Add the rank columns, ``tags`` (never null) and ``interest_idx`` (ascending indicator positions)."""
+    """Add the rank and number columns, ``tags`` (never null) and ``interest_idx`` (ascending indicator positions)."""
     kw = {} if broadcast_values is None else {"broadcast_values": broadcast_values}
-    ranked = rank_columns(df, dictionary, stats, suffix=RANK_SUFFIX, **kw)
-    tagged = with_tags(ranked, lookup, interests=interests, tags="tags", indices="interest_idx")
+    ranked = rank_columns(df, dictionary, stats, columns.ranked, suffix=RANK_SUFFIX, **kw)
+    numbers = {c + NUMBER_SUFFIX: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in columns.numeric}
+    tagged = with_tags(
+        ranked.withColumns(numbers) if numbers else ranked, lookup,
+        interests=columns.tags, tags="tags", indices="interest_idx", unknown=columns.unknown_codes,
+    )
     return tagged.withColumn("tags", F.coalesce("tags", F.array().cast("array<string>"))).withColumn(
         "interest_idx", F.coalesce("interest_idx", F.array().cast("array<int>"))
     )
 
 
-def entries(ranks: list[str] = RANK_COLUMNS, indicators: str = "interest_idx") -> Column:
+def entries(scalars: list[str] | None = None, indicators: str = "interest_idx") -> Column:
     """Non-zero entries in ascending position: array of struct<p int, v double>.
 
     Rank entries are plain conditional structs (code-generated); only the
     indicator positions go through one ``transform``.
     """
+    ranks = scalars or scalar_columns()
     rank_entries = F.array_compact(F.array(*[
         F.when(F.col(c) != F.lit(0.0), F.struct(F.lit(i).alias("p"), F.col(c).alias("v")))
         for i, c in enumerate(ranks)
@@ -83,10 +94,12 @@ def explode_entries(df: DataFrame, keys: list[str]) -> DataFrame:
     return exploded.select(*keys, F.col("_e.p").cast("int").alias("position"), F.col("_e.v").alias("value"))
 
 
-def assemble_vector(df: DataFrame, lookup: TaxonomyLookup, out: str = "features") -> DataFrame:
-    """Add the Spark ML vector (sparse where that is smaller) from ranks and tags."""
+def assemble_vector(
+    df: DataFrame, lookup: TaxonomyLookup, columns: FeatureColumns = IMPRESSION_FEATURES, out: str = "features"
+) -> DataFrame:
+    """Add the Spark ML vector (sparse where that is smaller) from ranks, numbers and tags."""
     indicators = CountVectorizerModel.from_vocabulary(
         lookup.vocabulary, inputCol="tags", outputCol="_interest_vec", binary=True
     )
-    assembler = VectorAssembler(inputCols=RANK_COLUMNS + ["_interest_vec"], outputCol=out)
+    assembler = VectorAssembler(inputCols=scalar_columns(columns) + ["_interest_vec"], outputCol=out)
     return assembler.transform(indicators.transform(df)).drop("_interest_vec")

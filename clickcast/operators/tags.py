@@ -1,8 +1,10 @@
 """Interest tags: split, decode against the taxonomy, de-duplicate, indicate.
 
 Tokens are the comma-separated pieces of ``interests``, untrimmed.  A token
-that begins with 'IAB' (case-sensitive) must be a taxonomy code and becomes
-its lower-cased label; any other token is lower-cased free text.  Tags are
+that begins with 'IAB' (case-sensitive) is a taxonomy code and becomes its
+lower-cased label; any other token is lower-cased free text.  A code missing
+from the taxonomy fails the plan, stays as free text or is dropped, as the
+caller chooses.  Tags are
 the decoded tokens without repeats, in first-occurrence order, and a row's
 indicators are the vocabulary positions of the tags that equal a label.
 
@@ -27,14 +29,18 @@ def looks_like_code(token: Column) -> Column:
     return token.startswith(CODE_PREFIX)
 
 
-def decode_tokens_expr(tokens: Column, lookup: TaxonomyLookup) -> Column:
-    """Decoded tokens, positions kept; an unknown code fails the plan."""
-    return F.transform(
+#: What becomes of a code that the taxonomy lacks.
+UNKNOWN_CODES = {"fail": _unknown_code_error, "keep": F.lower, "drop": lambda token: F.lit(None).cast("string")}
+
+
+def decode_tokens_expr(tokens: Column, lookup: TaxonomyLookup, unknown: str = "fail") -> Column:
+    """Decoded tokens in their order; an unknown code does as ``unknown`` says (see ``UNKNOWN_CODES``)."""
+    instead = UNKNOWN_CODES[unknown]
+    decoded = F.transform(
         tokens,
-        lambda t: F.when(
-            looks_like_code(t), F.coalesce(lookup.label_of(t), _unknown_code_error(t))
-        ).otherwise(F.lower(t)),
+        lambda t: F.when(looks_like_code(t), F.coalesce(lookup.label_of(t), instead(t))).otherwise(F.lower(t)),
     )
+    return F.array_compact(decoded) if unknown == "drop" else decoded
 
 
 def unknown_codes_expr(tokens: Column, lookup: TaxonomyLookup) -> Column:
@@ -54,10 +60,11 @@ def with_tags(
     decoded: str | None = None,
     tags: str | None = "tags",
     indices: str | None = None,
+    unknown: str = "fail",
 ) -> DataFrame:
     """Add decoded tokens (``decoded``), distinct tags (``tags``) and indicator
     positions (``indices``); null interests give null arrays."""
-    out = df.withColumn("_decoded", decode_tokens_expr(split_tokens(interests), lookup))
+    out = df.withColumn("_decoded", decode_tokens_expr(split_tokens(interests), lookup, unknown))
     out = out.withColumn("_tags", F.array_distinct("_decoded"))
     if indices:
         out = out.withColumn("_indices", indicator_indices_expr(F.col("_tags"), lookup))

@@ -128,12 +128,6 @@ def unseen_category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("unseen_share", F.col("unseen") / F.col("lines"))
 
 
-def featurize_requests(encoder: FeatureEncoder, accepted: DataFrame) -> DataFrame:
-    """One row per non-zero entry of each accepted line: source_file, line_no, position, value."""
-    return explode_entries(encoder.encode(accepted), ["source_file", "line_no"])
-
-
-
 # Reference SQL (DuckDB, over views named after the tables) for the jobs above.
 _TS_TEXT = (
     "regexp_replace(regexp_replace(strftime(timezone('UTC', coalesce(ts, TIMESTAMPTZ '1970-01-01 00:00:00+00')),"

@@ -9,7 +9,7 @@ from clickcast.operators.features import N_RANKS, feature_layout as layout_of
 from clickcast.operators.tags import looks_like_code, with_tags
 from clickcast.plans.preparation import click_stats, with_click_rate
 from clickcast.sources import taxonomy as tx
-from clickcast.sources.requests import with_variant, _valid
+from clickcast.sources.requests import is_object, typed_field, with_variant
 from clickcast.sources.tables import read_impressions, read_request_lines, read_taxonomy_table
 
 
@@ -123,8 +123,7 @@ def unknown_interest_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     imps = read_impressions(spark, tables_dir).select(F.lit("impressions").alias("source_table"), "interests")
     lines = with_variant(read_request_lines(spark, tables_dir)).select(
         F.lit("request_lines").alias("source_table"),
-        F.when(F.expr("schema_of_variant(_v)").startswith("OBJECT") & _valid("interests"),
-               F.expr("try_variant_get(_v, '$.interests', 'string')")).alias("interests"),
+        F.when(is_object(), typed_field("interests")).alias("interests"),
     )
     both = imps.unionByName(lines)
     tokens = both.select(

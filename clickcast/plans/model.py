@@ -6,8 +6,9 @@ A saved model is a folder written through Spark:
 - ``dictionary/``: Parquet of ``column_name, value_text, rows, rank``;
 - ``taxonomy/``: Parquet of ``code, interest, interest_lower``;
 - ``classifier/``: the Spark ML classifier;
-- ``metadata/``: one JSON line with the category columns, per-column
-  dictionary sizes, the feature width and the declared request schema.
+- ``metadata/``: one JSON line with the named feature columns, per-column
+  dictionary sizes, the feature width and the schema of rows to score.  It is
+  written last, so a folder that has it is complete.
 
 An unseen category value gets the reserved rank ``n`` (the dictionary size),
 so a row scores the same alone or in any batch.
@@ -16,16 +17,17 @@ so a row scores the same alone or in any batch.
 from __future__ import annotations
 
 import json
+from dataclasses import asdict
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, MultilayerPerceptronClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from clickcast import schema
 from clickcast.functions.columns import label_index
 from clickcast.operators.dictionary import ColumnStats, dictionary_stats, fit_dictionary
-from clickcast.operators.features import N_RANKS, assemble_vector, encode
-from clickcast.session import require_absent
+from clickcast.operators.features import IMPRESSION_FEATURES, assemble_vector, encode, scalar_columns
+from clickcast.schema import REQUEST, FeatureColumns
+from clickcast.session import path_exists, require_absent
 from clickcast.sources.taxonomy import TaxonomyLookup
 
 CLASSIFIERS = {
@@ -63,27 +65,37 @@ def with_target(df: DataFrame, label: str = "label") -> DataFrame:
 class FeatureEncoder:
     """Category dictionaries plus taxonomy: turns rows into feature vectors."""
 
-    def __init__(self, dictionary: DataFrame, stats: dict[str, ColumnStats], lookup: TaxonomyLookup):
+    def __init__(
+        self, dictionary: DataFrame, stats: dict[str, ColumnStats], lookup: TaxonomyLookup,
+        columns: FeatureColumns = IMPRESSION_FEATURES, request_schema: T.StructType = REQUEST,
+    ):
         self.dictionary = dictionary
         self.stats = stats
         self.lookup = lookup
+        self.columns = columns
+        self.request_schema = request_schema
 
     @classmethod
-    def fit(cls, rows: DataFrame, lookup: TaxonomyLookup) -> "FeatureEncoder":
-        dictionary = fit_dictionary(rows)
-        return cls(dictionary, dictionary_stats(dictionary), lookup)
+    def fit(
+        cls, rows: DataFrame, lookup: TaxonomyLookup, columns: FeatureColumns = IMPRESSION_FEATURES
+    ) -> "FeatureEncoder":
+        """Rank the values of ``rows``; rows to score later have the same columns without the target."""
+        columns.require(rows.columns)
+        dictionary = fit_dictionary(rows, columns.ranked)
+        request_schema = T.StructType([f for f in rows.schema if f.name != columns.target])
+        return cls(dictionary, dictionary_stats(dictionary), lookup, columns, request_schema)
 
     @property
     def width(self) -> int:
-        return N_RANKS + self.lookup.width
+        return len(scalar_columns(self.columns)) + self.lookup.width
 
     def encode(self, df: DataFrame, **kw) -> DataFrame:
-        """Rank columns, ``tags`` and ``interest_idx``."""
-        return encode(df, self.dictionary, self.stats, self.lookup, **kw)
+        """Rank and number columns, ``tags`` and ``interest_idx``."""
+        return encode(df, self.dictionary, self.stats, self.lookup, self.columns, **kw)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``features``, the sparse vector the classifier reads."""
-        return assemble_vector(self.encode(df), self.lookup)
+        return assemble_vector(self.encode(df), self.lookup, self.columns)
 
 
 class ClickModel:
@@ -94,11 +106,13 @@ class ClickModel:
         self.classifier = classifier
 
     @classmethod
-    def fit(cls, rows: DataFrame, lookup: TaxonomyLookup, estimator=None, label: str = "label") -> "ClickModel":
+    def fit(
+        cls, rows: DataFrame, lookup: TaxonomyLookup, estimator=None, columns: FeatureColumns = IMPRESSION_FEATURES
+    ) -> "ClickModel":
         """Fit the dictionaries and then the classifier on ``rows`` (training rows only)."""
-        encoder = FeatureEncoder.fit(rows, lookup)
+        encoder = FeatureEncoder.fit(rows, lookup, columns)
         estimator = estimator if estimator is not None else click_logistic_regression()
-        features = encoder.transform(with_target(rows, label)).select("features", "label_index")
+        features = encoder.transform(with_target(rows, columns.target)).select("features", "label_index")
         return cls(encoder, without_summary(estimator.fit(features)))
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -111,29 +125,31 @@ class ClickModel:
         spark = self.encoder.dictionary.sparkSession
         require_absent(spark, path, "model folder")
         meta = {
-            "category_columns": schema.CATEGORY_COLUMNS,
+            "columns": asdict(self.encoder.columns),
             "dictionary_sizes": {c: [s.values, s.rows] for c, s in self.encoder.stats.items()},
             "n_indicators": self.encoder.lookup.width,
             "width": self.encoder.width,
             "classifier": type(self.classifier).__name__,
-            "request_schema": schema.REQUEST.jsonValue(),
+            "request_schema": self.encoder.request_schema.jsonValue(),
         }
-        spark.createDataFrame([(json.dumps(meta),)], "value string").write.text(f"{path}/metadata")
         self.encoder.dictionary.write.parquet(f"{path}/dictionary")
         self.encoder.lookup.table.write.parquet(f"{path}/taxonomy")
         self.classifier.save(f"{path}/classifier")
+        spark.createDataFrame([(json.dumps(meta),)], "value string").write.text(f"{path}/metadata")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClickModel":
+        """The model saved in ``path``; fails, naming the folder, when it or a part of it is missing."""
+        missing = [part for part in ("metadata", "dictionary", "taxonomy", "classifier") if not path_exists(spark, f"{path}/{part}")]
+        if missing:
+            raise FileNotFoundError(f"no complete model in {path}: {', '.join(missing)} missing")
         meta = json.loads(spark.read.text(f"{path}/metadata").first()["value"])
-        if meta["category_columns"] != schema.CATEGORY_COLUMNS:
-            raise ValueError(f"model expects category columns {meta['category_columns']}")
+        named = {k: tuple(v) if isinstance(v, list) else v for k, v in meta["columns"].items()}
         dictionary = spark.read.parquet(f"{path}/dictionary")
         stats = {c: ColumnStats(v, r) for c, (v, r) in meta["dictionary_sizes"].items()}
         lookup = TaxonomyLookup(spark.read.parquet(f"{path}/taxonomy").select("code", "interest"))
         if lookup.width != meta["n_indicators"]:
             raise ValueError("saved taxonomy does not match the saved feature width")
         classifier = CLASSIFIERS[meta["classifier"]].load(f"{path}/classifier")
-        model = cls(FeatureEncoder(dictionary, stats, lookup), classifier)
-        model.request_schema = meta["request_schema"]
-        return model
+        request_schema = T.StructType.fromJson(meta["request_schema"])
+        return cls(FeatureEncoder(dictionary, stats, lookup, FeatureColumns(**named), request_schema), classifier)

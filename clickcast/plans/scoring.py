@@ -6,7 +6,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from clickcast.functions.columns import format_size_text, prediction_to_bool
 from clickcast.functions.split import LOGISTIC
@@ -14,7 +14,7 @@ from clickcast.plans.interests import taxonomy_lookup
 from clickcast.plans.model import ClickModel
 from clickcast.plans.preparation import label_first
 from clickcast.plans.training import saved_click_model, split_rows
-from clickcast.schema import IMPRESSION_COLUMNS, REQUEST_FIELD_NAMES
+from clickcast.schema import IMPRESSION_COLUMNS
 from clickcast.session import require_absent, scratch_path
 from clickcast.sources import requests as R
 from clickcast.sources.csv_files import read_csv_text, write_csv
@@ -23,12 +23,19 @@ from clickcast.sources.tables import read_impressions, read_request_lines
 log = logging.getLogger(__name__)
 
 
+def classified_lines(model: ClickModel, lines: DataFrame) -> DataFrame:
+    """Lines judged by the model's own taxonomy and its choice for unknown interest codes."""
+    columns = model.encoder.columns
+    return R.classify(lines, model.encoder.lookup, columns.tags, columns.unknown_codes)
+
+
 def scored_output(model: ClickModel, accepted: DataFrame) -> DataFrame:
     """``source_file, line_no, label`` then the parsed fields raw, size as text."""
     scored = model.transform(accepted)
     return scored.select(
         "source_file", "line_no", prediction_to_bool("prediction").alias("label"),
-        *[format_size_text("size").alias("size") if c == "size" else F.col(c) for c in REQUEST_FIELD_NAMES],
+        *[format_size_text(f.name).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
+          for f in model.encoder.request_schema],
     )
 
 
@@ -48,9 +55,9 @@ def score_request_lines_to(
     spark = lines.sparkSession
     require_absent(spark, output_path, "output folder")
     require_absent(spark, quarantine_path, "quarantine folder")
-    classified = R.classify(lines, model.encoder.lookup).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classified_lines(model, lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted, rejected = R.accepted_and_quarantined(classified)
+        accepted, rejected = R.accepted_and_quarantined(classified, model.encoder.request_schema)
         rejected.write.mode("errorifexists").parquet(quarantine_path)
         scored_path = scratch_path(spark, "scored-rows")
         scored_output(model, accepted).write.parquet(scored_path)
@@ -71,6 +78,17 @@ def score_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored
 
 
+def score_with_saved_model_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score this folder's request lines from a saved model folder alone, as a job apart from training."""
+    _, model_path = saved_click_model(spark, tables_dir)  # the earlier training run
+    model = ClickModel.load(spark.newSession(), model_path)
+    scored, received = score_request_lines_to(
+        model, read_request_lines(spark, tables_dir), scratch_path(spark, "scored-csv"), scratch_path(spark, "quarantine")
+    )
+    log.info("%d request lines received, scored with %s", received, model_path)
+    return scored
+
+
 def score_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click probability and predicted class of every accepted request line."""
     model, _ = saved_click_model(spark, tables_dir)

@@ -31,10 +31,10 @@ def split_rows(imps: DataFrame, split) -> tuple[DataFrame, DataFrame]:
 def held_out_pairs(model: ClickModel, test: DataFrame, keep=("imp_id",)) -> DataFrame:
     """Test rows scored: ``*keep, label`` (1.0/0.0), ``probability`` and ``prediction``."""
     scored = model.transform(test)
-    return scored.select(*keep, label_index("label").alias("label"), "probability", "prediction")
+    return scored.select(*keep, label_index(model.encoder.columns.target).alias("label"), "probability", "prediction")
 
 
-def _metrics_frame(spark: SparkSession, pairs: DataFrame, with_auroc: bool) -> DataFrame:
+def metrics_frame(spark: SparkSession, pairs: DataFrame, with_auroc: bool) -> DataFrame:
     pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = [tuple(r) for r in evaluation_report(pairs, zero_when_empty=True).collect()]
@@ -52,7 +52,7 @@ def train_click_model_to(spark: SparkSession, tables_dir: str, model_path: str)
     train, test = split_rows(imps, LOGISTIC)
     model = ClickModel.fit(train, taxonomy_lookup(spark, tables_dir))
     model.save(model_path)
-    return _metrics_frame(spark, held_out_pairs(model, test), with_auroc=True)
+    return metrics_frame(spark, held_out_pairs(model, test), with_auroc=True)
 
 
 def train_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def train_logistic_no_intercept(spark: SparkSession, tables_dir: str) -> DataFra
     train, test = split_rows(imps, LBFGS)
     estimator = click_logistic_regression(fitIntercept=False, maxIter=100)
     model = ClickModel.fit(train, taxonomy_lookup(spark, tables_dir), estimator)
-    return _metrics_frame(spark, held_out_pairs(model, test), with_auroc=False)
+    return metrics_frame(spark, held_out_pairs(model, test), with_auroc=False)
 
 
 def perceptron(width: int) -> MultilayerPerceptronClassifier:

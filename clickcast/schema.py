@@ -1,5 +1,7 @@
 """Declared schemas and the column roles shared by every job."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import types as T
 
 # Category columns, in feature-vector order (ranks occupy positions 0..10).
@@ -48,5 +50,31 @@ TAXONOMY = T.StructType([
     T.StructField("interest", T.StringType()),
 ])
 
-# Parsed request columns, keyed by their origin line.
-PARSED_REQUEST_COLUMNS = ["source_file", "line_no"] + REQUEST_FIELD_NAMES
+
+@dataclass(frozen=True)
+class FeatureColumns:
+    """Which columns of a log the click model reads, and how it reads them.
+
+    ``ranked`` columns become frequency ranks, ``numeric`` ones go in as plain
+    numbers (null and NaN as 0.0), and ``tags`` holds comma-separated interests.
+    ``unknown_codes`` says what an interest code missing from the taxonomy
+    does: ``fail``, ``keep`` (as free text) or ``drop``.
+    """
+
+    key: str = "imp_id"
+    target: str = "label"
+    tags: str = "interests"
+    ranked: tuple[str, ...] = tuple(CATEGORY_COLUMNS)
+    numeric: tuple[str, ...] = ()
+    unknown_codes: str = "fail"
+
+    @property
+    def inputs(self) -> list[str]:
+        """The key and every column that features come from."""
+        return list(dict.fromkeys([self.key, *self.ranked, *self.numeric, self.tags]))
+
+    def require(self, available: list[str]) -> None:
+        """Fail when a named column is missing."""
+        missing = [c for c in [*self.inputs, self.target] if c not in available]
+        if missing:
+            raise ValueError(f"columns named for the model but missing from the data: {', '.join(missing)}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
 def _grouped_lookup(groups: dict[str, dict], value_type: str, group: Column, key: Column) -> Column:
@@ -24,6 +24,19 @@ def _grouped_lookup(groups: dict[str, dict], value_type: str, group: Column, key
     return F.try_element_at(F.try_element_at(maps, group), key)
 
 
+def read_taxonomy_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The taxonomy from ';'-separated CSV whose header names ``Code`` and ``Interest`` in any order and case.
+
+    Blanks around a value belong to it."""
+    options = dict(header=True, sep=";", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    rows = spark.read.csv(path, **options)
+    named = {c.strip().lower(): c for c in rows.columns}
+    missing = [c for c in ("code", "interest") if c not in named]
+    if missing:
+        raise ValueError(f"taxonomy file {path} has no column named {' or '.join(missing)}")
+    return rows.select(*[F.col(f"`{named[c]}`").alias(c) for c in ("code", "interest")])
+
+
 def validated_taxonomy(taxonomy: DataFrame) -> DataFrame:
     """One row per distinct code: ``code``, ``interest`` and ``interest_lower``.
 

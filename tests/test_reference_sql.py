@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from clickcast.plans import encoding as E, interests as I, preparation as P
+from clickcast.plans import encoding as E, history as H, interests as I, preparation as P
 from oracle import compare
 
 CASES = {
@@ -21,6 +21,9 @@ CASES = {
     "split_sizes": (P.split_sizes, P.SPLIT_SIZES_SQL),
     "label_balance": (P.label_balance, P.LABEL_BALANCE_SQL),
     "click_rate_by_os": (P.click_rate_by_os, P.CLICK_RATE_BY_OS_SQL),
+    "dedupe_impressions": (H.dedupe_impressions, H.DEDUPE_IMPRESSIONS_SQL),
+    "daily_click_rate": (H.daily_click_rate, H.DAILY_CLICK_RATE_SQL),
+    "click_history_features": (H.click_history_features, H.CLICK_HISTORY_FEATURES_SQL),
     "split_interest_tokens": (I.split_interest_tokens, I.SPLIT_INTEREST_TOKENS_SQL),
     "decode_interest_tokens": (I.decode_interest_tokens, I.DECODE_INTEREST_TOKENS_SQL),
     "distinct_interest_tags": (I.distinct_interest_tags, I.DISTINCT_INTEREST_TAGS_SQL),
@@ -47,7 +50,7 @@ def test_matches_reference_sql(spark, small_dir, name):
     assert not only_ours and not only_theirs, (list(only_ours)[:3], list(only_theirs)[:3])
 
 
-@pytest.mark.parametrize("name", ["featurize_impressions", "category_dictionary", "distinct_interest_tags"])
+@pytest.mark.parametrize("name", ["featurize_impressions", "category_dictionary", "distinct_interest_tags", "dedupe_impressions", "click_history_features"])
 def test_matches_reference_sql_on_odd_rows(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.exists(os.path.join(odd, "impressions.parquet")):
