@@ -43,23 +43,34 @@ class Transducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
-        # Bytes that begin a longer token, with the rank they have themselves, if any; and the ranks of all others.
-        self.begins = {token[:n]: (ranks.get(token[:n]), True) for token in ranks for n in range(1, len(token))}
-        self.begins |= {token: (rank, False) for token, rank in ranks.items() if token not in self.begins}
+        # The tokens as a tree of bytes: node and byte to the next node, the rank that ends at a node, and whether longer tokens go on.
+        self.next_nodes: dict[int, int] = {}
+        self.node_ranks: list[int] = [-1]
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                node = self.next_nodes.setdefault(node << 8 | byte, len(self.node_ranks))
+                if node == len(self.node_ranks):
+                    self.node_ranks.append(-1)
+            self.node_ranks[node] = rank
+        self.goes_on = bytearray(len(self.node_ranks))
+        for key in self.next_nodes:
+            self.goes_on[key >> 8] = 1
         self.spines: dict[tuple[int, bool], list[tuple[bytes, float]]] = {}
         self.tolerated: dict[tuple[int, int], bool] = {}
         # Ids of pieces, and of words with a blank before them, which is left out of the key.
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
         self._restart()
 
     def _restart(self) -> None:
-        # Of each state: the last settled token, the unsettled bytes, the last token of each of their prefixes,
-        # and where a longer token may still start.
-        self.states: list[tuple[int, bytes, tuple[int, ...], tuple[int, ...]]] = [(_START, b"", (), ())]
-        self.settled: dict[tuple[int, bytes], int] = {}
+        # Of each state: the last settled token, the last token of each prefix of the unsettled bytes,
+        # and where a longer token may still start, followed by the nodes that these have reached.
+        self.states: list[tuple[int, tuple[int, ...], tuple[int, ...]]] = [(_START, (), ())]
+        self.settled: dict[tuple[int, tuple[int, ...]], int] = {}
         self.moves: dict[int, int] = {}  # state and byte to the next state, negative where tokens are emitted
-        self.emitted: dict[int, list[int]] = {}
+        self.emitted: dict[int, tuple[int, ...]] = {}  # tuples of numbers, unlike lists, cost the garbage collector nothing
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge makes ``token``; None for a single byte."""
@@ -92,55 +103,57 @@ class Transducer:
         )
         return found
 
-    def _path(self, last: tuple[int, ...], end: int) -> list[int]:
+    def _path(self, last: tuple[int, ...], end: int) -> tuple[int, ...]:
         """Tokens of the first ``end`` unsettled bytes."""
         out = []
         while end:
             token = last[end - 1]
             out.append(token)
             end -= self.sizes[token]
-        return out[::-1]
+        return tuple(out[::-1])
 
     def _move(self, state: int, byte: int) -> int:
-        before, text, last, starts = self.states[state]
-        text += bytes((byte,))
-        begins, tolerated, token, open_starts = self.begins.get, self.tolerated, None, ()
-        for at in (*starts, len(last)):
-            known = begins(text[at:])
-            if known is None:
+        before, last, starts = self.states[state]
+        following_node, node_ranks, goes_on = self.next_nodes.get, self.node_ranks, self.goes_on
+        token, open_starts, reached = -1, [], []
+        for at, node in zip((*starts[: len(starts) // 2], len(last)), (*starts[len(starts) // 2 :], 0)):
+            node = following_node(node << 8 | byte)
+            if node is None:
                 continue
-            found, longer = known
-            if token is None and found is not None:
+            if token < 0 <= (found := node_ranks[node]):
                 left = last[at - 1] if at else before
-                fits = left == _START or tolerated.get((left, found))
+                fits = left == _START or self.tolerated.get((left, found))
                 if fits or (fits is None and self._tolerates(left, found)):
                     token = found
-            if longer:
-                open_starts += (at,)
-        if token is None:
+            if goes_on[node]:
+                open_starts.append(at)
+                reached.append(node)
+        if token < 0:
             raise ValueError("the ranks lack single bytes or tokens that other tokens are merged from")
         last += (token,)
         cut = self._agreed(last, open_starts)
         key, following = state << 8 | byte, len(self.states)
         if not cut:
-            self.states.append((before, text, last, open_starts))
+            self.states.append((before, last, (*open_starts, *reached)))
             self.moves[key] = following
             return following
-        rest = text[cut:]
-        following = self.settled.setdefault((last[cut - 1], rest), following)
+        before, rest = last[cut - 1], last[cut:]
+        following = self.settled.setdefault((before, rest), following)
         if following == len(self.states):
-            self.states.append((last[cut - 1], rest, last[cut:], tuple([at - cut for at in open_starts])))
+            self.states.append((before, rest, (*[at - cut for at in open_starts], *reached)))
         self.emitted[key] = self._path(last, cut)
         self.moves[key] = -following
         return -following
 
-    def _agreed(self, last: tuple[int, ...], open_starts: tuple[int, ...]) -> int:
+    def _agreed(self, last: tuple[int, ...], open_starts: list[int]) -> int:
         """How many leading bytes have tokens that stay whatever follows.
 
         Later tokens start at an open start or at the end; followed back, the
         tokens before those places meet where the text is settled.
         """
-        if open_starts and not open_starts[0]:
+        if not open_starts:
+            return len(last)
+        if not open_starts[0]:
             return 0
         places = [*open_starts, len(last)]
         while len(places) > 1:
@@ -163,8 +176,9 @@ class Transducer:
                 out += self.emitted[state << 8 | byte]
                 following = -following
             state = following
-        last = self.states[state][2]
-        return out + self._path(last, len(last))
+        last = self.states[state][1]
+        out += self._path(last, len(last))
+        return out
 
     def _encode_pieces(self, text: str) -> bytes:
         out = []
@@ -172,8 +186,10 @@ class Transducer:
             known, key = (self.words, piece[1:]) if piece[0] == " " else (self.pieces, piece)
             ids = known.get(key)
             if ids is None:
-                ids = self.encode(piece.encode("utf-8"))
-                ids = pack(f"<{len(ids)}I", *ids)
+                ids = self.older_words.get(key) if known is self.words else None
+                if ids is None:
+                    ids = self.encode(piece.encode("utf-8"))
+                    ids = pack(f"<{len(ids)}I", *ids)
                 if len(piece) < 40:
                     known[key] = ids
             out.append(ids)
@@ -187,8 +203,8 @@ class Transducer:
         """
         if len(self.pieces) > self.max_words:
             self.pieces.clear()
-        if len(self.words) > self.max_words:
-            self.words.clear()
+        if len(self.words) > self.max_words // 2:  # words that come up again move on to the new table
+            self.words, self.older_words = {}, self.words
         first, *rest = text.split(" ")
         if not first or first[-1].isspace():
             return self._encode_pieces(text)
@@ -198,7 +214,7 @@ class Transducer:
             if ids is None:
                 if not word or word[0].isspace() or word[-1].isspace():
                     return self._encode_pieces(text)
-                ids = self._encode_pieces(" " + word)
+                ids = self.older_words.get(word) or self._encode_pieces(" " + word)
                 if len(word) < 24 and "\n" not in word:
                     known[word] = ids
             out.append(ids)
