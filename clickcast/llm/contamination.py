@@ -95,7 +95,7 @@ def _search(text: Column, passages) -> Column:
             for text in texts:
                 words = words_of(text)
                 ranges, items = search.find(words)
-                rows.append((len(words), [a for a, _ in ranges], [b for _, b in ranges], sorted(items)))
+                rows.append((len(words), [a for a, _ in ranges], [b for _, b in ranges], sorted(i for i in items if i is not None)))
             yield pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"])
 
     return searched.asNondeterministic()(text)

@@ -10,6 +10,7 @@ character, so a match maps back to exactly the characters it came from.
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -71,6 +72,7 @@ _DIGIT_WORDS = {
     "cero": "0", "uno": "1", "dos": "2", "tres": "3", "cuatro": "4", "cinco": "5", "seis": "6", "siete": "7", "ocho": "8", "nueve": "9",
 }
 _ONE_DIGIT = "(?:" + "|".join(sorted(_DIGIT_WORDS, key=len, reverse=True)) + ")"
+_DIGIT_WORD = re.compile(rf"\b{_ONE_DIGIT}\b")
 _AT_WORD, _DOT_WORD = "(?:at|arroba|ät)", "(?:dot|punkt|point|punto)"
 _SPACED_DOT = "(?:dot|punkt)"  # the others are too common as words of their own
 _BRACKETED = r"[ \t]*[\[({{<][ \t]*{}[ \t]*[\])}}>][ \t]*"
@@ -84,7 +86,7 @@ _REWRITTEN = re.compile(
 )
 _BRACKET_HINT = re.compile(rf"[\[({{<][ \t]*(?:@|\.|{_AT_WORD}|{_DOT_WORD})[ \t]*[\])}}>]", re.IGNORECASE)
 _SPACED_HINTS = (" @ ", " dot ", " punkt ")
-#: The shortest identifier that can be spelled out, an IP address, has four digits.
+#: The shortest identifier that can be spelled out, an IP address, has four digits; one digit word may complete written digits.
 _LEAST_DIGITS = 4
 
 
@@ -112,8 +114,9 @@ def _rewritable(text: str) -> bool:
         return True
     if not text.isascii() and any(u in text for u in _UNSEEN):
         return True
-    words = lowered.split()
-    return not _DIGIT_WORDS.keys().isdisjoint(words) and sum(w in _DIGIT_WORDS for w in words) >= _LEAST_DIGITS
+    if _DIGIT.search(text):
+        return "plus " in lowered or _DIGIT_WORD.search(lowered) is not None
+    return sum(1 for _ in islice(_DIGIT_WORD.finditer(lowered), _LEAST_DIGITS)) == _LEAST_DIGITS
 
 
 def normalised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:

@@ -30,6 +30,11 @@ _CHUNK = 64
 _GAP = 4
 
 
+def _lowered(text: str) -> str:
+    """Lower case with every character in its place: the dotted capital I would become two."""
+    return text.replace("\u0130", "i").lower()
+
+
 def _features(word: str) -> Iterator[str]:
     yield word
     for n in _STEMS:
@@ -178,7 +183,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_per_class: int = 3
         for rows in batches:
             counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
             for toxic, text in zip(rows["toxic"], rows["text"]):
-                counts[toxic].update({f for w in set(_WORDS.findall(text.lower())) for f in _features(w)})
+                counts[toxic].update({f for w in set(_WORDS.findall(_lowered(text))) for f in _features(w)})
             names = [f for f, n in counts[1].items()]
             yield pd.DataFrame({"feature": names, "in_toxic": [counts[1][f] for f in names], "in_other": [counts[0][f] for f in names]})
             rest = [f for f in counts[0] if f not in counts[1]]
@@ -211,7 +216,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_per_class: int = 3
         for rows in batches:
             counts: Counter = Counter()
             for toxic, text in zip(rows["toxic"], rows["text"]):
-                words = _WORDS.findall(text.lower())
+                words = _WORDS.findall(_lowered(text))
                 symbols = bytearray(len(words))
                 for at, strength in model.symbols(words):
                     symbols[at] = strength
@@ -245,7 +250,7 @@ def toxicity(text: Column, model: ToxicityModel, frame: DataFrame) -> Column:
         for texts in batches:
             out = []
             for text in texts:
-                words = _WORDS.findall(text.lower())
+                words = _WORDS.findall(_lowered(text))
                 cues = model.symbols(words)
                 found = model.marginals(cues, len(words)) if cues else []
                 toxic = {at for at, p in found if p >= 0.5}

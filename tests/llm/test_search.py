@@ -120,6 +120,8 @@ def test_benchmark_overlap_matches_brute_force(spark, documents):
         assert not got[0].contaminated and got[2].contaminated
         kept = without_contaminated(documents(texts), benchmark, 13, blocks)
         assert {r.doc_id for r in kept.collect()} == {n for n, r in got.items() if not r.contaminated}
+    unnamed = spark.createDataFrame([(None, "a b c"), (1, "b c d")], "item_id long, text string")
+    assert benchmark_overlap(documents(["a b c d"]), unnamed).select("n_hit", "items").first() == (4, ["1"])
     assert benchmark_overlap(documents(texts[:9]).selectExpr("1 as doc_id", "text"), benchmark, 13, 20).count() == 9
 
 

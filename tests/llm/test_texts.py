@@ -44,6 +44,8 @@ def test_plain_identifiers_match_the_patterns():
     ("jo at example dot org", "email", "jo at example dot org"),
     ("jо@exаmple.com", "email", "jо@exаmple.com"),  # Cyrillic letters
     ("call plus four nine one five one two three four five six", "phone", "plus four nine one five one two three four five six"),
+    ("call +1-555-one-two-three-4567 or not", "phone", "+1-555-one-two-three-4567"),  # made up, as all of these
+    ("call plus 49 151 23456789", "phone", "plus 49 151 23456789"),
     ("ip one nine two dot one six eight dot zero dot one ok", "ip", "one nine two dot one six eight dot zero dot one"),
 ])
 def test_disguised_identifiers_map_to_their_source(text, kind, found):
@@ -171,6 +173,8 @@ def test_toxic_words_are_learnt_and_located(spark, documents):
     assert sum((rows[n].score >= 0.5) == (n % 3 == 0) for n in range(200, 300)) >= 97
     assert {rows[201].text[s.start : s.end] for s in rows[201].spans} <= {"vilething", "vilestuff", "Rotter"} and rows[201].spans
     assert rows[300].score == rows[301].score < 0.5
+    shifted = documents(["\u0130 \u0130zmir " + rows[201].text]).select(toxicity(F.col("text"), model, docs)["spans"]).first()[0]
+    assert [(s.start - 8, s.end - 8) for s in shifted] == [(s.start, s.end) for s in rows[201].spans]
     assert without_toxic(docs, model).columns == docs.columns
     assert without_toxic(docs, fit_toxicity(docs, labels.filter("toxic = 0"))).count() == docs.count()
 
