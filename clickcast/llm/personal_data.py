@@ -160,14 +160,14 @@ def _source_span(start: int, end: int, pieces: list[tuple[int, int, int, int]])
 
 
 def disguised_spans(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Identifiers that only the normalised text shows; those that touch a plain span of their kind are left out."""
+    """Identifiers that only the normalised text shows; those that lie in one plain span of their kind are left out."""
     clean, pieces = normalised(text)
     if not pieces and clean == text:
         return []
     found = []
     for kind, start, end in plain_spans(clean):
         a, b = _source_span(start, end, pieces)
-        if not any(k == kind and a < q and p < b for k, p, q in plain):
+        if not any(k == kind and p <= a and b <= q for k, p, q in plain):
             found.append((kind, a, b))
     return found
 

@@ -47,6 +47,10 @@ def test_plain_identifiers_match_the_patterns():
     ("call +1-555-one-two-three-4567 or not", "phone", "+1-555-one-two-three-4567"),  # made up, as all of these
     ("call plus 49 151 23456789", "phone", "plus 49 151 23456789"),
     ("ip one nine two dot one six eight dot zero dot one ok", "ip", "one nine two dot one six eight dot zero dot one"),
+    # The end or the start of each of these is an identifier as written.
+    ("mail jоhn@example.com now", "email", "jоhn@example.com"),  # one Cyrillic letter
+    ("mail john dot doe@example.com now", "email", "john dot doe@example.com"),
+    ("call +49 151 23456 seven eight nine or not", "phone", "+49 151 23456 seven eight nine"),
 ])
 def test_disguised_identifiers_map_to_their_source(text, kind, found):
     assert [(k, text[a:b]) for k, a, b in disguised_spans(text, plain_spans(text))] == [(kind, found)]
@@ -58,9 +62,9 @@ def test_ordinary_text_has_no_disguised_identifiers():
 
 
 def test_redaction_keeps_rows_and_columns(documents):
-    docs = documents([None, "", "write a@b.org or 10.0.0.1", "x" * 300_000])
+    docs = documents([None, "", "write a@b.org or 10.0.0.1", "x" * 300_000, "jо@b.org, jo dot e@b.org"])
     rows = without_personal_data(docs).orderBy("doc_id").collect()
-    assert [r.text for r in rows] == [None, "", "write <EMAIL> or <IP>", "x" * 300_000]
+    assert [r.text for r in rows] == [None, "", "write <EMAIL> or <IP>", "x" * 300_000, "<EMAIL>, <EMAIL>"]
 
 
 @pytest.fixture(scope="module")
