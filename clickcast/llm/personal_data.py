@@ -77,7 +77,7 @@ _AT_WORD, _DOT_WORD = "(?:at|arroba|ät)", "(?:dot|punkt|point|punto)"
 _SPACED_DOT = "(?:dot|punkt)"  # the others are too common as words of their own
 _BRACKETED = r"[ \t]*[\[({{<][ \t]*{}[ \t]*[\])}}>][ \t]*"
 _REWRITTEN = re.compile(
-    "(?P<at>" + _BRACKETED.format("(?:@|" + _AT_WORD + ")") + rf"|[ \t]+{_AT_WORD}[ \t]+(?=[\w-]+(?:[ \t]*[\[({{<][ \t]*{_DOT_WORD}|[ \t]+{_SPACED_DOT})\b)|[ \t]+@[ \t]+)"
+    "(?P<at>" + _BRACKETED.format("(?:@|" + _AT_WORD + ")") + rf"|[ \t]+{_AT_WORD}[ \t]+(?=[\w.-]+(?:[ \t]*[\[({{<][ \t]*{_DOT_WORD}|[ \t]+{_SPACED_DOT})\b)|[ \t]+@[ \t]+)"
     "|(?P<dot>" + _BRACKETED.format(r"(?:\.|" + _DOT_WORD + ")") + rf"|(?<=\w)[ \t]+{_SPACED_DOT}[ \t]+(?=\w))"
     rf"|(?P<plus>\bplus[ \t]+(?=[0-9]|{_ONE_DIGIT}\b))"
     rf"|(?P<digits>\b{_ONE_DIGIT}(?:[ \t,-]+{_ONE_DIGIT})*\b)"

@@ -42,6 +42,7 @@ def test_plain_identifiers_match_the_patterns():
 @pytest.mark.parametrize("text, kind, found", [
     ("mail me at jo.doe [at] example [dot] com now", "email", "jo.doe [at] example [dot] com"),
     ("jo at example dot org", "email", "jo at example dot org"),
+    ("write jane at mail.example dot com", "email", "jane at mail.example dot com"),
     ("jо@exаmple.com", "email", "jо@exаmple.com"),  # Cyrillic letters
     ("call plus four nine one five one two three four five six", "phone", "plus four nine one five one two three four five six"),
     ("call +1-555-one-two-three-4567 or not", "phone", "+1-555-one-two-three-4567"),  # made up, as all of these
