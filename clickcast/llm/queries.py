@@ -36,7 +36,7 @@ def ranks_path() -> str:
 
 
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that share a passage of 50 or more words, with the shared word ranges."""
+    """Documents that share a passage of 50 or more words, with the shared word ranges and the group of documents they connect."""
     return repeated_passages(read_table(spark, tables_dir, "documents"))
 
 

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickcast.llm.components import component_roots
 from clickcast.llm.rows import stored, text_bytes, whole_groups
 
 _AROUND = 16  # words compared on either side; starts per window less one
@@ -127,7 +128,11 @@ def _compared(rows: pd.DataFrame, outer: np.ndarray, min_words: int) -> Iterator
     head, at, n_after, n_before = rows["head"].to_numpy().view(np.uint64), place >> 16, place >> 8 & 255, place & 255
     after, before = _sides(rows, "after"), _sides(rows, "before")
     low, high = np.full(len(rows), _AROUND + 1), np.full(len(rows), -1)
-    other = np.full(len(rows), np.iinfo(np.int64).max)
+    other = np.zeros(len(rows), np.int64)
+
+    def settled(hit: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"doc_id": docs[hit], "start": at[hit] - high[hit], "end": at[hit] - low[hit] + min_words, "other_id": other[hit], "stretch": None})
+
     for left in range(_AROUND + 1):
         there = np.flatnonzero((left <= n_before) & (_AROUND - left <= n_after))
         if not len(there):
@@ -140,26 +145,33 @@ def _compared(rows: pd.DataFrame, outer: np.ndarray, min_words: int) -> Iterator
         least, most = np.minimum.reduceat(docs[there], starts), np.maximum.reduceat(docs[there], starts)
         shared, least_each, most_each = np.repeat(least != most, sizes), np.repeat(least, sizes), np.repeat(most, sizes)
         hit = there[shared]
+        partner = np.where(docs[hit] == least_each[shared], most_each[shared], least_each[shared])
+        # Stretches around one position may have different partners; each of them is a link of its own.
+        turned = (high[hit] >= 0) & (other[hit] != partner)
+        if turned.any():
+            yield settled(hit[turned])
+            low[hit[turned]] = left
         low[hit] = np.minimum(low[hit], left)
         high[hit] = left
-        other[hit] = np.minimum(other[hit], np.where(docs[hit] == least_each[shared], most_each[shared], least_each[shared]))
+        other[hit] = partner
         # One row stands for a stretch that is settled here; all rows of an unsettled one are passed on.
         first = np.zeros(len(there), bool)
         first[starts] = True
         open_rows = np.flatnonzero(outer[there] & (first | ~shared))
         if len(open_rows):
             mine = there[open_rows]
-            yield pd.DataFrame({"doc_id": docs[mine], "start": np.where(shared[open_rows], -1, at[mine] - left), "end": at[mine] - left + min_words, "other_id": docs[mine], "stretch": stretch[open_rows].view(np.int64)})
-    hit = np.flatnonzero(high >= 0)
-    yield pd.DataFrame({"doc_id": docs[hit], "start": at[hit] - high[hit], "end": at[hit] - low[hit] + min_words, "other_id": other[hit], "stretch": None})
+            yield pd.DataFrame({"doc_id": docs[mine], "start": at[mine] - left, "end": at[mine] - left + min_words, "other_id": docs[mine], "stretch": stretch[open_rows].view(np.int64)})
+    yield settled(np.flatnonzero(high >= 0))
 
 
 def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """Documents that share a passage of at least ``min_words`` words with another document.
 
     One row per such document: ``doc_id``, ``spans`` (start and exclusive end,
-    in words, of all shared stretches, merged), ``n_repeated`` (their words) and
-    ``other_id``, the smallest other doc_id found with one of them.  Words are
+    in words, of all shared stretches, merged), ``n_repeated`` (their words),
+    ``other_id``, the smallest other doc_id found with one of them, and
+    ``component_id``, the smallest doc_id that can be reached from document to
+    document over shared passages, the document itself included.  Words are
     runs without ASCII white space and compare exactly.  Repeats inside one
     document do not count, nor do rows with the same doc_id; rows with a null
     doc_id are ignored.  Null, empty and short texts share nothing.
@@ -207,7 +219,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     )
     found = stored(found, "shared-stretches")
     torn = found.filter("stretch is not null").groupBy("stretch").agg(
-        F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.collect_list(F.when(F.col("start") >= 0, F.struct("doc_id", "start", "end"))).alias("rows")
+        F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.collect_list(F.struct("doc_id", "start", "end")).alias("rows")
     )
     torn = torn.filter("least <> most").select("least", "most", F.explode("rows").alias("r")).select(
         "r.*", F.when(F.col("r.doc_id") == F.col("least"), F.col("most")).otherwise(F.col("least")).alias("other_id")
@@ -220,8 +232,10 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
             F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end")))),
         ).otherwise(F.concat(done, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))),
     )
-    return (
+    roots = component_roots(spans, "doc_id", "other_id")
+    found = (
         spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("all"), F.min("other_id").alias("other_id"))
         .select("doc_id", merged.alias("spans"), "other_id")
         .select("doc_id", "spans", F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"]).cast("long").alias("n_repeated"), "other_id")
     )
+    return found.join(roots, F.col("doc_id") == F.col("node"), "left").select(*found.columns, F.coalesce("root", "doc_id").alias("component_id"))

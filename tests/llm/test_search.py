@@ -90,8 +90,21 @@ def test_repeated_passages_match_brute_force(documents):
         inside = {k for at in range(len(words) - 49) if len(owners[tuple(words[at : at + 50])]) > 1 for k in range(at, at + 50)}
         if inside:
             want[n] = inside
-    got = {r.doc_id: {k for s in r.spans for k in range(s.start, s.end)} for r in repeated_passages(documents(texts)).collect()}
-    assert got == want
+    rows = repeated_passages(documents(texts)).collect()
+    assert {r.doc_id: {k for s in r.spans for k in range(s.start, s.end)} for r in rows} == want
+    group = {n: n for n in want}
+    for _ in want:
+        for held in owners.values():
+            if len(held) > 1:
+                group |= dict.fromkeys(held, min(group[n] for n in held))
+    assert {r.doc_id: r.component_id for r in rows} == group
+
+
+def test_documents_are_connected_over_different_passages(spark):
+    rng = random.Random(11)
+    p, q, r = (" ".join(_words(rng, 60)) for _ in range(3))
+    docs = spark.createDataFrame([(1, p), (10, f"{p} and {q}"), (2, f"{q} or {r}"), (3, r), (4, "alone")], "doc_id long, text string")
+    assert {(x.doc_id, x.component_id) for x in repeated_passages(docs).collect()} == {(1, 1), (10, 1), (2, 1), (3, 1)}
 
 
 def _slow_overlap(text, items, window):
