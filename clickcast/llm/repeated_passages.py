@@ -154,10 +154,10 @@ def _compared(rows: pd.DataFrame, outer: np.ndarray, min_words: int) -> Iterator
         low[hit] = np.minimum(low[hit], left)
         high[hit] = left
         other[hit] = partner
-        # One row stands for a stretch that is settled here; all rows of an unsettled one are passed on.
-        first = np.zeros(len(there), bool)
-        first[starts] = True
-        open_rows = np.flatnonzero(outer[there] & (first | ~shared))
+        # The smallest and the largest document stand for a stretch that is settled here; all rows of an unsettled one are passed on.
+        ends = np.zeros(len(there), bool)
+        ends[starts] = ends[starts + sizes - 1] = True
+        open_rows = np.flatnonzero(outer[there] & (ends | ~shared))
         if len(open_rows):
             mine = there[open_rows]
             yield pd.DataFrame({"doc_id": docs[mine], "start": at[mine] - left, "end": at[mine] - left + min_words, "other_id": docs[mine], "stretch": stretch[open_rows].view(np.int64)})

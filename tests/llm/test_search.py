@@ -107,6 +107,25 @@ def test_documents_are_connected_over_different_passages(spark):
     assert {(x.doc_id, x.component_id) for x in repeated_passages(docs).collect()} == {(1, 1), (10, 1), (2, 1), (3, 1)}
 
 
+def test_second_copies_in_one_document_are_found_in_other_tasks(spark):
+    """Many small partitions, so that equal suffixes are split between tasks at many places."""
+    rng, texts = random.Random(13), []
+    for n in range(0, 400, 2):
+        said = " ".join(_words(rng, 50))
+        around = [f"{n}{x}" for x in "abcde"]
+        texts += [(n, f"{around[0]} {said} {around[1]} {said} {around[2]}"), (n + 1, f"{around[3]} {said} {around[4]}")]
+    settings = {"spark.sql.shuffle.partitions": "150", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = {r.doc_id: r.n_repeated for r in repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == {n: 50 if n % 2 else 100 for n in range(400)}
+
+
 def _slow_overlap(text, items, window):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = split(text), set(), set()
