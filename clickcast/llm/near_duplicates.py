@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.llm.components import component_roots
-from clickcast.llm.rows import stored, text_bytes, whole_groups
+from clickcast.llm.rows import stored, text_bytes, unused_name, whole_groups
 
 SEED = 42
 #: From this many members on, a posting list looks its neighbours up instead of comparing members.
@@ -143,6 +143,13 @@ def fingerprint_links(prints: DataFrame, distance: int = 2) -> DataFrame:
     )
 
 
+def _placed(found: DataFrame, first: Column, distance: int) -> DataFrame:
+    """Every different ``fingerprint`` with the ``root`` of its group and the smallest ``first`` of its rows."""
+    prints = found.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    roots = component_roots(fingerprint_links(prints.select("fingerprint"), distance), "a", "b")
+    return prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -153,12 +160,8 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 3, distance: int
     doc_id joins a group but never names it.  Other columns are ignored.
     """
     found = stored(documents.select("doc_id", fingerprint(text_bytes(), shingle).alias("fingerprint")), "fingerprints")
-    prints = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = component_roots(fingerprint_links(prints.select("fingerprint"), distance), "a", "b")
-    placed = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    groups = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    placed = _placed(found, F.col("doc_id"), distance)
+    groups = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     named = placed.join(groups, "root").select("fingerprint", "component_id")
     return found.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
@@ -168,8 +171,13 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 3, distance: int
 def without_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """The documents with one of each near-duplicate group kept: that with the smallest doc_id.
 
-    All columns are kept.  Rows that share a doc_id are one document and stay
-    or go together; rows with a null doc_id stay.
+    All columns are kept.  Rows count one by one, also those that share a
+    doc_id; a row with a null doc_id is kept only if its group has no other.
     """
-    gone = near_duplicate_groups(documents, shingle, distance).filter("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
+    row = unused_name(documents, "row")
+    rows = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = stored(rows.select(F.col(row).alias("row"), "doc_id", fingerprint(text_bytes(), shingle).alias("fingerprint")), "fingerprints")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = _placed(found, first, distance).groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    gone = found.join(kept, "row", "left_anti").select(F.col("row").alias(row))
+    return rows.join(gone, row, "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])

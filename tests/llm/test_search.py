@@ -53,6 +53,13 @@ def test_near_duplicate_groups_match_brute_force(documents):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.component_id == i}
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rows = [(1, "a b c d", 0), (5, "a b c d", 1), (5, "other words than these", 2), (7, "other words than these", 3), (8, "twice the same", 4), (8, "twice the same", 5)]
+    rows += [(None, "no name at all", 6), (None, "no name at all", 7), (None, "a b c d", 8)]
+    kept = [(r.doc_id, r.text) for r in without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, row int")).collect()]
+    assert sorted(kept, key=str) == sorted([(1, "a b c d"), (5, "other words than these"), (8, "twice the same"), (None, "no name at all")], key=str)
+
+
 def test_crowded_posting_lists_lose_no_link(spark):
     """Many fingerprints that share six bytes, so that members are looked up instead of compared."""
     rng = random.Random(5)
