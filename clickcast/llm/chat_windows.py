@@ -114,12 +114,13 @@ def chat_windows(conversations: DataFrame, budget: int = 2048, history: int = 51
     exceeds the budget: turns are never cut or left out.
 
     Turns come in order of ``turn``, then role and text; nulls count as 0 and
-    as empty strings, repeated rows as repeated turns.  A conversation is
+    as empty strings, repeated rows as repeated turns.  Turns with a null
+    ``conv_id`` are one conversation of their own.  A conversation is
     streamed turn by turn, never held whole.
     """
     id_type = conversations.schema["conv_id"].dataType.simpleString()
     turns = conversations.select(
-        "conv_id", F.coalesce("turn", F.lit(0)).cast("long").alias("turn"),
+        F.col("conv_id").cast("string").alias("conv_id"), F.coalesce("turn", F.lit(0)).cast("long").alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
     )
 
@@ -143,5 +144,6 @@ def chat_windows(conversations: DataFrame, budget: int = 2048, history: int = 51
         yield pd.DataFrame(rows, columns=columns)
 
     columns = ["conv_id", "window", "text", "new_from", "targets", "n_tokens", "over_budget"]
-    ordered = turns.filter("conv_id is not null").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInPandas(windowed, f"conv_id {id_type}, {WINDOW_SCHEMA}")
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    # As text, a null id stays apart from numbers, which pandas would turn into floats beside it.
+    return ordered.mapInPandas(windowed, f"conv_id string, {WINDOW_SCHEMA}").withColumn("conv_id", F.col("conv_id").cast(id_type))

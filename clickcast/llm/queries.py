@@ -101,8 +101,9 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         if state is not None:
             yield pd.DataFrame([close()], columns=columns)
 
-    windows = chat_windows(conversations).repartition("conv_id").sortWithinPartitions("conv_id", "window")
-    return windows.mapInPandas(digested, f"conv_id {id_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    windows = chat_windows(conversations).withColumn("conv_id", F.col("conv_id").cast("string")).repartition("conv_id").sortWithinPartitions("conv_id", "window")
+    found = windows.mapInPandas(digested, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return found.withColumn("conv_id", F.col("conv_id").cast(id_type))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

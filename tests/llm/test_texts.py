@@ -15,6 +15,7 @@ from clickcast.llm.chat_windows import chat_windows, escaped, read_turns, unesca
 from clickcast.llm.main_text import fit_main_text, main_text
 from clickcast.llm.personal_data import disguised_spans, plain_spans, without_personal_data
 from clickcast.llm.quality import fit_quality, quality_verdicts, rule_counts
+from clickcast.llm.queries import conversation_digests
 from clickcast.llm.toxicity import ToxicityModel, fit_toxicity, toxicity, without_toxic
 from clickcast.llm.web_archive import LoserTree, capture_index, url_key, write_archives
 
@@ -133,6 +134,13 @@ def test_windows_hold_every_turn_once(spark):
     assert any(r.new_from for r in rows)
 
 
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    big = 2**60 + 1  # not exact as a float
+    turns = spark.createDataFrame([(None, 0, "user", "hi"), (None, 1, "assistant", "yes"), (big, 0, "user", "a")], "conv_id long, turn long, role string, text string").coalesce(1)
+    assert {r.conv_id: read_turns(r.text) for r in chat_windows(turns).collect()} == {None: [("user", "hi"), ("assistant", "yes")], big: [("user", "a")]}
+    assert {(r.conv_id, r.n_turns) for r in conversation_digests(turns).collect()} == {(None, 2), (big, 1)}
+
+
 def _slow_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
