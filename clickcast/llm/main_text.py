@@ -32,11 +32,15 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^>"']|
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _TOKEN = re.compile(r"[a-z]+")
 # Elements whose content is never text of the page.
-_SKIPPED = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "textarea", "select", "button", "math", "canvas", "video", "audio"}
+_SKIPPED = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "textarea", "select", "button", "annotation", "annotation-xml", "canvas", "video", "audio"}
+# Those that run to the end of the page when their end tag is missing; after the others the page goes on.
+_RAW = {"script", "style", "title", "textarea"}
 _VOID = {"img", "input", "meta", "link", "hr", "source", "wbr", "col", "area", "base", "embed", "track", "param"}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "ruby", "rt", "rp", "picture", "map",
+    "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "mspace", "mfrac", "msqrt", "mroot", "mstyle", "merror", "mpadded", "mphantom", "menclose",
+    "msub", "msup", "msubsup", "munder", "mover", "munderover", "mmultiscripts", "mtable", "mtr", "mtd",
 }
 _CLOSES_P = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "div", "article", "section", "table", "blockquote", "pre", "form", "footer", "header", "nav", "aside", "main", "figure", "dl", "hr"}
 # Kinds of elements, each with the names of elements and the words in class, id or role that tell it.
@@ -72,6 +76,7 @@ def parse(source: str) -> Page:
     """The block elements and text blocks of a page; unclosed and misplaced tags are tolerated."""
     page = Page([-1], ["html"], [""], [], [0])
     stack, held, at, in_link, linked = [0], [], 0, 0, 0
+    unclosed = set()
 
     def end_block() -> None:
         nonlocal linked
@@ -114,9 +119,14 @@ def parse(source: str) -> Page:
             in_link = 0
             close(name)
         elif name in _SKIPPED:
-            if not rest.endswith("/"):
+            if not rest.endswith("/") and name not in unclosed:
                 found = re.compile(f"</{name}[^>]*>", re.IGNORECASE).search(source, at)
-                at = found.end() if found else size
+                if found:
+                    at = found.end()
+                elif name in _RAW:
+                    at = size
+                else:
+                    unclosed.add(name)
         elif name in _VOID:
             if name == "hr":
                 end_block()

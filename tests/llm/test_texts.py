@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickcast.llm.byte_bpe import SPLIT, Tokenizer, Transducer, Utf8Stream, read_ranks, tokenised
 from clickcast.llm.chat_windows import chat_windows, escaped, read_turns, unescaped
-from clickcast.llm.main_text import fit_main_text, main_text
+from clickcast.llm.main_text import fit_main_text, main_text, parse
 from clickcast.llm.personal_data import disguised_spans, plain_spans, without_personal_data
 from clickcast.llm.quality import fit_quality, quality_verdicts, rule_counts
 from clickcast.llm.queries import conversation_digests
@@ -220,6 +220,15 @@ def test_main_text_without_surroundings(spark, small_dir):
     assert got[1] == got[2] == got[3] == ""
 
 
+def test_pages_go_on_after_unclosed_elements_and_keep_formulas():
+    said = lambda source: [text for _, text in parse(source).blocks]
+    for name in ("button", "object", "video"):
+        assert said(f"<p>One</p><{name}><p>Two</p><{name}><p>Three</p>")[-2:] == ["Two", "Three"]
+    assert said("<p>One</p><script>var x<p>Two</p>") == ["One"]
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
+    assert said(f"<p>Let {formula} here</p>") == ["Let x=2 here"]
+
+
 def test_archives_read_back(spark, scratch):
     page, other = "<p>" + "é" * 600, "WARC/1.1\r\n\r\n" * 100
     rows = [(1, "http://b.org/x", page), (2, "http://www.a.org/", page), (5, "http://a.org/?q=1", page), (3, None, None), (4, "http://a.org/\r\nX: y", "short"), (6, "http://a.org", "short"), (7, "http://a.org", other)]
