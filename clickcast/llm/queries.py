@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickcast.llm.byte_bpe import Tokenizer
 from clickcast.llm.chat_windows import chat_windows, read_turns, unescaped
+from clickcast.llm.collocations import collocations
 from clickcast.llm.contamination import benchmark_overlap
 from clickcast.llm.main_text import fit_main_text, main_text
 from clickcast.llm.near_duplicates import near_duplicate_groups
@@ -23,16 +24,25 @@ from clickcast.llm.personal_data import KINDS, personal_spans
 from clickcast.llm.quality import fit_quality, quality_verdicts
 from clickcast.llm.repeated_passages import repeated_passages
 from clickcast.llm.rows import read_table
+from clickcast.llm.sequence_packing import packed
+from clickcast.llm.token_alignment import token_alignment
 from clickcast.llm.toxicity import fit_toxicity, toxicity
 from clickcast.llm.web_archive import capture_index, write_archives
 from clickcast.session import scratch_path
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
+SEQUENCE_END = 2
+
+
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def ranks_path() -> str:
     """The multilingual vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    return _vocabulary(RANKS_FILE)
 
 
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,3 +163,19 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.expr("cast(length(ids) / 4 as bigint)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 1,024 tokens."""
+    return packed(read_table(spark, tables_dir, "documents"), _vocabulary(BYTE_LEVEL_FILE), SEQUENCE_END, keep_ids=False)
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its token pairs are."""
+    found = token_alignment(read_table(spark, tables_dir, "documents"), _vocabulary(BYTE_LEVEL_FILE), _vocabulary(PIECES_FILE), digests=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, tables_dir, "documents"))
