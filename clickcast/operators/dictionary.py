@@ -15,8 +15,10 @@ constant map inside the plan (no join, no exchange).  Up to
 values (each holding at least 1/``hot_slots`` of the fitting rows, so there
 are at most ``hot_slots`` of them) are broadcast, and the remaining, cold
 values are joined with a shuffle in which rows holding hot values are spread
-by a salt instead of piling onto the partition of one key.  Values missing
-from the dictionary get the reserved rank ``n``, the dictionary's size.
+by a salt instead of piling onto the partition of one key.  That shuffle
+carries the distinct values of the large columns only; whole rows are
+shuffled once, to meet all their ranks.  Values missing from the dictionary
+get the reserved rank ``n``, the dictionary's size.
 """
 
 from __future__ import annotations
@@ -95,6 +97,16 @@ def literal_maps(dictionary: DataFrame, stats: dict[str, ColumnStats], limit: in
     return {c: F.from_json(F.lit(json.dumps(m, ensure_ascii=False)), "map<string,double>") for c, m in found.items()}
 
 
+def _broadcast_columns(columns: list[str], stats: dict[str, ColumnStats], limit: int) -> set[str]:
+    """The columns whose dictionaries have at most ``limit`` values together, smallest first."""
+    found, sent = set(), 0
+    for name in sorted(columns, key=lambda c: stats[c].values if c in stats else 0):
+        sent += stats[name].values if name in stats else 0
+        if sent <= limit:
+            found.add(name)
+    return found
+
+
 def _salted_lookup(df: DataFrame, key: Column, hot: DataFrame, cold: DataFrame, out: str, spread: list[str] | None = None) -> DataFrame:
     """Left-join a key with a dictionary split into broadcast hot values and
     shuffled cold values; rows matched by a hot value are spread by a salt.
@@ -164,27 +176,29 @@ def rank_columns(
     ``broadcast_values`` values together; the smallest come first.
     """
     maps = literal_maps(dictionary, {c: stats[c] for c in columns if c in stats}, literal_values)
-    shared, sent = set(), 0
-    for name in sorted((c for c in columns if c not in maps), key=lambda c: stats[c].values if c in stats else 0):
-        sent += stats[name].values if name in stats else 0
-        if sent <= broadcast_values:
-            shared.add(name)
+    shared = _broadcast_columns([c for c in columns if c not in maps], stats, broadcast_values)
+    large = [c for c in columns if c not in maps and c not in shared]
     texts = category_value_texts(columns, _types(df, columns))
     keyed = df.select("*", *[text.alias(f"_key_{name}") for name, text in zip(columns, texts)])
     for name in columns:
-        col_stats = stats.get(name, ColumnStats(0, 0))
-        entries = dictionary.where(F.col("column_name") == F.lit(name))
         if name in maps:
             keyed = keyed.withColumn(f"_found_{name}", F.try_element_at(maps[name], F.col(f"_key_{name}")))
         elif name in shared:
-            small = F.broadcast(entries.select(
+            small = F.broadcast(dictionary.where(F.col("column_name") == F.lit(name)).select(
                 F.col("value_text").alias(f"_value_{name}"), F.col("rank").alias(f"_found_{name}")
             ))
             keyed = keyed.join(small, F.col(f"_key_{name}") == F.col(f"_value_{name}"), "left")
-        else:
-            hot = entries.where(F.col("rows") >= F.lit(col_stats.hot_min))
-            cold = entries.where(F.col("rows") < F.lit(col_stats.hot_min))
-            keyed = _salted_lookup(keyed, F.col(f"_key_{name}"), hot, cold, f"_found_{name}", [f"_key_{c}" for c in columns])
+    if large:
+        # Rows meet their ranks by the values themselves, and by a share that spreads the rows of a frequent value.
+        keyed = keyed.withColumn("_share", F.pmod(F.xxhash64(*[f"_key_{c}" for c in columns]), F.lit(SALT_BUCKETS)))
+        row_key = [f"_key_{c}" for c in large] + ["_share"]
+        found = keyed.select(*row_key).distinct()
+        for name in large:
+            entries = dictionary.where(F.col("column_name") == F.lit(name))
+            hot_min = F.lit(stats[name].hot_min)
+            hot, cold = entries.where(F.col("rows") >= hot_min), entries.where(F.col("rows") < hot_min)
+            found = _salted_lookup(found, F.col(f"_key_{name}"), hot, cold, f"_found_{name}", row_key)
+        keyed = keyed.join(found, row_key, "left")
     ranks = [
         F.coalesce(F.col(f"_found_{name}"), F.lit(float(stats.get(name, ColumnStats(0, 0)).values))).alias(name + suffix)
         for name in columns
@@ -201,7 +215,6 @@ def rank_long(
     literal_values: int = LITERAL_VALUES,
 ) -> DataFrame:
     """Rank unpivoted ``column_name, value_text`` rows; unseen values get the column's size."""
-    total = sum(s.values for s in stats.values())
     sizes = F.create_map(*[x for c, s in sorted(stats.items()) for x in (F.lit(c), F.lit(float(s.values)))])
     maps = literal_maps(dictionary, stats, literal_values)
     if len(maps) == len(stats):
@@ -209,22 +222,22 @@ def rank_long(
         joined = long_df.withColumn(
             out, F.try_element_at(F.try_element_at(nested, F.col("column_name")), F.col("value_text"))
         )
-    elif total <= broadcast_values:
-        small = F.broadcast(dictionary.select(
-            F.col("column_name").alias("_dc"), F.col("value_text").alias("_dv"), F.col("rank").alias("_dr")
-        ))
-        joined = long_df.join(
-            small, (F.col("column_name") == F.col("_dc")) & (F.col("value_text") == F.col("_dv")), "left"
-        ).withColumn(out, F.col("_dr")).drop("_dc", "_dv", "_dr")
-    else:
-        hot_min = F.create_map(*[x for c, s in sorted(stats.items()) for x in (F.lit(c), F.lit(s.hot_min))])
-        keyed = dictionary.withColumn("value_text", F.concat_ws("\u0000", "column_name", "value_text"))
+        return joined.withColumn(out, F.coalesce(F.col(out), F.element_at(sizes, F.col("column_name"))))
+    shared = _broadcast_columns(list(stats), stats, broadcast_values)
+    large = [c for c in stats if c not in shared]
+    small = F.broadcast(dictionary.where(~F.col("column_name").isin(*large)).select(
+        F.col("column_name").alias("_dc"), F.col("value_text").alias("_dv"), F.col("rank").alias("_dr")
+    ))
+    joined = long_df.where(~F.col("column_name").isin(*large)).join(
+        small, (F.col("column_name") == F.col("_dc")) & (F.col("value_text") == F.col("_dv")), "left"
+    ).withColumn(out, F.col("_dr")).drop("_dc", "_dv", "_dr")
+    if large:  # only the values of these columns are shuffled
+        hot_min = F.create_map(*[x for c in large for x in (F.lit(c), F.lit(stats[c].hot_min))])
+        entries = dictionary.where(F.col("column_name").isin(*large))
         is_hot = F.col("rows") >= F.element_at(hot_min, F.col("column_name"))
-        joined = _salted_lookup(
-            long_df,
-            F.concat_ws("\u0000", "column_name", "value_text"),
-            keyed.where(is_hot),
-            keyed.where(~is_hot),
-            out,
-        )
+        keyed = entries.withColumn("value_text", F.concat_ws("\u0000", "column_name", "value_text"))
+        joined = joined.unionByName(_salted_lookup(
+            long_df.where(F.col("column_name").isin(*large)), F.concat_ws("\u0000", "column_name", "value_text"),
+            keyed.where(is_hot), keyed.where(~is_hot), out,
+        ))
     return joined.withColumn(out, F.coalesce(F.col(out), F.element_at(sizes, F.col("column_name"))))

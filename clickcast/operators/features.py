@@ -20,6 +20,9 @@ from clickcast.sources.taxonomy import TaxonomyLookup
 N_RANKS = len(CATEGORY_COLUMNS)
 RANK_SUFFIX = "_rank"
 NUMBER_SUFFIX = "_number"
+#: Columns that encoding adds; a log may well have one called ``tags`` itself.
+TAGS = "_interest_tags"
+INDICATORS = "_interest_indicators"
 IMPRESSION_FEATURES = FeatureColumns()
 
 
@@ -52,20 +55,20 @@ def encode(
     columns: FeatureColumns = IMPRESSION_FEATURES,
     broadcast_values: int | None = None,
 ) -> DataFrame:
-    """Add the rank and number columns, ``tags`` (never null) and ``interest_idx`` (ascending indicator positions)."""
+    """Add the rank and number columns, ``TAGS`` (decoded, never null) and ``INDICATORS`` (their ascending positions)."""
     kw = {} if broadcast_values is None else {"broadcast_values": broadcast_values}
     ranked = rank_columns(df, dictionary, stats, columns.ranked, suffix=RANK_SUFFIX, **kw)
     numbers = {c + NUMBER_SUFFIX: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)) for c in columns.numeric}
     tagged = with_tags(
         ranked.withColumns(numbers) if numbers else ranked, lookup,
-        interests=columns.tags, tags="tags", indices="interest_idx", unknown=columns.unknown_codes,
+        interests=columns.tags, tags=TAGS, indices=INDICATORS, unknown=columns.unknown_codes,
     )
-    return tagged.withColumn("tags", F.coalesce("tags", F.array().cast("array<string>"))).withColumn(
-        "interest_idx", F.coalesce("interest_idx", F.array().cast("array<int>"))
+    return tagged.withColumn(TAGS, F.coalesce(TAGS, F.array().cast("array<string>"))).withColumn(
+        INDICATORS, F.coalesce(INDICATORS, F.array().cast("array<int>"))
     )
 
 
-def entries(scalars: list[str] | None = None, indicators: str = "interest_idx") -> Column:
+def entries(scalars: list[str] | None = None, indicators: str = INDICATORS) -> Column:
     """Non-zero entries in ascending position: array of struct<p int, v double>.
 
     Rank entries are plain conditional structs (code-generated); only the
@@ -99,7 +102,7 @@ def assemble_vector(
 ) -> DataFrame:
     """Add the Spark ML vector (sparse where that is smaller) from ranks, numbers and tags."""
     indicators = CountVectorizerModel.from_vocabulary(
-        lookup.vocabulary, inputCol="tags", outputCol="_interest_vec", binary=True
+        lookup.vocabulary, inputCol=TAGS, outputCol="_interest_vec", binary=True
     )
     assembler = VectorAssembler(inputCols=scalar_columns(columns) + ["_interest_vec"], outputCol=out)
     return assembler.transform(indicators.transform(df)).drop("_interest_vec")

@@ -90,7 +90,7 @@ class FeatureEncoder:
         return len(scalar_columns(self.columns)) + self.lookup.width
 
     def encode(self, df: DataFrame, **kw) -> DataFrame:
-        """Rank and number columns, ``tags`` and ``interest_idx``."""
+        """Add rank and number columns, decoded tags and indicator positions."""
         return encode(df, self.dictionary, self.stats, self.lookup, self.columns, **kw)
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -110,9 +110,12 @@ class ClickModel:
         cls, rows: DataFrame, lookup: TaxonomyLookup, estimator=None, columns: FeatureColumns = IMPRESSION_FEATURES
     ) -> "ClickModel":
         """Fit the dictionaries and then the classifier on ``rows`` (training rows only)."""
-        encoder = FeatureEncoder.fit(rows, lookup, columns)
-        estimator = estimator if estimator is not None else click_logistic_regression()
-        features = encoder.transform(with_target(rows, columns.target)).select("features", "label_index")
+        return cls.fit_classifier(FeatureEncoder.fit(rows, lookup, columns), rows, estimator or click_logistic_regression())
+
+    @classmethod
+    def fit_classifier(cls, encoder: FeatureEncoder, rows: DataFrame, estimator) -> "ClickModel":
+        """Fit the classifier on ``rows`` as a fitted encoder sees them."""
+        features = encoder.transform(with_target(rows, encoder.columns.target)).select("features", "label_index")
         return cls(encoder, without_summary(estimator.fit(features)))
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -120,6 +123,12 @@ class ClickModel:
         scored = self.classifier.transform(self.encoder.transform(df))
         return scored.withColumn("probability", vector_to_array("probability").getItem(1)).drop("rawPrediction")
 
+    def with_probability(self, df: DataFrame, out: str) -> DataFrame:
+        """``df`` as it came, with the click probability as ``out``, whatever its other columns are called."""
+        inputs = [F.col(f"`{c}`") for c in self.encoder.columns.inputs if c in df.columns]
+        scored = self.transform(df.select(*inputs, F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_whole_row")))
+        return scored.select("_whole_row.*", F.col("probability").alias(out))
+
     # Persistence -------------------------------------------------------------
     def save(self, path: str) -> None:
         spark = self.encoder.dictionary.sparkSession

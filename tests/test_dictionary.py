@@ -83,3 +83,28 @@ def test_value_that_is_frequent_only_when_encoding(spark):
     rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, "new").otherwise("a").alias("os"), "id")
     got = D.lookup_rank(rows, "os", F.col("os"), d, D.dictionary_stats(d)["os"], "r", broadcast_values=0, literal_values=0)
     assert {(r.os, r.r): r["count"] for r in got.groupBy("os", "r").count().collect()} == {("new", 2.0): 2000, ("a", 1.0): 1000}
+
+
+def _shuffles(plan):
+    """(partitioning, width) of every shuffle in a physical plan."""
+    found = [(plan.outputPartitioning().toString(), plan.output().size())] if plan.nodeName() == "Exchange" else []
+    children = plan.children() if plan.nodeName() != "AdaptiveSparkPlan" else None
+    below = [plan.executedPlan()] if children is None else [children.apply(i) for i in range(children.size())]
+    return found + [s for child in below for s in _shuffles(child)]
+
+
+def test_large_dictionaries_shuffle_values_not_rows(spark, small_dir):
+    imps = read_impressions(spark, small_dir)
+    d = D.fit_dictionary(imps)
+    stats = D.dictionary_stats(d)
+    bound = sum(s.values for c, s in stats.items() if c not in ("ts", "user_id"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with tables too large for it
+    try:
+        ranked = D.rank_columns(imps, d, stats, literal_values=0, broadcast_values=bound)
+        shuffles = _shuffles(ranked._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    wide = [s for s in shuffles if s[1] >= len(imps.columns)]
+    assert len(wide) <= 1 and len(shuffles) > 3, shuffles
+    assert all(width <= 8 for _, width in shuffles if (_, width) not in wide)
