@@ -168,9 +168,26 @@ def rank_columns(
     broadcast_values: int = BROADCAST_VALUES,
     literal_values: int = LITERAL_VALUES,
 ) -> DataFrame:
-    """Add ``<column><suffix>`` for every category column.
+    """Add ``<column><suffix>`` for every category column."""
+    found = find_columns(df, dictionary, stats, columns, broadcast_values, literal_values)
+    ranks = [
+        F.coalesce(F.col(f"_found_{name}"), F.lit(float(stats.get(name, ColumnStats(0, 0)).values))).alias(name + suffix)
+        for name in columns
+    ]
+    return found.select(*[F.col(f"`{c}`") for c in df.columns], *ranks)
+
 
-    The keys are computed in one projection and the ranks selected in another,
+def find_columns(
+    df: DataFrame,
+    dictionary: DataFrame,
+    stats: dict[str, ColumnStats],
+    columns=CATEGORY_COLUMNS,
+    broadcast_values: int = BROADCAST_VALUES,
+    literal_values: int = LITERAL_VALUES,
+) -> DataFrame:
+    """Add ``_found_<column>``: what ``rank`` says for each column's value, null if it was never seen.
+
+    With ``literal_values=0``, ``rank`` may have any type.  The keys are computed in one projection and the ranks selected in another,
     so the plan grows by at most one join per column that is too large for a
     constant map.  All dictionaries that are broadcast have at most
     ``broadcast_values`` values together; the smallest come first.
@@ -199,11 +216,7 @@ def rank_columns(
             hot, cold = entries.where(F.col("rows") >= hot_min), entries.where(F.col("rows") < hot_min)
             found = _salted_lookup(found, F.col(f"_key_{name}"), hot, cold, f"_found_{name}", row_key)
         keyed = keyed.join(found, row_key, "left")
-    ranks = [
-        F.coalesce(F.col(f"_found_{name}"), F.lit(float(stats.get(name, ColumnStats(0, 0)).values))).alias(name + suffix)
-        for name in columns
-    ]
-    return keyed.select(*[F.col(f"`{c}`") for c in df.columns], *ranks)
+    return keyed.select(*[F.col(f"`{c}`") for c in df.columns], *[f"_found_{name}" for name in columns])
 
 
 def rank_long(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from clickcast.functions.columns import format_size_text, prediction_to_bool
 from clickcast.functions.split import LOGISTIC
+from clickcast.operators.features import INDICATORS, scalar_columns
 from clickcast.plans.interests import taxonomy_lookup
 from clickcast.plans.model import ClickModel
 from clickcast.plans.preparation import label_first
@@ -96,6 +97,29 @@ def score_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.transform(accepted).select("source_file", "line_no", "probability", "prediction")
 
 
+def explained(model: ClickModel, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """How much each input raised or lowered the logarithm of the odds of a click: ``*keep, part, contribution, probability``.
+
+    The parts are the intercept, every ranked and numeric column and, together,
+    all interests; they add up to that logarithm.  For logistic models only."""
+    columns, weights = model.encoder.columns, [float(w) for w in model.classifier.coefficients.toArray()]
+    scalars = scalar_columns(columns)
+    interests = F.array(*map(F.lit, weights[len(scalars):])).cast("array<double>")
+    parts = {"intercept": F.lit(float(model.classifier.intercept))}
+    parts |= {name: F.col(encoded) * F.lit(w) for name, encoded, w in zip([*columns.ranked, *columns.numeric], scalars, weights)}
+    parts[columns.tags] = F.aggregate(INDICATORS, F.lit(0.0), lambda total, i: total + F.get(interests, i))
+    # Adding 0.0 turns -0.0 into 0.0.
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("part"), (value + F.lit(0.0)).alias("contribution")) for name, value in parts.items()]))
+    return model.transform(rows).select(*keep, "probability", each.alias("_p")).select(*keep, "_p.*", "probability")
+
+
+def explain_request_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why every accepted request line was scored as it was."""
+    model, _ = saved_click_model(spark, tables_dir)
+    accepted, _ = R.parse_request_lines(read_request_lines(spark, tables_dir), model.encoder.lookup)
+    return explained(model, accepted, ["source_file", "line_no"])
+
+
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score with a model just fitted and with a copy saved and loaded in a new session."""
     train, _ = split_rows(read_impressions(spark, tables_dir), LOGISTIC)

@@ -3,15 +3,17 @@ a stream, with progress and outputs kept below the checkpoint folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickcast.functions.split import LOGISTIC, is_train
 from clickcast.plans.interests import taxonomy_lookup
-from clickcast.plans.model import FeatureEncoder
+from clickcast.plans.model import ClickModel, FeatureEncoder
 from clickcast.plans.training import saved_click_model
 from clickcast.session import scratch_path
 from clickcast.sources.tables import read_impressions
-from clickcast.streaming import requests as S
+from clickcast.streaming import monitor, requests as S
 
 
 def request_table_source(tables_dir: str) -> S.LineSource:
@@ -50,3 +52,15 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     S.score_stream(spark, request_table_source(tables_dir), model,
                    f"{base}/scored", f"{base}/quarantine", f"{base}/checkpoint")
     return S.read_batches(spark, f"{base}/scored")
+
+
+def monitor_model_stream(
+    spark: SparkSession, tables_dir: str, trained_until: datetime = datetime(2026, 3, 5, tzinfo=timezone.utc)
+) -> DataFrame:
+    """A model of the week's start, watched hour by hour over the impressions that follow."""
+    base, imps = scratch_path(spark, "monitor-stream"), read_impressions(spark, tables_dir)
+    until = F.timestamp_seconds(F.lit(int(trained_until.timestamp())))
+    ClickModel.fit(imps.where(F.col("ts") < until), taxonomy_lookup(spark, tables_dir)).save(f"{base}/model")
+    source = f"{tables_dir.rstrip('/')}/impressions.parque[t]"  # a pattern, as for request lines
+    monitor.watch(spark, source, ClickModel.load(spark, f"{base}/model"), f"{base}/hours", f"{base}/checkpoint", trained_until)
+    return monitor.clicks_by_hour(spark, f"{base}/hours")
