@@ -18,6 +18,7 @@ import html
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.DOTALL)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.DOTALL)
 _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _TOKEN = re.compile(r"[a-z]+")
 # Elements whose content is never text of the page.
@@ -76,7 +77,7 @@ def parse(source: str) -> Page:
     """The block elements and text blocks of a page; unclosed and misplaced tags are tolerated."""
     page = Page([-1], ["html"], [""], [], [0])
     stack, held, at, in_link, linked = [0], [], 0, 0, 0
-    unclosed = set()
+    unclosed, opened = set(), Counter()
 
     def end_block() -> None:
         nonlocal linked
@@ -88,16 +89,22 @@ def parse(source: str) -> Page:
             held.clear()
         linked = 0
 
+    def leave() -> str:
+        name = page.names[stack.pop()]
+        opened[name] -= 1
+        return name
+
     def close(name: str) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if page.names[stack[depth]] == name:
-                end_block()
-                del stack[depth:]
-                return
+        if opened[name]:
+            end_block()
+            while leave() != name:
+                pass
 
-    size = len(source)
+    size, last = len(source), source.rfind(">") + 1
+    if "<!--" in source[last:]:  # an unclosed comment needs no bracket
+        last = size
     while at < size:
-        tag = _TAG.search(source, at)
+        tag = _TAG.search(source, at, last)
         text = source[at : tag.start() if tag else size]
         if text:
             held.append(text)
@@ -134,14 +141,15 @@ def parse(source: str) -> Page:
             end_block()
             in_link = 0
             if name in _CLOSES_P and page.names[stack[-1]] == "p":
-                stack.pop()
+                leave()
             elif name == page.names[stack[-1]] and name in ("li", "td", "th", "tr", "dt", "dd", "option"):
-                stack.pop()
+                leave()
             page.parents.append(stack[-1])
             page.names.append(name)
             page.words.append(" ".join("".join(m) for m in _NAMED.findall(rest)).lower() if rest else "")
             page.links.append(0)
             stack.append(len(page.names) - 1)
+            opened[name] += 1
     end_block()
     return page
 
@@ -240,14 +248,31 @@ def chosen_nodes(parents: list[int], own: np.ndarray, odds: np.ndarray) -> np.nd
 
 _ARTICLE = re.compile(r"<article\b[^>]*>(.*?)</article>", re.DOTALL | re.IGNORECASE)
 _PARAGRAPH = re.compile(r"<p\b[^>]*>([^<]{20,400})", re.IGNORECASE)
-_MARK = "data-article"
+#: Marks article elements of training pages; a role that tells nothing.
+_ROLE = "trainedon"
+_MARK = f'role="{_ROLE}"'
+
+
+def _varied(paragraphs: list[str], rng: random.Random) -> list[str]:
+    """The paragraphs of an article, some as the lists, tables, captions and other elements that articles have."""
+    out = []
+    for source in paragraphs:
+        text = re.sub(r"<[^>]*>", " ", source).strip()
+        parts = [p.strip() for p in re.split(r"(?<=[.,;:!?])\s", text) if p.strip()] or ["."]
+        each = lambda opened, closed: "".join(f"{opened}{p}{closed}" for p in parts)
+        out.append(rng.choice([source] * 6 + [
+            f"<ul>{each('<li>', '</li>')}</ul>", f"<ol>{each('<li><p>', '</p></li>')}</ol>", f"<table>{each('<tr><th>1</th><td>', '</td></tr>')}</table>",
+            f'<table><tr>{each("<td>", "</td>")}</tr></table>', f'<figure><img src="a"><figcaption>{parts[0]}</figcaption></figure>', f"<dl>{each('<dt>1</dt><dd>', '</dd>')}</dl>",
+            f"<blockquote><p>{text}</p></blockquote>", f"<h2>{parts[0]}</h2>", f"<div>{text}</div>", f"<section><h3>{parts[0]}</h3>{source}</section>", f"<pre>{text}</pre>",
+        ]))
+    return out
 
 
 def _redressed(source: str, body: str, rng: random.Random) -> str:
     """The page with another container around its article and with further parts beside and inside it."""
     texts = _PARAGRAPH.findall(body) or ["."]
     some = lambda: rng.choice(texts)
-    name, attribute = rng.choice([("article", ""), ("main", ""), ("div", 'class="post-content"'), ("div", 'id="content"'), ("section", 'class="entry story"'), ("div", 'class="article-body"'), ("div", "")])
+    name, attribute = rng.choice([("article", ""), ("main", ""), ("div", 'class="post-content"'), ("div", 'id="content"'), ("section", 'class="entry story"'), ("div", 'class="article-body"'), ("div", ""), ("div", ""), *[("", "")] * 5])
     parts = [
         f'<aside class="sidebar"><h3>{some()[:30]}</h3><ul><li><a href="/a">{some()[:40]}</a></li></ul><p>{some()}</p></aside>',
         f'<div class="{rng.choice(["cookie-notice", "consent popup", "notice"])}"><p>{some()}</p></div>',
@@ -259,15 +284,24 @@ def _redressed(source: str, body: str, rng: random.Random) -> str:
     ]
     rng.shuffle(parts)
     inside = parts[0] if rng.random() < 0.5 else ""
-    paragraphs = re.split(r"(?=<p\b)", body)
+    paragraphs = re.split(r"(?=<(?:p|h[1-6])\b)", body)
     if rng.random() < 0.6:  # short articles
-        body = "".join(paragraphs[: rng.randint(2, 5)])
+        paragraphs = paragraphs[: rng.randint(2, 5)]
+        if rng.random() < 0.5:  # of short paragraphs
+            paragraphs = [re.sub(r"(>[^<]{20,}?[.,;:!?])\s[^<]*", r"\1", p) for p in paragraphs]
+    paragraphs = _varied([p for p in paragraphs if p.startswith("<")], rng)
+    if name:
+        body = f"<{name} {attribute} {_MARK}>{''.join(paragraphs)}{inside}</{name}>"
+    else:  # an article without an element of its own
+        body = "".join(re.sub(r"^<(\w+)", rf"<\1 {_MARK}", p) for p in paragraphs)
     before, after = source.split("<article", 1)[0], source.rsplit("</article>", 1)[-1]
     wraps = rng.choice([0, 0, 1, 2])
     opened, closed = f'<div class="{rng.choice(["wrap", "container", "page", "row"])}">' * wraps, "</div>" * wraps
     if rng.random() < 0.4:  # without the menu, the advert and the foot of the page itself
         before, after = "", ""
-    return f"{before}{parts[1]}{opened}<{name} {attribute} {_MARK}>{body}{inside}</{name}>{parts[2]}{closed}{parts[3]}{after}"
+    if rng.random() < 0.3:  # little or nothing but the article
+        return f"{before}{opened}{body}{closed}{after}"
+    return f"{before}{parts[1]}{opened}{body}{parts[2]}{closed}{parts[3]}{after}"
 
 
 def _training_rows(source: str, seed: int) -> list[tuple[float, list[float]]]:
@@ -279,22 +313,20 @@ def _training_rows(source: str, seed: int) -> list[tuple[float, list[float]]]:
     for page_source in (source.replace("<article", f"<article {_MARK}", 1), _redressed(source, found[1], rng), _redressed(source, found[1], rng)):
         page = parse(page_source)
         marked = [False] * len(page.names)
-        at = [m for m in _TAG.finditer(page_source) if m[3] and _MARK in m[3]]
-        start = len(parse(page_source[: at[0].start()]).names) if at else len(marked)
         for node, row in enumerate(node_measures(page)):
             parent = page.parents[node]
             told = row[: len(_KINDS)]
-            marked[node] = node == start or (parent >= 0 and marked[parent] and not told[1:].any())
+            marked[node] = _ROLE in page.words[node] or (parent >= 0 and marked[parent] and not told[1:].any())
             out.append((float(marked[node]), row.tolist()))
     return out
 
 
-def fit_main_text(pages: DataFrame, max_pages: int = 300, trees: int = 15) -> BoostedTrees:
-    """Fit on at most ``max_pages`` pages with an ``<article>``, chosen by a hash of their id.
+def fit_main_text(pages: DataFrame, max_pages: int = 300, trees: int = 15, max_chars: int = 100_000) -> BoostedTrees:
+    """Fit on at most ``max_pages`` pages with an ``<article>`` and fewer than ``max_chars`` characters, chosen by a hash of their id.
 
-    Without such pages every element counts as article text.
+    These bounds hold for fitting only; every page is read whole.  Without such pages every element counts as article text.
     """
-    marked = pages.select("page_id", "html").filter(F.col("html").rlike("(?is)<article\\b.*</article>") & (F.length("html") < 100_000))
+    marked = pages.select("page_id", "html").filter(F.col("html").rlike("(?is)<article\\b.*</article>") & (F.length("html") < max_chars))
     sample = marked.orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
 
     def rows(batches):

@@ -10,7 +10,9 @@ character, so a match maps back to exactly the characters it came from.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from itertools import islice
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -48,7 +50,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the identifiers in ``text`` as written: by kind, then by start."""
     spans = [("email", a, b) for a, b in _emails(text)]
     if _DIGIT.search(text):
-        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 13 and 13 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and _luhn(digits):
                 spans.append(("card", *m.span()))
@@ -75,16 +77,19 @@ _ONE_DIGIT = "(?:" + "|".join(sorted(_DIGIT_WORDS, key=len, reverse=True)) + ")"
 _DIGIT_WORD = re.compile(rf"\b{_ONE_DIGIT}\b")
 _AT_WORD, _DOT_WORD = "(?:at|arroba|ät)", "(?:dot|punkt|point|punto)"
 _SPACED_DOT = "(?:dot|punkt)"  # the others are too common as words of their own
-_BRACKETED = r"[ \t]*[\[({{<][ \t]*{}[ \t]*[\])}}>][ \t]*"
+#: Blanks are read from their first one on and never given back, so that long runs of them cost one look.
+_BRACKETED = r"(?<![ \t])[ \t]*+[\[({{<][ \t]*+{}[ \t]*+[\])}}>][ \t]*+"
+#: After a spaced "at", these don't name a mail server: "look at this dot com bubble".
+_NO_NAME = "(?:the|this|that|these|those|an?|any|some|every|each|all|one|my|your|his|her|its|our|their|der|die|das|den|dem|les?|la|el|los|las)"
 _REWRITTEN = re.compile(
-    "(?P<at>" + _BRACKETED.format("(?:@|" + _AT_WORD + ")") + rf"|[ \t]+{_AT_WORD}[ \t]+(?=[\w.-]+(?:[ \t]*[\[({{<][ \t]*{_DOT_WORD}|[ \t]+{_SPACED_DOT})\b)|[ \t]+@[ \t]+)"
-    "|(?P<dot>" + _BRACKETED.format(r"(?:\.|" + _DOT_WORD + ")") + rf"|(?<=\w)[ \t]+{_SPACED_DOT}[ \t]+(?=\w))"
-    rf"|(?P<plus>\bplus[ \t]+(?=[0-9]|{_ONE_DIGIT}\b))"
-    rf"|(?P<digits>\b{_ONE_DIGIT}(?:[ \t,-]+{_ONE_DIGIT})*\b)"
+    "(?P<at>" + _BRACKETED.format("(?:@|" + _AT_WORD + ")") + rf"|(?<![ \t])[ \t]++{_AT_WORD}[ \t]++(?!{_NO_NAME}[ \t])(?=[\w.-]++(?:[ \t]*+[\[({{<][ \t]*+{_DOT_WORD}|[ \t]++{_SPACED_DOT})\b)|(?<![ \t])[ \t]++@[ \t]++)"
+    "|(?P<dot>" + _BRACKETED.format(r"(?:\.|" + _DOT_WORD + ")") + rf"|(?<=\w)[ \t]++{_SPACED_DOT}[ \t]++(?=\w))"
+    rf"|(?P<plus>\bplus[ \t]++(?=[0-9]|{_ONE_DIGIT}\b))"
+    rf"|(?P<digits>\b{_ONE_DIGIT}(?:[ \t,-]++{_ONE_DIGIT})*\b)"
     f"|(?P<unseen>[{_UNSEEN}]+)",
     re.IGNORECASE,
 )
-_BRACKET_HINT = re.compile(rf"[\[({{<][ \t]*(?:@|\.|{_AT_WORD}|{_DOT_WORD})[ \t]*[\])}}>]", re.IGNORECASE)
+_BRACKET_HINT = re.compile(rf"[\[({{<][ \t]*+(?:@|\.|{_AT_WORD}|{_DOT_WORD})[ \t]*+[\])}}>]", re.IGNORECASE)
 _SPACED_HINTS = (" @ ", " dot ", " punkt ")
 #: The shortest identifier that can be spelled out, an IP address, has four digits; one digit word may complete written digits.
 _LEAST_DIGITS = 4
@@ -145,18 +150,13 @@ def normalised(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
 
 def _source_span(start: int, end: int, pieces: list[tuple[int, int, int, int]]) -> tuple[int, int]:
     """Source characters of the normalised span; a rewritten piece counts whole."""
-    moved_start = moved_end = 0
-    first = last = None
-    for a, b, source_a, source_b in pieces:
-        if b <= start:
-            moved_start = source_b - b
-        elif a <= start:
-            first = source_a
-        if b < end:
-            moved_end = source_b - b
-        elif a < end:
-            last = source_b
-    return (start + moved_start if first is None else first), (end + moved_end if last is None else last)
+    first = bisect_right(pieces, start, key=itemgetter(1))  # the first piece that ends after the span's start
+    last = bisect_left(pieces, end, key=itemgetter(1))  # the first piece that reaches the span's end
+    moved = lambda n: pieces[n - 1][3] - pieces[n - 1][1] if n else 0
+    return (
+        pieces[first][2] if first < len(pieces) and pieces[first][0] <= start else start + moved(first),
+        pieces[last][3] if last < len(pieces) and pieces[last][0] < end else end + moved(last),
+    )
 
 
 def disguised_spans(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
@@ -164,10 +164,11 @@ def disguised_spans(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[
     clean, pieces = normalised(text)
     if not pieces and clean == text:
         return []
-    found = []
+    found, known = [], {kind: [s for s in plain if s[0] == kind] for kind in KINDS}
     for kind, start, end in plain_spans(clean):
         a, b = _source_span(start, end, pieces)
-        if not any(k == kind and p <= a and b <= q for k, p, q in plain):
+        before = bisect_right(known[kind], a, key=itemgetter(1))  # plain spans of a kind never overlap
+        if not before or known[kind][before - 1][2] < b:
             found.append((kind, a, b))
     return found
 

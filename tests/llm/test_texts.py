@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -32,6 +33,25 @@ def _slow_plain(text):
     return [(kind, *m.span()) for kind, (pattern, good) in tests.items() for m in re.finditer(pattern, text) if good(m)]
 
 
+@pytest.mark.parametrize("text", [
+    "0" * 5000 + ".1.1.1", "x dot " + " " * 200_000, "x at" + " " * 200_000 + "y", "( at" + " " * 200_000, "one" + " " * 200_000 + "two three four",
+    "a@b.cc " * 20_000, "jo [at] example [dot] com, " * 10_000, "+1" + " " * 200_000, "plus" + " " * 200_000 + "1", "1 " * 100_000, "a" * 200_000 + "@",
+])
+def test_no_text_takes_long(text):
+    began = time.process_time()
+    disguised_spans(text, plain_spans(text))
+    assert time.process_time() - began < 3
+
+
+def test_leading_zeros_belong_to_an_address():
+    assert plain_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+
+
+@pytest.mark.parametrize("text", ["look at this dot com bubble", "we met at the dot painting show", "stay at one dot for now"])
+def test_ordinary_words_are_no_address(text):
+    assert disguised_spans(text, plain_spans(text)) == []
+
+
 def test_plain_identifiers_match_the_patterns():
     rng = random.Random(1)
     pieces = ["a", "b.c", "@", "@x", ".com", "-", " ", "+", "4", "4111 1111 1111 1111", "10.0.0.1", ".", "(555)", "255", "é", "\n", "_"]
@@ -249,3 +269,34 @@ def test_loser_tree_merges_runs():
         runs = [sorted(rng.randrange(50) for _ in range(rng.randrange(20))) for _ in range(k)]
         assert list(LoserTree(runs, key=lambda x: x)) == sorted(x for r in runs for x in r)
     assert url_key("HTTPS://user@www.News.Example.org:8080/A?b#c") == "org,example,news)/a?b"
+
+
+# Whole pages made up for the tests, with the blocks that belong to their articles.
+_MENU = '<nav><a href="/">Home</a> <a href="/b">News</a></nav>'
+_WHOLE_PAGES = {
+    "list": (f"<body>{_MENU}<article><h1>How to bake bread</h1><p>Bread needs only four things, and patience.</p><ul><li>Five cups of flour</li><li>Salt</li></ul>"
+             "<p>Mix them, wait, and bake for an hour.</p></article><footer>Copyright 2020</footer></body>",
+             ["How to bake bread", "Bread needs only four things, and patience.", "Five cups of flour", "Salt", "Mix them, wait, and bake for an hour."]),
+    "table": ('<body><div class="menu"><ul><li><a href="/a">Start</a></li></ul></div><article><p>The results of the race are shown here, as they were measured.</p>'
+              '<table><tr><th>Ann</th><td>3:20</td></tr></table><figure><img src="a.png"><figcaption>The winner at the line.</figcaption></figure></article>'
+              '<aside class="sidebar"><p>Read more about running in our shop.</p></aside></body>',
+              ["The results of the race are shown here, as they were measured.", "Ann", "3:20", "The winner at the line."]),
+    "plain": ('<body><ul class="nav"><li><a href="/a">Home</a></li></ul><div><h1>The well</h1><p>A short note about the village well, which is dry.</p>'
+              '<p>It rained later, and all was fine.</p></div><div class="footer">Copyright</div></body>',
+              ["The well", "A short note about the village well, which is dry.", "It rained later, and all was fine."]),
+    "empty": (None, []),
+}
+
+
+def test_articles_come_back_whole(spark, mid_dir):
+    model = fit_main_text(spark.read.parquet(f"{mid_dir}/pages.parquet"))
+    frame = spark.createDataFrame([(name, page) for name, (page, _) in _WHOLE_PAGES.items()], "name string, html string")
+    found = {r[0]: r[1] for r in frame.select("name", main_text(F.col("html"), model, frame)).collect()}
+    assert found == {name: "\n\n".join(blocks) for name, (_, blocks) in _WHOLE_PAGES.items()}
+
+
+@pytest.mark.parametrize("source", ["<a " * 200_000, "<div>" * 20_000 + "</p>" * 20_000, "<p>x" * 50_000, "<!" * 100_000, "<a " * 100_000 + ">"])
+def test_no_page_takes_long_to_parse(source):
+    began = time.process_time()
+    parse(source)
+    assert time.process_time() - began < 3
