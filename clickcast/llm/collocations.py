@@ -26,7 +26,7 @@ from clickcast.operators.ranking import dense_positions
 MAX_WORDS = 4
 _TOKENS = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 _BREAKS = dict.fromkeys((bytes([b]) for b in b".,;:!?\n\v\f\r"), 0)
-_BLOCK = 4_000_000  # bytes of text whose words are numbered together, unless one text is longer
+_BLOCK = 6_000_000  # bytes of text whose words are numbered together, unless one text is longer
 _SHARD = 2_000_000  # words of the corpus per shard of the filters
 
 
@@ -38,21 +38,21 @@ class _Numbers(dict):
         return number
 
 
-def scattered(left: np.ndarray, right: np.ndarray, bits: int, back: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """An invertible permutation of pairs of ``bits``-bit numbers (at most 64), and its inverse."""
-    low = np.uint64((1 << bits) - 1)
+def scattered(left: np.ndarray, right: np.ndarray, bits: tuple[int, int], back: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """An invertible permutation of pairs of numbers with ``bits`` bits each (at most 64), and its inverse."""
+    low = [np.uint64((1 << b) - 1) for b in bits]
     rounds = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]  # odd constants that mix well
 
-    def mixed(x: np.ndarray, by: np.uint64) -> np.ndarray:
+    def mixed(x: np.ndarray, by: np.uint64, within: np.uint64) -> np.ndarray:
         x = (x + np.uint64(1)) * by
         x = (x ^ x >> np.uint64(29)) * by
-        return (x ^ x >> np.uint64(32)) & low
+        return (x ^ x >> np.uint64(32)) & within
 
     for n, by in list(enumerate(rounds))[:: -1 if back else 1]:
         if n % 2:
-            left = left ^ mixed(right, by)
+            left = left ^ mixed(right, by, low[0])
         else:
-            right = right ^ mixed(left, by)
+            right = right ^ mixed(left, by, low[1])
     return left, right
 
 
@@ -78,44 +78,59 @@ def _wide(packed: bytes, bits: int, n: int) -> np.ndarray:
     return wide.view("<u8").ravel().astype(np.uint64)
 
 
-def filter_shards(left: np.ndarray, right: np.ndarray, times: np.ndarray, bits: int, shard_bits: int) -> Iterator[dict]:
+def filter_shards(left: np.ndarray, right: np.ndarray, times: np.ndarray, bits: tuple[int, int], shard_bits: int) -> Iterator[dict]:
     """Sorted, scattered keys as one counting quotient filter per shard.
 
     The first ``shard_bits`` of ``left`` choose the shard and the next ones
     the quotient, which is written as the number of keys that share it.  The
-    remainder holds all other bits.  Counts take a byte; those from 255 on
-    stand in a list of their own.
+    remainder is all other bits, of both numbers together where they fit into
+    64.  Counts take a byte; those from 255 on stand in a list of their own.
     """
-    shards = (left >> np.uint64(bits - shard_bits)).astype(np.int64)
-    edges = np.searchsorted(shards, np.arange((1 << shard_bits) + 1))
+    below = bits[0] - shard_bits
+    edges = np.searchsorted((left >> np.uint64(below)).astype(np.int64), np.arange((1 << shard_bits) + 1))
     for shard in np.flatnonzero(np.diff(edges)).tolist():
         a, b = edges[shard], edges[shard + 1]
-        quotient_bits = min(bits - shard_bits, max(int(b - a).bit_length() - 1, 0))
-        rest_bits = bits - shard_bits - quotient_bits
-        rest = left[a:b] & np.uint64((1 << bits - shard_bits) - 1)
+        quotient_bits = min(below, max(int(b - a).bit_length() - 1, 0))
+        rest_bits = below - quotient_bits
+        rest, end = left[a:b] & np.uint64((1 << below) - 1), right[a:b]
+        runs = np.bincount((rest >> np.uint64(rest_bits)).astype(np.int64), minlength=1 << quotient_bits)
+        rest = rest & np.uint64((1 << rest_bits) - 1)
+        if not rest_bits:
+            packed = _narrow(end, bits[1])
+        elif rest_bits + bits[1] <= 64:
+            packed = _narrow(rest << np.uint64(bits[1]) | end, rest_bits + bits[1])
+        else:
+            packed = _narrow(end, bits[1]) + _narrow(rest, rest_bits)
         large = np.flatnonzero(times[a:b] >= 255)
+        run_bytes = 1 if runs.max() < 256 else 4
         yield {
-            "shard": shard, "keys": int(b - a), "quotient_bits": quotient_bits,
-            "runs": np.bincount((rest >> np.uint64(rest_bits)).astype(np.int64), minlength=1 << quotient_bits).astype("<u4").tobytes(),
-            "rest_left": _narrow(rest & np.uint64((1 << rest_bits) - 1), rest_bits), "rest_right": _narrow(right[a:b], bits),
-            "counts": np.minimum(times[a:b], 255).astype(np.uint8).tobytes(),
-            "large": np.r_[large, times[a:b][large]].astype("<i8").tobytes(),
+            "shard": shard, "keys": int(b - a), "quotient_bits": quotient_bits, "run_bytes": run_bytes, "runs": runs.astype(f"<u{run_bytes}").tobytes(),
+            "rest": packed,
+            "counts": np.minimum(times[a:b], 255).astype(np.uint8).tobytes(), "large": np.r_[large, times[a:b][large]].astype("<i8").tobytes(),
         }
 
 
-def read_filter(row: dict, bits: int, shard_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def read_filter(row: dict, bits: tuple[int, int], shard_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The scattered keys and counts of one filter, in order."""
-    n, rest_bits = row["keys"], bits - shard_bits - row["quotient_bits"]
-    runs = np.frombuffer(row["runs"], "<u4")
+    n, rest_bits = row["keys"], bits[0] - shard_bits - row["quotient_bits"]
+    runs = np.frombuffer(row["runs"], f"<u{row['run_bytes']}")
     quotients = np.repeat(np.arange(len(runs), dtype=np.uint64), runs)
-    left = np.uint64(row["shard"]) << np.uint64(bits - shard_bits) | quotients << np.uint64(rest_bits) | _wide(row["rest_left"], rest_bits, n)
+    if not rest_bits:
+        right, rest = _wide(row["rest"], bits[1], n), np.uint64(0)
+    elif rest_bits + bits[1] <= 64:
+        whole = _wide(row["rest"], rest_bits + bits[1], n)
+        right, rest = whole & np.uint64((1 << bits[1]) - 1), whole >> np.uint64(bits[1])
+    else:
+        cut = n * -(-bits[1] // 8)
+        right, rest = _wide(row["rest"][:cut], bits[1], n), _wide(row["rest"][cut:], rest_bits, n)
+    left = np.uint64(row["shard"] << bits[0] - shard_bits) | quotients << np.uint64(rest_bits) | rest
     times = np.frombuffer(row["counts"], np.uint8).astype(np.int64)
     large = np.frombuffer(row["large"], "<i8").reshape(2, -1)
     times[large[0]] = large[1]
-    return left, _wide(row["rest_right"], bits, n), times
+    return left, right, times
 
 
-_FILTER = "shard long, keys long, quotient_bits long, runs binary, rest_left binary, rest_right binary, counts binary, large binary"
+_FILTER = "size long, shard long, keys long, quotient_bits long, run_bytes long, runs binary, rest binary, counts binary, large binary"
 
 
 def _numbered_texts(documents: DataFrame, lang: str, text: str) -> DataFrame:
@@ -172,8 +187,10 @@ def phrase_counts(texts: DataFrame, numbers: DataFrame, n_words: int, n_numbers:
     word_bits = max(int(n_numbers).bit_length(), 1)
     if word_bits > 32:
         raise ValueError(f"{n_numbers} different words are too many to pack two of them into 64 bits")
-    bits = 2 * word_bits
-    shard_bits = min(max((n_words // _SHARD).bit_length(), 3), bits)
+    shift, low = np.uint64(word_bits), np.uint64((1 << word_bits) - 1)
+    # A phrase is two numbers: its first word or, from three words on, the first two; and the rest.
+    bits = {n: (word_bits * min(n - 1, 2), word_bits * (n - min(n - 1, 2))) for n in range(2, MAX_WORDS + 1)}
+    shard_bits = min(max((n_words // _SHARD).bit_length(), 2), word_bits)
 
     def counted(streams: pa.Table, known: pa.Table) -> pa.Table:
         local, corpus = known.column("word").to_numpy(), known.column("number").to_numpy()
@@ -182,30 +199,27 @@ def phrase_counts(texts: DataFrame, numbers: DataFrame, n_words: int, n_numbers:
         table = np.zeros(max(int(ids.max()), int(local.max()) if len(local) else 0) + 1, dtype=np.uint64)
         table[local] = corpus
         ids = table[ids]
-        counts, there, shift = [], ids > 0, np.uint64(word_bits)
-        for n in range(2, MAX_WORDS + 1):
-            m = len(ids) - n + 1
-            if m <= 0:
-                break
-            whole = np.flatnonzero(np.logical_and.reduce([there[i : m + i] for i in range(n)]))
-            word = lambda i: ids[whole + i] if i < n else np.uint64(0)
-            left, right = scattered(word(0) << shift | word(1), (word(2) << shift | word(3)) + np.zeros(len(whole), dtype=np.uint64), bits)
-            counts.append(summed(left, right, np.ones(len(whole), dtype=np.int64)))
-        rows = list(filter_shards(*summed(*(np.concatenate(c) for c in zip(*counts))), bits, shard_bits)) if counts else []
+        rows, there = [], ids > 0
+        for n in range(2, min(MAX_WORDS, len(ids)) + 1):
+            whole = np.flatnonzero(np.logical_and.reduce([there[i : len(ids) - n + 1 + i] for i in range(n)]))
+            words = [ids[whole + i] for i in range(n)]
+            left = words[0] if n == 2 else words[0] << shift | words[1]
+            right = words[2] << shift | words[3] if n == 4 else words[-1]
+            keys = summed(*scattered(left, right, bits[n]), np.ones(len(whole), dtype=np.int64))
+            rows += [{"size": n, **row} for row in filter_shards(*keys, bits[n], shard_bits)]
         return pa.Table.from_pylist(rows, schema=_arrow(_FILTER))
 
     def merged(filters: pa.Table) -> pa.Table:
-        left, right, times = summed(*(np.concatenate(c) for c in zip(*(read_filter(row, bits, shard_bits) for row in filters.to_pylist()))))
+        n = filters.column("size")[0].as_py()
+        left, right, times = summed(*(np.concatenate(c) for c in zip(*(read_filter(row, bits[n], shard_bits) for row in filters.to_pylist()))))
         often = times >= least
-        first, last = scattered(left[often], right[often], bits, back=True)
-        low, shift = np.uint64((1 << word_bits) - 1), np.uint64(word_bits)
-        words = np.stack([first >> shift, first & low, last >> shift, last & low], axis=1).astype(np.int64)
-        sizes = (words > 0).sum(axis=1)
-        offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
-        return pa.table({"phrase": pa.ListArray.from_arrays(offsets, pa.array(words[words > 0])), "count": times[often]})
+        first, last = scattered(left[often], right[often], bits[n], back=True)
+        words = np.stack([*([first] if n == 2 else [first >> shift, first & low]), *([last >> shift, last & low] if n == 4 else [last])], axis=1)
+        offsets = pa.array((np.arange(len(words) + 1) * n).astype(np.int32))
+        return pa.table({"phrase": pa.ListArray.from_arrays(offsets, pa.array(words.astype(np.int64).ravel())), "count": times[often]})
 
     filters = texts.groupBy("block").cogroup(numbers.groupBy("in_block")).applyInArrow(counted, _FILTER)
-    return filters.groupBy("shard").applyInArrow(merged, "phrase array<long>, count long")
+    return filters.groupBy("size", "shard").applyInArrow(merged, "phrase array<long>, count long")
 
 
 def _arrow(ddl: str) -> pa.Schema:

@@ -138,11 +138,10 @@ def test_links_of_long_groups():
     assert found == expected and len(pairs) < 60
 
 
-@pytest.mark.parametrize("bits", [6, 17, 34, 64])
+@pytest.mark.parametrize("bits", [(6, 6), (17, 17), (34, 17), (34, 34), (64, 64)])
 def test_filters_lose_nothing(bits):
     rng = np.random.default_rng(bits)
-    top = (1 << bits) - 1
-    left, right = (rng.integers(0, top, 3000, dtype=np.uint64, endpoint=True) for _ in range(2))
+    left, right = (rng.integers(0, (1 << b) - 1, 3000, dtype=np.uint64, endpoint=True) for b in bits)
     assert all((x == y).all() for x, y in zip((left, right), scattered(*scattered(left, right, bits), bits, back=True)))
     keys = summed(*scattered(left, right, bits), rng.integers(1, 600, 3000))
     for shard_bits in (0, 3, 6):
