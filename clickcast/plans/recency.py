@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from clickcast.plans.encoding import accepted_requests
 from clickcast.plans.history import NO_DEVICE
+from clickcast.session import scratch_path
 from clickcast.sources.tables import read_impressions
 
 _SHARES = 1024
@@ -47,8 +48,9 @@ def with_latest_before(rows: DataFrame, events: DataFrame, who: str, when: str,
 
 def last_impression_before_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accepted request with the latest earlier impression of its user, if tracking lets one be known."""
-    lines = accepted_requests(spark, tables_dir).select("source_file", "line_no", "user_id", "ts")
-    lines = lines.withColumn("who", F.when(F.col("user_id") != NO_DEVICE, F.col("user_id")))
+    path = scratch_path(spark, "request-times")  # written, so that lines are parsed once for both parts of the join
+    accepted_requests(spark, tables_dir).select("source_file", "line_no", "user_id", "ts").write.parquet(path)
+    lines = spark.read.parquet(path).withColumn("who", F.when(F.col("user_id") != NO_DEVICE, F.col("user_id")))
     seen = read_impressions(spark, tables_dir).select(
         F.when(F.col("user_id") != NO_DEVICE, F.col("user_id")).alias("who"), F.col("ts").alias("when"), F.struct("imp_id", "ts", "label").alias("event")
     )
