@@ -13,7 +13,7 @@ from clickcast.plans.model import ClickModel, FeatureEncoder
 from clickcast.plans.training import saved_click_model
 from clickcast.session import scratch_path
 from clickcast.sources.tables import read_impressions
-from clickcast.streaming import monitor, requests as S
+from clickcast.streaming import monitor, repeats, requests as S
 
 
 def request_table_source(tables_dir: str) -> S.LineSource:
@@ -64,3 +64,10 @@ def monitor_model_stream(
     source = f"{tables_dir.rstrip('/')}/impressions.parque[t]"  # a pattern, as for request lines
     monitor.watch(spark, source, ClickModel.load(spark, f"{base}/model"), f"{base}/hours", f"{base}/checkpoint", trained_until)
     return monitor.clicks_by_hour(spark, f"{base}/hours")
+
+
+def dedupe_impression_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impressions as they arrive, each kept once with the count of its repeats."""
+    base = scratch_path(spark, "dedupe-stream")
+    repeats.keep_once(spark, f"{tables_dir.rstrip('/')}/impressions.parque[t]", f"{base}/kept", f"{base}/checkpoint")
+    return repeats.kept_impressions(spark, f"{base}/kept")

@@ -54,8 +54,8 @@ def _parsed(batch: DataFrame, lookup: TaxonomyLookup) -> Iterator[tuple[DataFram
         classified.unpersist()
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
+def _write_batch(df: DataFrame, folder: str, batch_id: int, *partitions: str) -> None:
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
 
 
 def _run(stream: DataFrame, checkpoint: str, handle, output_mode: str = "append", name: str | None = None) -> None:

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from clickcast.plans import encoding as E, history as H, interests as I, preparation as P
+from clickcast.plans import encoding as E, history as H, interests as I, preparation as P, sessions as V
+from clickcast.streaming import jobs as J
 from oracle import compare
 
 CASES = {
@@ -22,6 +23,8 @@ CASES = {
     "label_balance": (P.label_balance, P.LABEL_BALANCE_SQL),
     "click_rate_by_os": (P.click_rate_by_os, P.CLICK_RATE_BY_OS_SQL),
     "dedupe_impressions": (H.dedupe_impressions, H.DEDUPE_IMPRESSIONS_SQL),
+    "dedupe_impression_stream": (J.dedupe_impression_stream, H.DEDUPE_IMPRESSIONS_SQL),
+    "user_sessions": (V.user_sessions, V.USER_SESSIONS_SQL),
     "daily_click_rate": (H.daily_click_rate, H.DAILY_CLICK_RATE_SQL),
     "click_history_features": (H.click_history_features, H.CLICK_HISTORY_FEATURES_SQL),
     "split_interest_tokens": (I.split_interest_tokens, I.SPLIT_INTEREST_TOKENS_SQL),
@@ -50,7 +53,7 @@ def test_matches_reference_sql(spark, small_dir, name):
     assert not only_ours and not only_theirs, (list(only_ours)[:3], list(only_theirs)[:3])
 
 
-@pytest.mark.parametrize("name", ["featurize_impressions", "category_dictionary", "distinct_interest_tags", "dedupe_impressions", "click_history_features"])
+@pytest.mark.parametrize("name", ["featurize_impressions", "category_dictionary", "distinct_interest_tags", "dedupe_impressions", "dedupe_impression_stream", "user_sessions", "click_history_features"])
 def test_matches_reference_sql_on_odd_rows(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.exists(os.path.join(odd, "impressions.parquet")):
