@@ -3,18 +3,22 @@
 Only suffixes that start at content-selected positions are kept: the smallest
 hash of eight words within every stretch of 17 starts.  Copies of a passage
 select the same positions, so a passage of ``min_words`` always holds a kept
-suffix that runs on for at least ``min_words - 16`` of its words.  The suffixes
-of all documents are sorted by those words; equal ones come to stand next to
-each other and are compared word by word, to the right and to the left, over
-every stretch of ``min_words`` around the position.
+suffix that runs on for at least ``min_words - 16`` of its words, its head.
+
+Most heads occur once.  They are put aside by a hash, which never separates
+equal heads; the others are fetched from the texts with their words.  These
+suffixes are sorted by their words, so that equal ones come to stand next to
+each other.  Neighbours are compared word by word, and matches are extended to
+the right and to the left.
 
 The sort splits the rows by range, so suffixes of a very common passage are
 shared out over many tasks.  What such a cut separates is compared once more
-by a hash of the stretch.
+by the SHA-256 digest of its words.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,11 +33,9 @@ _AROUND = 16  # words compared on either side; starts per window less one
 _GRAM = 8
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_COLUMNS = ["doc_id", "place", "head", "after", "before"]
 _SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 _LETTERS = np.where(_SPACES, 0, np.arange(1, 257)).astype(np.uint64)
-_PAD = np.zeros(_AROUND, np.uint16)
-_SIDES = [f"after{i}" for i in range(4)] + [f"before{i}" for i in range(4)]
-_COLUMNS = ["doc_id", "place", "head", *_SIDES]
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -85,16 +87,12 @@ def _stretches(sums: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     return _mixed((sums[at + size] - sums[at]) * _POWERS.down[at])
 
 
-def suffixes(text: bytes, min_words: int) -> np.ndarray | None:
-    """Kept suffixes of a text as rows of (place, head, after 0-3, before 0-3); None if it is too short.
-
-    ``place`` packs the word position with the number of words after and
-    before that exist; the sides hold 16 bits of each of 16 words.
-    """
+def kept_suffixes(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (in words) of the kept suffixes of a text, and a hash of each one's head; none if the text is too short."""
     codes = word_codes(text)
     n, run = len(codes), min_words - _AROUND
     if n < min_words:
-        return None
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     up, _ = _POWERS.upto(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(codes * up[:n], out=sums[1:])
@@ -104,29 +102,62 @@ def suffixes(text: bytes, min_words: int) -> np.ndarray | None:
     new = at[1:] != at[:-1]
     at = np.concatenate((at[:1], at[1:][new]))
     at = at[at + run <= n]
-    short = np.concatenate((_PAD, (codes >> np.uint64(48)).astype(np.uint16), _PAD))
-    after = short[(at + run + _AROUND)[:, None] + np.arange(_AROUND)]
-    before = short[(at + _AROUND - 1)[:, None] - np.arange(_AROUND)]
-    place = at << 16 | np.minimum(n - at - run, _AROUND) << 8 | np.minimum(at, _AROUND)
-    out = np.empty((len(at), 10), np.int64)
-    out[:, 0], out[:, 1], out[:, 2:6], out[:, 6:] = place, _stretches(sums, at, run).view(np.int64), after.view(np.int64), before.view(np.int64)
-    return out
+    return at, _stretches(sums, at, run).view(np.int64)
+
+
+def _joined(words: list[bytes]) -> bytes:
+    """Words with a blank after each, so that texts with the same first words are neighbours in byte order."""
+    return b" ".join([*words, b""])
+
+
+def suffix_words(text: bytes, places: Iterable[int], min_words: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """(position, head, up to 16 words after it, up to 16 words before it from the nearest on) of suffixes of a text."""
+    words, run = text.split(), min_words - _AROUND
+    for at in places:
+        if at + run <= len(words):
+            yield at, _joined(words[at : at + run]), _joined(words[at + run : at + min_words]), _joined(words[max(at - _AROUND, 0) : at][::-1])
+
+
+def _common_words(a: bytes, b: bytes) -> int:
+    """How many words two different texts share from their start."""
+    n = 0
+    for x, y in zip(a.split(b" "), b.split(b" ")):
+        if x != y:
+            break
+        n += 1
+    return n
+
 
+def _extended(heads: np.ndarray, side: pd.Series) -> np.ndarray:
+    """Row k numbers the suffixes so that equal numbers mean an equal head and k equal words on this side of it.
 
-def _sides(rows: pd.DataFrame, name: str) -> np.ndarray:
-    """Hashes of the first 0 to 16 words on one side of each suffix, one column per count."""
-    words = np.ascontiguousarray(rows[[f"{name}{i}" for i in range(4)]].to_numpy()).view(np.uint16)
-    out = np.zeros((len(rows), _AROUND + 1), np.uint64)
-    for i in range(_AROUND):
-        out[:, i + 1] = _mixed(out[:, i] + words[:, i] + np.uint64(1))
-    return out
+    Suffixes are put in order and each is compared with its neighbour.
+    """
+    codes, texts = pd.factorize(side, sort=True)
+    order = np.lexsort((codes, heads))
+    same_head = heads[order][1:] == heads[order][:-1]
+    left, right = codes[order][:-1], codes[order][1:]
+    common = np.where(same_head, _AROUND + 1, -1)
+    for i in np.flatnonzero(same_head & (left != right)):
+        common[i] = _common_words(texts[left[i]], texts[right[i]])
+    numbers = np.zeros((_AROUND + 1, len(heads)), np.int64)
+    for k in range(_AROUND + 1):
+        numbers[k, order[1:]] = np.cumsum(common < k)
+    return numbers
+
+
+def _digest(head: bytes, after: bytes, before: bytes, left: int) -> bytes:
+    """SHA-256 of the stretch that starts ``left`` words before a head."""
+    words = before.split(b" ")[:left][::-1] + [head[:-1]] + after.split(b" ")[: _AROUND - left]
+    return hashlib.sha256(b" ".join(words)).digest()
 
 
 def _compared(rows: pd.DataFrame, outer: np.ndarray, min_words: int) -> Iterator[pd.DataFrame]:
-    """Shared stretches among suffixes with equal heads; those of ``outer`` rows may have copies in other tasks."""
-    docs, place = rows["doc_id"].to_numpy(), rows["place"].to_numpy()
-    head, at, n_after, n_before = rows["head"].to_numpy().view(np.uint64), place >> 16, place >> 8 & 255, place & 255
-    after, before = _sides(rows, "after"), _sides(rows, "before")
+    """Shared stretches among sorted suffixes; those of ``outer`` rows may have copies in other tasks."""
+    docs, at = rows["doc_id"].to_numpy(), rows["place"].to_numpy().astype(np.int64)
+    heads, texts = pd.factorize(rows["head"])[0], [rows[c].to_numpy() for c in ("head", "after", "before")]
+    n_after, n_before = (np.array([t.count(b" ") for t in side]) for side in texts[1:])
+    after, before = _extended(heads, rows["after"]), _extended(heads, rows["before"])
     low, high = np.full(len(rows), _AROUND + 1), np.full(len(rows), -1)
     other = np.zeros(len(rows), np.int64)
 
@@ -137,8 +168,8 @@ def _compared(rows: pd.DataFrame, outer: np.ndarray, min_words: int) -> Iterator
         there = np.flatnonzero((left <= n_before) & (_AROUND - left <= n_after))
         if not len(there):
             continue
-        stretch = _mixed(head[there] + _mixed(before[there, left] * np.uint64(3) + np.uint64(left)) + after[there, _AROUND - left] * np.uint64(5))
-        order = np.argsort(stretch, kind="stable")
+        stretch = before[left, there] * len(rows) + after[_AROUND - left, there]
+        order = np.lexsort((docs[there], stretch))
         there, stretch = there[order], stretch[order]
         starts = np.flatnonzero(np.r_[True, stretch[1:] != stretch[:-1]])
         sizes = np.diff(np.r_[starts, len(stretch)])
@@ -160,10 +191,26 @@ def _compared(rows: pd.DataFrame, outer: np.ndarray, min_words: int) -> Iterator
         open_rows = np.flatnonzero(outer[there] & (ends | ~shared))
         if len(open_rows):
             mine = there[open_rows]
-            yield pd.DataFrame({"doc_id": docs[mine], "start": at[mine] - left, "end": at[mine] - left + min_words, "other_id": docs[mine], "stretch": stretch[open_rows].view(np.int64)})
+            digests = [_digest(*(t[i] for t in texts), left) for i in mine]
+            yield pd.DataFrame({"doc_id": docs[mine], "start": at[mine] - left, "end": at[mine] - left + min_words, "other_id": docs[mine], "stretch": digests})
     yield settled(np.flatnonzero(high >= 0))
 
 
+def _repeated_heads(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of suffixes sorted by the hash of their head, those with an equal neighbour, and both ends of the partition."""
+    last, matched = None, True
+    for batch in batches:
+        if batch.empty:
+            continue
+        rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
+        same = rows["head"].to_numpy()[1:] == rows["head"].to_numpy()[:-1]
+        kept = np.r_[matched, same] | np.r_[same, False]
+        yield rows[:-1].loc[kept[:-1], ["doc_id", "place"]]
+        last, matched = rows[-1:], bool(kept[-1])
+    if last is not None:
+        yield last[["doc_id", "place"]]
+
+
 def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """Documents that share a passage of at least ``min_words`` words with another document.
 
@@ -183,15 +230,26 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
         for batch in batches:
             parts, size = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = suffixes(text, min_words)
-                if found is not None:
-                    parts.append(np.c_[np.full(len(found), doc_id), found])
-                    size += len(found)
+                places, heads = kept_suffixes(text, min_words)
+                parts.append(np.c_[heads, np.full(len(heads), doc_id), places])
+                size += len(heads)
                 if size > 100_000:
-                    yield pd.DataFrame(np.concatenate(parts), columns=_COLUMNS)
+                    yield pd.DataFrame(np.concatenate(parts), columns=["head", "doc_id", "place"])
                     parts, size = [], 0
             if parts:
-                yield pd.DataFrame(np.concatenate(parts), columns=_COLUMNS)
+                yield pd.DataFrame(np.concatenate(parts), columns=["head", "doc_id", "place"])
+
+    def fetched(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = []
+        for batch in batches:
+            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
+                for suffix in suffix_words(text, places, min_words):
+                    rows.append((doc_id, *suffix))
+                    if len(rows) == 10_000:
+                        yield pd.DataFrame(rows, columns=_COLUMNS)
+                        rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=_COLUMNS)
 
     def matched(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, first = None, None
@@ -203,7 +261,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
         if held is not None:
             yield from compare(held, first, held["head"].iloc[-1])
 
-    def compare(rows: pd.DataFrame, first: int, last: int | None) -> Iterator[pd.DataFrame]:
+    def compare(rows: pd.DataFrame, first: bytes, last: bytes | None) -> Iterator[pd.DataFrame]:
         head = rows["head"].to_numpy()
         outer = (head == first) | ((head == last) if last is not None else False)
         same = head[1:] == head[:-1]
@@ -212,17 +270,22 @@ def repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
             yield from _compared(rows[several], outer[several], min_words)
 
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
+    places = (
+        texts.mapInPandas(sampled, "head long, doc_id long, place int")
+        .repartitionByRange("head", "doc_id", "place").sortWithinPartitions("head")
+        .mapInPandas(_repeated_heads, "doc_id long, place int")
+        .groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    )
     found = (
-        texts.mapInPandas(sampled, ", ".join(f"{c} long" for c in _COLUMNS))
-        .repartitionByRange("head", "after0", "before0", "doc_id", "place").sortWithinPartitions("head", "doc_id")
-        .mapInPandas(matched, "doc_id long, start int, end int, other_id long, stretch long")
+        texts.join(places, "doc_id").mapInPandas(fetched, "doc_id long, place int, head binary, after binary, before binary")
+        .repartitionByRange(*[F.col(c) for c in ("head", "after", "before", "doc_id", "place")]).sortWithinPartitions("head", "after")
+        .mapInPandas(matched, "doc_id long, start int, end int, other_id long, stretch binary")
     )
     found = stored(found, "shared-stretches")
-    torn = found.filter("stretch is not null").groupBy("stretch").agg(
-        F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.collect_list(F.struct("doc_id", "start", "end")).alias("rows")
-    )
-    torn = torn.filter("least <> most").select("least", "most", F.explode("rows").alias("r")).select(
-        "r.*", F.when(F.col("r.doc_id") == F.col("least"), F.col("most")).otherwise(F.col("least")).alias("other_id")
+    torn = found.filter("stretch is not null")
+    ends = torn.groupBy("stretch").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least <> most")
+    torn = torn.drop("other_id").join(ends, "stretch").select(
+        "doc_id", "start", "end", F.when(F.col("doc_id") == F.col("least"), F.col("most")).otherwise(F.col("least")).alias("other_id")
     )
     spans = found.filter("stretch is null").drop("stretch").unionByName(torn)
     merged = F.aggregate(

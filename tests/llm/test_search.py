@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickcast.llm.components import component_roots
 from clickcast.llm.contamination import benchmark_overlap, without_contaminated
 from clickcast.llm.near_duplicates import fingerprint_links, near_duplicate_groups, without_near_duplicates
-from clickcast.llm.repeated_passages import repeated_passages
+from clickcast.llm.repeated_passages import repeated_passages, word_codes
 
 
 def _words(rng, n, size=4000):
@@ -107,6 +107,22 @@ def test_repeated_passages_match_brute_force(documents):
     assert {r.doc_id: r.component_id for r in rows} == group
 
 
+def test_49_shared_words_are_no_passage_even_next_to_words_with_similar_hashes(documents):
+    rng, seen, pairs = random.Random(17), {}, []
+    for n in range(4000):
+        word = f"x{n}"
+        code = int(word_codes(word.encode())[0]) >> 48
+        if code in seen:
+            pairs.append((seen[code], word))
+        seen[code] = word
+    assert len(pairs) > 20
+    texts = []
+    for n, (one, other) in enumerate(pairs):
+        said = _words(rng, 49)
+        texts += [" ".join([*said, one, f"a{n}"]), " ".join([*said, other, f"b{n}"])] if n % 2 else [" ".join([f"a{n}", one, *said]), " ".join([f"b{n}", other, *said])]
+    assert repeated_passages(documents(texts)).count() == 0
+
+
 def test_documents_are_connected_over_different_passages(spark):
     rng = random.Random(11)
     p, q, r = (" ".join(_words(rng, 60)) for _ in range(3))
