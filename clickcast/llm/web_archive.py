@@ -4,8 +4,9 @@ Records are text lines to Spark's own writer, with the blank line that ends a
 record as line separator, so archives can lie on any file system Spark
 reaches.  A payload that was stored before is referred to, not stored again.
 Reading an archive gives one capture run, sorted by URL key and time; runs are
-split into key ranges, and every range merges its pieces of all runs with a
-loser tree into one ordered history.
+split into key ranges.  Spark's sort, which spills to disk, hands every range
+its pieces run by run and in order, and a loser tree merges them into one
+ordered history.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import io
 import re
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,7 +120,7 @@ def _captures(name: str, content: bytes) -> list[tuple]:
 
 
 def _order(capture: Sequence) -> tuple:
-    return capture[0], capture[1], -1 if capture[2] is None else capture[2], capture[8], capture[9]
+    return capture[0], capture[1], capture[2] is not None, capture[2] or 0, capture[8], capture[9]
 
 
 class LoserTree:
@@ -169,12 +171,14 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
                 yield _frame(_captures(name, content))
 
     def merged(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces: dict[str, list[tuple]] = {}
+        pieces: dict[str, list[pd.DataFrame]] = {}
         for batch in batches:
-            batch = batch.astype(object).where(batch.notna(), None)
-            for row in batch.itertuples(index=False, name=None):
-                pieces.setdefault(row[8], []).append(row)
-        ordered, rows = LoserTree(sorted(run, key=_order) for run in pieces.values()), []
+            names = batch["archive"].to_numpy()
+            starts = [0, *(np.flatnonzero(names[1:] != names[:-1]) + 1), len(names)]
+            for start, end in zip(starts[:-1], starts[1:]):
+                if end > start:
+                    pieces.setdefault(names[start], []).append(batch.iloc[start:end])
+        ordered, rows = LoserTree(_captures_of(run) for run in pieces.values()), []
         for row in ordered:
             rows.append(row)
             if len(rows) == 10_000:
@@ -183,7 +187,14 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
         yield _frame(rows)
 
     found = stored(archives.mapInPandas(runs, INDEX_SCHEMA), "capture-runs")
-    return found.repartitionByRange("url_key", "captured", "page_id", "archive", "offset").mapInPandas(merged, INDEX_SCHEMA)
+    ranges = found.repartitionByRange("url_key", "captured", "page_id", "archive", "offset")
+    return ranges.sortWithinPartitions("archive", "url_key", "captured", "page_id", "offset").mapInPandas(merged, INDEX_SCHEMA)
+
+
+def _captures_of(run: Iterable[pd.DataFrame]) -> Iterator[tuple]:
+    """The rows of a run's pieces one by one, with None for nulls."""
+    for piece in run:
+        yield from piece.astype(object).where(piece.notna(), None).itertuples(index=False, name=None)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:

@@ -263,6 +263,14 @@ def test_archives_read_back(spark, scratch):
     assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {1: 5, 2: 5}
 
 
+def test_histories_are_in_order_over_many_archives(spark, scratch):
+    rng = random.Random(19)
+    rows = [(None if n % 50 == 0 else n - 100, f"http://a{rng.randrange(4)}.org/{rng.randrange(3)}", "x", rng.randrange(5)) for n in range(300)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string, captured long").repartition(5), scratch, pages_per_archive=9)
+    found = [(r.url_key, r.captured, r.page_id is not None, r.page_id or 0) for r in capture_index(spark, scratch).collect()]
+    assert found == sorted((url_key(url), at, i is not None, i or 0) for i, url, _, at in rows)
+
+
 def test_loser_tree_merges_runs():
     rng = random.Random(14)
     for k in range(12):
