@@ -1,8 +1,9 @@
 """Web pages as WARC archives, and the merged index of what they hold.
 
-Records are text lines to Spark's own writer, with the blank line that ends a
-record as line separator, so archives can lie on any file system Spark
-reaches.  A payload that was stored before is referred to, not stored again.
+Every record is compressed by itself, so its offset is enough to fetch it.
+Spark's own text writer stores the archives, so they can lie on any file
+system that Spark reaches; their names end in .txt, their content is gzip.  A
+payload that was stored before is referred to, not stored again.
 Reading an archive gives one capture run, sorted by URL key and time; runs are
 split into key ranges.  Spark's sort, which spills to disk, hands every range
 its pieces run by run and in order, and a loser tree merges them into one
@@ -13,8 +14,8 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-import io
 import re
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 from clickcast.llm.rows import stored, text_bytes
 
 _END = "\r\n\r\n"
+# A gzip member ends with the length of its content, lowest byte first.  Below 16 MiB the last byte is zero, and the
+# writer adds that byte as its line separator.  Longer records take several members.
+_LONGEST_MEMBER = (1 << 24) - 1
 _HOST = re.compile(r"(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^@/?#]*@)?([^:/?#]*)(?::\d*)?([^#]*)", re.DOTALL)
 INDEX_SCHEMA = (
     "url_key string, captured long, page_id long, url string, record_type string, refers_to long, "
@@ -39,9 +43,12 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.removeprefix("www.").split("."))) + ")" + (rest or "/")
 
 
-def write_archives(pages: DataFrame, path: str, least_shared: int = 1000, pages_per_archive: int = 2000) -> None:
+def write_archives(pages: DataFrame, path: str, least_shared: int = 1000, archive_bytes: int = 16_000_000, broadcast_digests: int = 500_000) -> None:
     """Write one record per page (``page_id``, ``url``, ``html``) into gzipped WARC archives below ``path``.
 
+    An archive is closed once it has ``archive_bytes``, so it exceeds them by
+    less than one record.
+
     Of pages with equal payloads of at least ``least_shared`` bytes, that with
     the largest page_id is stored as a response and the others revisit it.
     A column ``captured`` (seconds since 1970) dates the records; without it,
@@ -56,11 +63,13 @@ def write_archives(pages: DataFrame, path: str, least_shared: int = 1000, pages_
         captured.alias("captured"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
         F.octet_length(payload).cast("long").alias("size"), F.sha1(payload).alias("digest"),
     )
-    originals = (
+    originals = stored(
         rows.filter(F.col("size") >= least_shared).groupBy("digest")
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).filter("n > 1 and original is not null").drop("n")
+        .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).filter("n > 1 and original is not null").drop("n"),
+        "shared-payloads",
     )
-    placed = rows.join(originals, "digest", "left")
+    few = originals.limit(broadcast_digests + 1).count() <= broadcast_digests
+    placed = rows.join(F.broadcast(originals) if few else originals, "digest", "left")
     revisit = F.coalesce((F.col("size") >= least_shared) & ~F.col("page_id").eqNullSafe(F.col("original")) & F.col("original").isNotNull(), F.lit(False))
     date = F.expr("""date_format(timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, captured), "yyyy-MM-dd'T'HH:mm:ss'Z'")""")
     answer = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + _END)
@@ -76,35 +85,69 @@ def write_archives(pages: DataFrame, path: str, least_shared: int = 1000, pages_
         )).otherwise(F.lit("")),
         line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", (F.octet_length(answer) + F.when(revisit, F.lit(0)).otherwise(F.col("size"))).cast("string")),
-        F.lit(_END), answer, F.when(revisit, F.lit("")).otherwise(F.col("html")),
+        F.lit(_END), answer, F.when(revisit, F.lit("")).otherwise(F.col("html")), F.lit(_END),
     )
-    placed.select(record.alias("value")).write.option("lineSep", _END).option("compression", "gzip").option("maxRecordsPerFile", pages_per_archive).text(path)
-
 
-def read_records(archive: io.BufferedIOBase) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """(offset, headers, block) of every record of an unpacked WARC stream; lengths alone tell where records end."""
-    offset = 0
-    while version := archive.readline():
-        start, headers = offset, {}
-        offset += len(version)
-        if not version.startswith(b"WARC/"):
+    def archives(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        members, size = [], 0
+        for batch in batches:
+            for content in batch["record"]:
+                for at in range(0, len(content), _LONGEST_MEMBER):
+                    members.append(gzip.compress(content[at : at + _LONGEST_MEMBER], 6, mtime=0))
+                    size += len(members[-1])
+                if size >= archive_bytes:
+                    yield pd.DataFrame({"archive": [b"".join(members)[:-1]]})
+                    members, size = [], 0
+        if members:
+            yield pd.DataFrame({"archive": [b"".join(members)[:-1]]})
+
+    packed = placed.select(record.cast("binary").alias("record")).mapInPandas(archives, "archive binary")
+    packed.select(F.col("archive").cast("string").alias("value")).write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path)
+
+
+def _members(archive: bytes, at: int) -> Iterator[tuple[int, bytes]]:
+    """(place, unpacked content) of every gzip member from ``at`` on."""
+    view = memoryview(archive)
+    while at < len(view):
+        start, member, parts = at, zlib.decompressobj(31), []
+        while not member.eof:
+            if at >= len(view):
+                raise ValueError(f"the archive ends within the record at {start}")
+            piece = view[at : at + 65_536]
+            parts.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
+        yield start, b"".join(parts)
+
+
+def read_records(archive: bytes, offset: int = 0) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """(offset, headers, block) of every record of a packed archive, from the record at ``offset`` on; lengths alone tell where records end."""
+    start, held = offset, b""
+    for place, content in _members(archive, offset):
+        if not held:
+            start = place
+        held += content
+        if not held.startswith(b"WARC/"):
             raise ValueError(f"no record starts at {start}")
-        while (line := archive.readline()) not in (b"\r\n", b""):
-            offset += len(line)
-            name, _, value = line.decode("utf-8", "replace").partition(":")
-            headers[name.lower()] = value.strip()
-        length = int(headers["content-length"])
-        block = archive.read(length)
-        if len(block) != length or archive.read(4) != b"\r\n\r\n":
-            raise ValueError(f"the record at {start} is cut short")
-        offset += len(line) + length + 4
-        yield start, headers, block
+        block_from = held.find(b"\r\n\r\n") + 4
+        if block_from < 4:
+            continue
+        lines = (line.decode("utf-8", "replace").partition(":") for line in held[: block_from - 4].split(b"\r\n")[1:])
+        headers = {name.lower(): value.strip() for name, _, value in lines}
+        end = block_from + int(headers["content-length"])
+        if len(held) < end + 4:
+            continue
+        if held[end:] != b"\r\n\r\n":
+            raise ValueError(f"the record at {start} is longer than it says")
+        yield start, headers, held[block_from:end]
+        held = b""
+    if held:
+        raise ValueError(f"the record at {start} is cut short")
 
 
 def _captures(name: str, content: bytes) -> list[tuple]:
     """The sorted capture run of one archive; the digest of every stored payload is checked."""
     run = []
-    for offset, headers, block in read_records(io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content)))):
+    for offset, headers, block in read_records(content):
         page = lambda header: int(p) if (p := headers.get(header, "")[10:-1]) else None
         kind, digest = headers["warc-type"], headers["warc-payload-digest"].removeprefix("sha1:")
         size = int(headers.get("x-payload-length", 0))
@@ -161,9 +204,10 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
     """The captures of all archives below ``path``, ordered by URL key, time and page_id across the whole table.
 
     Columns are those of INDEX_SCHEMA: a revisit has the digest and size of the
-    payload it refers to.  No archives give an empty table.
+    payload it refers to; ``offset`` is where the record starts in its archive.
+    No archives give an empty table.
     """
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select(F.element_at(F.split("path", "/"), -1).alias("name"), "content")
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select(F.element_at(F.split("path", "/"), -1).alias("name"), "content")
 
     def runs(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
