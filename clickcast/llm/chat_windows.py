@@ -113,14 +113,16 @@ def chat_windows(conversations: DataFrame, budget: int = 2048, history: int = 51
     ``n_tokens``; ``over_budget`` marks a window whose single new turn alone
     exceeds the budget: turns are never cut or left out.
 
-    Turns come in order of ``turn``, then role and text; nulls count as 0 and
-    as empty strings, repeated rows as repeated turns.  Turns with a null
+    Turns come in order of ``turn``, those without a number last; where it is
+    equal, system turns come first, then role and text decide.  Null roles and
+    texts count as empty, repeated rows as repeated turns.  Turns with a null
     ``conv_id`` are one conversation of their own.  A conversation is
-    streamed turn by turn, never held whole.
+    streamed turn by turn, never held whole; its windows are in one partition,
+    together and in order.
     """
     id_type = conversations.schema["conv_id"].dataType.simpleString()
     turns = conversations.select(
-        F.col("conv_id").cast("string").alias("conv_id"), F.coalesce("turn", F.lit(0)).cast("long").alias("turn"),
+        F.col("conv_id").cast("string").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
     )
 
@@ -144,6 +146,6 @@ def chat_windows(conversations: DataFrame, budget: int = 2048, history: int = 51
         yield pd.DataFrame(rows, columns=columns)
 
     columns = ["conv_id", "window", "text", "new_from", "targets", "n_tokens", "over_budget"]
-    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), F.col("role") != "system", "role", "text")
     # As text, a null id stays apart from numbers, which pandas would turn into floats beside it.
     return ordered.mapInPandas(windowed, f"conv_id string, {WINDOW_SCHEMA}").withColumn("conv_id", F.col("conv_id").cast(id_type))

@@ -111,7 +111,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         if state is not None:
             yield pd.DataFrame([close()], columns=columns)
 
-    windows = chat_windows(conversations).withColumn("conv_id", F.col("conv_id").cast("string")).repartition("conv_id").sortWithinPartitions("conv_id", "window")
+    windows = chat_windows(conversations).withColumn("conv_id", F.col("conv_id").cast("string"))  # they come together and in order
     found = windows.mapInPandas(digested, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
     return found.withColumn("conv_id", F.col("conv_id").cast(id_type))
 
