@@ -1,6 +1,8 @@
 """Text operators against plain versions, round trips and held-out rows.  All texts here are made up for the tests."""
 
+import gzip
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -18,7 +20,7 @@ from clickcast.llm.personal_data import disguised_spans, plain_spans, without_pe
 from clickcast.llm.quality import fit_quality, quality_verdicts, rule_counts
 from clickcast.llm.queries import conversation_digests
 from clickcast.llm.toxicity import ToxicityModel, fit_toxicity, toxicity, without_toxic
-from clickcast.llm.web_archive import LoserTree, capture_index, url_key, write_archives
+from clickcast.llm.web_archive import LoserTree, capture_index, read_records, url_key, write_archives
 
 
 def _slow_plain(text):
@@ -161,6 +163,13 @@ def test_turns_without_a_conversation_id_are_one_conversation(spark):
     assert {(r.conv_id, r.n_turns) for r in conversation_digests(turns).collect()} == {(None, 2), (big, 1)}
 
 
+def test_turns_without_a_number_come_last(spark):
+    turns = [(1, None, "user", "late"), (1, -3, "user", "a"), (1, 2, "assistant", "b"), (2, None, "assistant", "yes"), (2, None, "system", "be kind")]
+    rows = chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    said = {r.conv_id: [text for _, text in read_turns(r.text)] for r in rows}
+    assert said == {1: ["a", "b", "late"], 2: ["be kind", "yes"]}
+
+
 def _slow_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
@@ -212,22 +221,33 @@ def test_toxic_words_are_learnt_and_located(spark, documents):
     assert without_toxic(docs, fit_toxicity(docs, labels.filter("toxic = 0"))).count() == docs.count()
 
 
-def test_runs_of_ordinary_words_equal_a_pass_over_every_word():
-    model = ToxicityModel({}, np.array([[1.0, -1], [-1, 2], [0, 1], [-2, 3]]), np.array([[0.5, -0.5], [-0.2, 0.4]]))
-    model.prepare()
-    cues, length = [(7, 1), (9, 3), (40, 2)], 60
-    symbols = [dict(cues).get(n, 0) for n in range(length)]
-    ahead, forward = np.array([1.0, 0.0]), []
-    for s in symbols:
-        ahead = ahead @ np.array(model.step[s])
-        forward.append(ahead := ahead / ahead.sum())
-    back, every = np.ones(2), {}
-    for at in reversed(range(length)):
-        both = forward[at] * back
-        every[at] = both[1] / both.sum()
-        back = np.array(model.step[symbols[at]]) @ back
-        back /= back.sum()
-    assert all(abs(every[at] - p) < 1e-9 for at, p in model.marginals(cues, length))
+def test_marginals_equal_a_sum_over_all_labellings():
+    model = ToxicityModel({"ba": 1.5, "<ba": 0.7, ">du": -0.4, "=title": 0.3}, np.array([[0.5, -0.5], [-0.2, 0.4]]))
+    words = ["ba", "Du", "ko", "ba", "ba", "du", "Ko"]
+    evidence, total, toxic = model.evidence(words), 0.0, np.zeros(len(words))
+    assert evidence[:2] == pytest.approx([1.5 - 0.4, 0.3 + 0.7])
+    for labels in itertools.product((0, 1), repeat=len(words)):
+        weight = np.exp(sum(e * y for e, y in zip(evidence, labels)) + sum(model.transition[a, b] for a, b in zip((0, *labels), labels)))
+        total += weight
+        toxic += weight * np.array(labels)
+    assert model.marginals(words) == pytest.approx(list(toxic / total))
+    assert model.marginals([]) == []
+
+
+def test_a_word_is_judged_by_its_neighbours(spark, documents):
+    rng = random.Random(21)
+    texts = []
+    for n in range(400):
+        said = [f"w{rng.randrange(300)}" for _ in range(rng.randrange(20, 60))]
+        said[5:7] = [["the", "you"][n % 4 == 0], "trash"]  # made-up insult, and the harmless use of its word
+        said[12] = "you" if n % 3 else "the"
+        texts.append(" ".join(said))
+    docs = documents(texts)
+    model = fit_toxicity(docs, spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(300)], "doc_id long, toxic int"))
+    harmless, insult = (model.marginals(f"w1 w2 {word} trash w3 w4".split())[3] for word in ("the", "you"))
+    assert harmless < 0.1 and insult > 0.9
+    unseen = docs.filter("doc_id >= 300").select("doc_id", toxicity(F.col("text"), model, docs)["score"].alias("score")).collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 4 == 0) for r in unseen) >= 97
 
 
 def test_main_text_without_surroundings(spark, small_dir):
@@ -252,7 +272,7 @@ def test_pages_go_on_after_unclosed_elements_and_keep_formulas():
 def test_archives_read_back(spark, scratch):
     page, other = "<p>" + "é" * 600, "WARC/1.1\r\n\r\n" * 100
     rows = [(1, "http://b.org/x", page), (2, "http://www.a.org/", page), (5, "http://a.org/?q=1", page), (3, None, None), (4, "http://a.org/\r\nX: y", "short"), (6, "http://a.org", "short"), (7, "http://a.org", other)]
-    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch, pages_per_archive=2)
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch, archive_bytes=700)
     index = capture_index(spark, scratch).collect()
     assert [(r.url_key, r.captured) for r in index] == sorted((r.url_key, r.captured) for r in index)
     got = {r.page_id: r for r in index}
@@ -261,12 +281,23 @@ def test_archives_read_back(spark, scratch):
         payload = (html or "").encode()
         assert (got[page_id].payload_bytes, got[page_id].payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
     assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {1: 5, 2: 5}
+    files = {r.path.rsplit("/", 1)[1]: r.content for r in spark.read.format("binaryFile").load(scratch).collect()}
+    for r in index:  # the offset alone finds the record, and any gzip reader can unpack the archive
+        _, headers, block = next(read_records(files[r.archive], r.offset))
+        assert headers["warc-record-id"] == f"<urn:page:{r.page_id}>" and (r.record_type == "revisit" or len(block) > r.payload_bytes)
+    assert sum(gzip.decompress(content).count(b"WARC-Record-ID") for content in files.values()) == len(rows)
+
+
+def test_records_longer_than_a_gzip_member(spark, scratch):
+    long = "".join(chr(97 + n % 26) for n in range(1 << 16)) * 300  # 19 MB
+    write_archives(spark.createDataFrame([(1, "a.org", long), (2, "b.org", "x")], "page_id long, url string, html string").coalesce(1), scratch)
+    assert {r.page_id: r.payload_bytes for r in capture_index(spark, scratch).collect()} == {1: len(long), 2: 1}
 
 
 def test_histories_are_in_order_over_many_archives(spark, scratch):
     rng = random.Random(19)
     rows = [(None if n % 50 == 0 else n - 100, f"http://a{rng.randrange(4)}.org/{rng.randrange(3)}", "x", rng.randrange(5)) for n in range(300)]
-    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string, captured long").repartition(5), scratch, pages_per_archive=9)
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string, captured long").repartition(5), scratch, archive_bytes=2500)
     found = [(r.url_key, r.captured, r.page_id is not None, r.page_id or 0) for r in capture_index(spark, scratch).collect()]
     assert found == sorted((url_key(url), at, i is not None, i or 0) for i, url, _, at in rows)
 
