@@ -15,14 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickcast.llm.rows import text_bytes
+from clickcast.llm.rows import stored, text_bytes
 
 _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION = bytes(range(0x80, 0xC0))
 _SPACE = b" \t\n\r\x0b\x0c"
+N_MEASURES = 8
 _UPPER, _DIGITS, _MARKS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!?.,;:"
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words", "n_upper", "n_digits", "n_marks", "n_lines")
@@ -82,11 +83,12 @@ def _usual_path(n: int) -> float:
 class IsolationForest:
     """Random splits over rows of measures; ``threshold`` is the highest anomaly score of an accepted row."""
 
-    def __init__(self, rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 11):
+    def __init__(self, drawn: list[np.ndarray], low: np.ndarray, high: np.ndarray, seed: int = 11):
+        """One tree for each array of rows; ``low`` and ``high`` bound the measures of all rows they were drawn from."""
         random = np.random.default_rng(seed)
-        self.size = min(sample, len(rows))
-        self.low, self.high = rows.min(axis=0), rows.max(axis=0)
-        self.trees = [self._grown(rows[random.choice(len(rows), self.size, replace=False)], random) for _ in range(trees)]
+        self.size = len(drawn[0])
+        self.low, self.high = low, high
+        self.trees = [self._grown(rows, random) for rows in drawn]
         self.threshold = 1.0
 
     def _grown(self, rows: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, ...]:
@@ -125,36 +127,68 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.trees) / max(_usual_path(self.size), 1.0))
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, max_labelled: int = 10_000) -> IsolationForest | None:
-    """A forest grown on good documents, with its threshold set on good and bad ones.
+def _measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for counts in batches:
+        counts = counts[~_fails_base(counts)]
+        yield pd.DataFrame({"doc_id": counts["doc_id"], "good": counts["quality"].astype("int64"), "m": list(measures(counts))})
+
+
+def _drawn(good: DataFrame, n: int, trees: int, sample: int) -> list[np.ndarray]:
+    """For each tree the measures of ``sample`` of all ``n`` good documents, by a hash of tree and id."""
+    # Four times the rows needed are ranked, so that no tree lacks any.
+    last = int(-(2**63) + min(1.0, 4 * sample / n) * (2**64 - 2**12))
+    places = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.struct(t.alias("tree"), F.xxhash64("doc_id", t).alias("place")))
+    near = good.select("doc_id", "m", F.explode(F.filter(places, lambda p: p["place"] <= F.lit(last if 4 * sample < n else 2**63 - 1))).alias("p"))
+    first = F.row_number().over(Window.partitionBy("p.tree").orderBy("p.place", "doc_id"))
+    rows = near.select("p.tree", "m", first.alias("n")).filter(F.col("n") <= sample).orderBy("tree", "n").toPandas()
+    return [np.stack(mine) for _, mine in rows.groupby("tree")["m"]]
+
+
+def _best_threshold(scored: DataFrame) -> float:
+    """The score up to which the share of good documents most exceeds that of bad ones; ``scored`` has ``anomaly, good``."""
+    each = stored(scored.groupBy("anomaly").agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")), "quality-scores")
+    each = each.withColumn("part", F.floor(F.col("anomaly") * 4096))
+    n_good, n_bad = each.agg(F.sum("good"), F.sum("bad")).first()
+    if not n_bad:
+        return 1.0
+    gain = (F.col("good") * F.lit(n_bad) - F.col("bad") * F.lit(n_good)).cast("decimal(38,0)")
+    # Running sums within each part of the scores, and over the few parts.
+    parts = each.groupBy("part").agg(F.sum(gain).alias("all"))
+    before = parts.select("part", F.coalesce(F.sum("all").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    running = F.sum(gain).over(Window.partitionBy("part").orderBy("anomaly")) + F.col("before")
+    best = each.join(F.broadcast(before), "part").select("anomaly", running.alias("gain")).orderBy(F.desc("gain"), "anomaly").first()["anomaly"]
+    after = each.filter(F.col("anomaly") > best).agg(F.min("anomaly")).first()[0]
+    return (best + (best if after is None else after)) / 2
+
+
+def fit_quality(documents: DataFrame, labels: DataFrame, trees: int = 100, sample: int = 256) -> IsolationForest | None:
+    """A forest grown on good documents, with its threshold set on all good and bad ones.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; nulls are
-    ignored).  At most ``max_labelled`` of each kind are used, chosen by a hash
-    of their id.  The threshold maximises the sum of the shares of good
-    documents kept and bad ones rejected; without bad ones nothing is
-    rejected.  Without good ones there is no forest.
+    ignored).  As isolation forests do, every tree draws its own ``sample`` of
+    rows, here from all good documents.  The threshold maximises the sum of
+    the shares of good documents kept and bad ones rejected; without bad ones
+    nothing is rejected.  Without good ones there is no forest.
     """
-    marked = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("doc_id is not null and quality is not null")
-    some = lambda value: marked.filter(F.col("quality") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    chosen = some(1).unionByName(some(0))
+    marked = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("doc_id is not null and quality in (0, 1)")
     counts = (
-        documents.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "quality", quality_counts(F.col("text")).alias("c")).select("doc_id", "quality", "c.*").orderBy("doc_id").toPandas()
+        documents.select("doc_id", text_bytes().alias("text")).join(marked, "doc_id")
+        .select("doc_id", "quality", quality_counts(F.col("text")).alias("c")).select("doc_id", "quality", "c.*")
     )
-    counts = counts[~_fails_base(counts)]
-    good = counts["quality"].to_numpy() == 1
-    if not good.any():
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    measured = stored(counts.mapInPandas(_measured, f"doc_id {id_type}, good long, m array<double>"), "quality-measures")
+    good = measured.filter("good = 1")
+    n, *bounds = good.agg(F.count("*"), *[f(F.col("m")[i]) for f in (F.min, F.max) for i in range(N_MEASURES)]).first()
+    if not n:
         return None
-    rows = measures(counts)
-    forest = IsolationForest(rows[good])
-    if not good.all():
-        scores = forest.scores(rows)
-        order = np.argsort(scores, kind="stable")
-        gain = np.cumsum(np.where(good[order], 1 / good.sum(), -1 / (~good).sum()))
-        last = np.r_[scores[order][1:] != scores[order][:-1], True]  # equal scores fall on one side
-        best = int(np.argmax(np.where(last, gain, -np.inf)))
-        after = scores[order][min(best + 1, len(scores) - 1)]
-        forest.threshold = float((scores[order][best] + after) / 2)
+    forest = IsolationForest(_drawn(good, n, trees, sample), *np.array(bounds).reshape(2, N_MEASURES))
+    shared = documents.sparkSession.sparkContext.broadcast(forest)
+
+    @F.pandas_udf("double")
+    def anomaly(rows: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.scores(np.stack(rows)) if len(rows) else [], dtype=float)
+
+    forest.threshold = _best_threshold(measured.select(anomaly("m").alias("anomaly"), "good"))
     return forest
 
 

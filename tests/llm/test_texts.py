@@ -17,7 +17,7 @@ from clickcast.llm.byte_bpe import SPLIT, Tokenizer, Transducer, Utf8Stream, rea
 from clickcast.llm.chat_windows import chat_windows, escaped, read_turns, unescaped
 from clickcast.llm.main_text import fit_main_text, main_text, parse
 from clickcast.llm.personal_data import disguised_spans, plain_spans, without_personal_data
-from clickcast.llm.quality import fit_quality, quality_verdicts, rule_counts
+from clickcast.llm.quality import _best_threshold, fit_quality, quality_verdicts, rule_counts
 from clickcast.llm.queries import conversation_digests
 from clickcast.llm.toxicity import ToxicityModel, fit_toxicity, toxicity, without_toxic
 from clickcast.llm.web_archive import LoserTree, capture_index, read_records, url_key, write_archives
@@ -198,6 +198,19 @@ def test_forest_rejects_what_is_unlike_good_documents(spark, documents):
     assert fit_quality(docs, labels.filter("quality = 0")) is None
 
 
+def test_quality_threshold_weighs_every_score(spark):
+    random = np.random.default_rng(5)
+    rows = [(float(s) / 5000, int(g)) for s, g in zip(random.integers(1500, 3500, 30_000), random.random(30_000) < 0.6)]
+    rows = [(s, int(g or s < 0.45)) for s, g in rows]
+    good, bad = sum(g for _, g in rows), sum(1 - g for _, g in rows)
+    steps = {}
+    for s, g in rows:
+        steps[s] = steps.get(s, 0) + (bad if g else -good)
+    scores, gains = sorted(steps), np.cumsum([steps[s] for s in sorted(steps)])
+    best = int(np.argmax(gains))
+    assert _best_threshold(spark.createDataFrame(rows, "anomaly double, good long")) == (scores[best] + scores[best + 1]) / 2
+
+
 def test_toxic_words_are_learnt_and_located(spark, documents):
     rng = random.Random(12)
     words = lambda n: [f"w{rng.randrange(500)}" for _ in range(n)]
