@@ -15,9 +15,8 @@ constant map inside the plan (no join, no exchange).  Up to
 values (each holding at least 1/``hot_slots`` of the fitting rows, so there
 are at most ``hot_slots`` of them) are broadcast, and the remaining, cold
 values are joined with a shuffle in which rows holding hot values are spread
-by a salt instead of piling onto the partition of one key.  That shuffle
-carries the distinct values of the large columns only; whole rows are
-shuffled once, to meet all their ranks.  Values missing from the dictionary
+by a salt instead of piling onto the partition of one key.  Rows are shuffled
+once for each such column, with only what is read of them later.  Values missing from the dictionary
 get the reserved rank ``n``, the dictionary's size.
 """
 
@@ -59,10 +58,7 @@ def fit_dictionary(df: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     """``column_name, value_text, rows, rank`` with ranks 0.0, 1.0, ... per column."""
     counts = value_counts(df, columns)
     ranked = dense_positions(counts, "column_name", [F.col("rows").desc(), F.col("value_text")], "rank")
-    # Checkpointed: every lookup reads the finished dictionary instead of re-ranking it.
-    return ranked.select(
-        "column_name", "value_text", "rows", F.col("rank").cast("double").alias("rank")
-    ).checkpoint(eager=True)
+    return ranked.select("column_name", "value_text", "rows", F.col("rank").cast("double").alias("rank"))
 
 
 @dataclass(frozen=True)
@@ -205,17 +201,11 @@ def find_columns(
                 F.col("value_text").alias(f"_value_{name}"), F.col("rank").alias(f"_found_{name}")
             ))
             keyed = keyed.join(small, F.col(f"_key_{name}") == F.col(f"_value_{name}"), "left")
-    if large:
-        # Rows meet their ranks by the values themselves, and by a share that spreads the rows of a frequent value.
-        keyed = keyed.withColumn("_share", F.pmod(F.xxhash64(*[f"_key_{c}" for c in columns]), F.lit(SALT_BUCKETS)))
-        row_key = [f"_key_{c}" for c in large] + ["_share"]
-        found = keyed.select(*row_key).distinct()
-        for name in large:
-            entries = dictionary.where(F.col("column_name") == F.lit(name))
-            hot_min = F.lit(stats[name].hot_min)
-            hot, cold = entries.where(F.col("rows") >= hot_min), entries.where(F.col("rows") < hot_min)
-            found = _salted_lookup(found, F.col(f"_key_{name}"), hot, cold, f"_found_{name}", row_key)
-        keyed = keyed.join(found, row_key, "left")
+    for name in large:
+        entries = dictionary.where(F.col("column_name") == F.lit(name))
+        hot_min = F.lit(stats[name].hot_min)
+        hot, cold = entries.where(F.col("rows") >= hot_min), entries.where(F.col("rows") < hot_min)
+        keyed = _salted_lookup(keyed, F.col(f"_key_{name}"), hot, cold, f"_found_{name}", [f"_key_{c}" for c in columns])
     return keyed.select(*[F.col(f"`{c}`") for c in df.columns], *[f"_found_{name}" for name in columns])
 
 

@@ -8,16 +8,17 @@ comes from ``monotonically_increasing_id`` taken after the sort; a small table
 of (partition, group) counts, at most partitions x groups rows, gives every
 partition its offset within the group.
 
-The range partitioning samples the data, so the sorted rows are checkpointed
-once: the counts and the rows they offset must come from the same
-partitioning, also after an executor is lost.
+The range partitioning samples the data, so the sorted rows are written once,
+as Parquet below the checkpoint folder: the counts and the rows they offset
+must come from the same partitioning, also after an executor is lost.  Whoever
+uses the result reads those rows, without sorting them again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from clickcast.session import checkpoint_dir, shuffle_partitions
+from clickcast.session import scratch_path, shuffle_partitions
 
 _PART = "_rank_part"
 _SEQ = "_rank_seq"
@@ -35,16 +36,17 @@ def dense_positions(
     The order must be total within a group (no two rows with equal keys) for
     the positions to be reproducible.
     """
-    checkpoint_dir(df.sparkSession)
-    n = partitions or shuffle_partitions(df.sparkSession)
+    spark, path = df.sparkSession, scratch_path(df.sparkSession, "sorted-rows")
+    n = partitions or shuffle_partitions(spark)
     keys = [F.col(group)] + list(order)
-    ordered = (
+    (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_SEQ, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.parquet(path)
     )
+    ordered = spark.read.parquet(path)
     stats = ordered.groupBy(_PART, group).agg(
         F.min(_SEQ).alias("_first"), F.count("*").alias("_rows")
     )
@@ -52,7 +54,7 @@ def dense_positions(
     before = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(
         _PART, group, "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
-    )
+    ).localCheckpoint(eager=True)
     return (
         ordered.join(F.broadcast(offsets), [_PART, group])
         .withColumn(out, F.col("_offset") + F.col(_SEQ) - F.col("_first"))
