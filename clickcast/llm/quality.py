@@ -130,7 +130,7 @@ class IsolationForest:
 def _measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for counts in batches:
         counts = counts[~_fails_base(counts)]
-        yield pd.DataFrame({"doc_id": counts["doc_id"], "good": counts["quality"].astype("int64"), "m": list(measures(counts))})
+        yield pd.DataFrame({"doc_id": counts["doc_id"], "good": counts["quality"].astype("int64"), "m": pd.Series(list(measures(counts)), counts.index, object)})
 
 
 def _drawn(good: DataFrame, n: int, trees: int, sample: int) -> list[np.ndarray]:
@@ -171,10 +171,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, trees: int = 100, sampl
     nothing is rejected.  Without good ones there is no forest.
     """
     marked = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("doc_id is not null and quality in (0, 1)")
-    counts = (
-        documents.select("doc_id", text_bytes().alias("text")).join(marked, "doc_id")
-        .select("doc_id", "quality", quality_counts(F.col("text")).alias("c")).select("doc_id", "quality", "c.*")
-    )
+    # Texts are counted where they are read, so that only their counts meet the labels.
+    counts = documents.select("doc_id", quality_counts(text_bytes()).alias("c")).join(marked, "doc_id").select("doc_id", "quality", "c.*")
     id_type = documents.schema["doc_id"].dataType.simpleString()
     measured = stored(counts.mapInPandas(_measured, f"doc_id {id_type}, good long, m array<double>"), "quality-measures")
     good = measured.filter("good = 1")

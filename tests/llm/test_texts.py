@@ -13,12 +13,14 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from clickcast.llm import quality
 from clickcast.llm.byte_bpe import SPLIT, Tokenizer, Transducer, Utf8Stream, read_ranks, tokenised
 from clickcast.llm.chat_windows import chat_windows, escaped, read_turns, unescaped
 from clickcast.llm.main_text import fit_main_text, main_text, parse
 from clickcast.llm.personal_data import disguised_spans, plain_spans, without_personal_data
 from clickcast.llm.quality import _best_threshold, fit_quality, quality_verdicts, rule_counts
 from clickcast.llm.queries import conversation_digests
+from clickcast.llm.rows import stored
 from clickcast.llm.toxicity import ToxicityModel, fit_toxicity, toxicity, without_toxic
 from clickcast.llm.web_archive import LoserTree, capture_index, read_records, url_key, write_archives
 
@@ -198,6 +200,19 @@ def test_forest_rejects_what_is_unlike_good_documents(spark, documents):
     assert fit_quality(docs, labels.filter("quality = 0")) is None
 
 
+def test_only_counts_of_texts_meet_the_quality_labels(spark, documents, monkeypatch):
+    plans = {}
+
+    def noted(frame, name):
+        plans[name] = frame._jdf.queryExecution().optimizedPlan().toString()
+        return stored(frame, name)
+
+    monkeypatch.setattr(quality, "stored", noted)
+    fit_quality(documents([f"{n} " * 60 for n in range(4)]), spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int"))
+    plan = plans["quality-measures"]
+    assert plan.index("Join") < plan.index("ArrowEvalPython")  # inputs stand below
+
+
 def test_quality_threshold_weighs_every_score(spark):
     random = np.random.default_rng(5)
     rows = [(float(s) / 5000, int(g)) for s, g in zip(random.integers(1500, 3500, 30_000), random.random(30_000) < 0.6)]
