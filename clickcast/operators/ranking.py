@@ -10,8 +10,9 @@ partition its offset within the group.
 
 The range partitioning samples the data, so the sorted rows are written once,
 as Parquet below the checkpoint folder: the counts and the rows they offset
-must come from the same partitioning, also after an executor is lost.  Whoever
-uses the result reads those rows, without sorting them again.
+must come from the same partitioning, also after an executor is lost.  The
+offsets are kept in that folder too.  Whoever uses the result reads those rows,
+without sorting them again.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def dense_positions(
     before = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(
         _PART, group, "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
-    ).localCheckpoint(eager=True)
+    ).checkpoint()
     return (
         ordered.join(F.broadcast(offsets), [_PART, group])
         .withColumn(out, F.col("_offset") + F.col(_SEQ) - F.col("_first"))

@@ -34,6 +34,13 @@ def test_dense_positions_across_many_partitions(spark):
         assert members.index(r.k) == r.pos
 
 
+def test_positions_outlive_what_executors_hold(spark):
+    ranked = dense_positions(spark.range(100).select(F.lit(0).alias("g"), F.col("id").alias("k")), "g", [F.col("k")], "pos", partitions=3)
+    for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert all(r.k == r.pos for r in ranked.collect())
+
+
 PATHS = {"literal": {}, "broadcast": {"literal_values": 0}, "salted": {"literal_values": 0, "broadcast_values": 0}}
 
 
