@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickcast.llm.rows import kept
+
 #: How a text is split before merging; no token crosses a split.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _START = -1
@@ -259,16 +261,10 @@ def decode_stream(ids: bytes, tokens: dict[int, bytes], step: int = 4096) -> Ite
     yield stream.close()
 
 
-#: One transducer per Python worker, so that what it has learnt serves later tasks; by a hash of the ranks.
-_TRANSDUCERS: dict[int, Transducer] = {}
-
-
 def _transducer(shared) -> Transducer:
+    """One transducer per Python worker, so that what it has learnt serves later tasks; by a hash of the ranks."""
     key, ranks = shared.value
-    if key not in _TRANSDUCERS:
-        _TRANSDUCERS.clear()
-        _TRANSDUCERS[key] = Transducer(ranks)
-    return _TRANSDUCERS[key]
+    return kept(("ranks", key), lambda: Transducer(ranks))
 
 
 class Tokenizer:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,26 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+#: What this Python worker has built for one operator, with its key.
+_KEPT: list = [None, None]
+
+
+def kept(key: Hashable, build: Callable[[], Any]) -> Any:
+    """What ``build`` makes, kept by this Python worker for later tasks that ask for the same key.
+
+    Workers serve one operator after another, so they hold one such thing at a time.
+    """
+    if _KEPT[0] != key:
+        forget_kept()
+        _KEPT[:] = [key, build()]
+    return _KEPT[1]
+
+
+def forget_kept() -> None:
+    """Free what this Python worker kept for an earlier operator."""
+    _KEPT[:] = [None, None]
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """``frame`` with its lineage cut by a reliable checkpoint in the shared folder."""
     checkpoint_dir(frame.sparkSession)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickcast.llm.rows import stored
+from clickcast.llm.rows import forget_kept, stored
 
 _WORDS = re.compile(r"\w+")
 #: Lengths of the word beginnings that can be cues: stems of inflected words.
@@ -32,6 +32,8 @@ _STEMS = (4, 5, 6)
 _CHUNK = 64
 #: Twice the log-likelihood ratio from which a word or a word beginning is a cue.
 _SURPRISING = 14.0
+#: Documents whose words and pairs of words are counted together in memory.
+_COUNTED_TOGETHER = 250
 
 
 def _lowered(word: str) -> str:
@@ -66,8 +68,8 @@ class ToxicityModel:
     calibration: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
     def __post_init__(self) -> None:
-        self.known: dict[str, int] = {}  # rows of the table
-        self.table = np.zeros((0, 3))
+        self.known: dict[str, int]  # rows of the table
+        self.forget_words()
 
     def _parts(self, word: str) -> tuple[float, float, float]:
         """What a word adds to the evidence at its own place, at the next word and at the word before."""
@@ -79,6 +81,10 @@ class ToxicityModel:
             own += get(low[:n] + "*", 0.0)
         return own, get("<" + low, 0.0), get(">" + low, 0.0)
 
+    def forget_words(self) -> None:
+        """Free the table of words met so far; it fills again when it is needed."""
+        self.known, self.table = {}, np.zeros((0, 3))
+
     def evidence(self, words: list[str]) -> np.ndarray:
         """The log-odds that each word is toxic, as its features and neighbours have it."""
         fresh = set(words).difference(self.known)
@@ -216,11 +222,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_per_class: int = 3
     some = lambda value, n: marked.filter(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     chosen = some(1, max_per_class).unionByName(some(0, 2 * max_per_class))
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    sketch = F.pandas_udf(lambda column: column.map(_sketch), "long")
+
+    @F.pandas_udf("long")
+    def sketch(column: pd.Series) -> pd.Series:
+        forget_kept()
+        return column.map(_sketch)
+
     sample = stored(texts.select("toxic", "text", sketch("text").alias("sketch")).dropDuplicates(["toxic", "sketch"]).drop("sketch"), "toxicity-sample")
 
     def counted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        forget_kept()
+        for rows in (batch.iloc[at : at + _COUNTED_TOGETHER] for batch in batches for at in range(0, len(batch), _COUNTED_TOGETHER)):
             counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
             for toxic, text in zip(rows["toxic"], rows["text"]):
                 words = [_lowered(w) for w in _WORDS.findall(text)]
@@ -283,6 +295,7 @@ def toxicity(text: Column, model: ToxicityModel, frame: DataFrame) -> Column:
 
     @F.pandas_udf("score double, expected double, n_words long, spans array<struct<start: int, end: int>>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget_kept()
         model = shared.value
         for texts in batches:
             out = []
@@ -292,6 +305,7 @@ def toxicity(text: Column, model: ToxicityModel, frame: DataFrame) -> Column:
                 expected = sum(found)
                 out.append((model.score(expected, len(found)), expected, len(found), spans))
             yield pd.DataFrame(out, columns=["score", "expected", "n_words", "spans"])
+        model.forget_words()
 
     return scored.asNondeterministic()(F.coalesce(text.cast("string"), F.lit("")))
 

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import weakref
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from clickcast.llm.main_text import fit_main_text, main_text, parse
 from clickcast.llm.personal_data import disguised_spans, plain_spans, without_personal_data
 from clickcast.llm.quality import _best_threshold, fit_quality, quality_verdicts, rule_counts
 from clickcast.llm.queries import conversation_digests
-from clickcast.llm.rows import stored
+from clickcast.llm.rows import forget_kept, kept, stored
 from clickcast.llm.toxicity import ToxicityModel, fit_toxicity, toxicity, without_toxic
 from clickcast.llm.web_archive import LoserTree, capture_index, read_records, url_key, write_archives
 
@@ -249,6 +250,15 @@ def test_toxic_words_are_learnt_and_located(spark, documents):
     assert without_toxic(docs, fit_toxicity(docs, labels.filter("toxic = 0"))).count() == docs.count()
 
 
+def test_workers_hold_the_tables_of_one_operator():
+    first = weakref.ref(kept("first", set))
+    assert kept("first", set) is first()
+    assert kept("second", lambda: first() is None)  # freed before the next is built
+    last = weakref.ref(kept("third", set))
+    forget_kept()
+    assert last() is None
+
+
 def test_marginals_equal_a_sum_over_all_labellings():
     model = ToxicityModel({"ba": 1.5, "<ba": 0.7, ">du": -0.4, "=title": 0.3}, np.array([[0.5, -0.5], [-0.2, 0.4]]))
     words = ["ba", "Du", "ko", "ba", "ba", "du", "Ko"]
