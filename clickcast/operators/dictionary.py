@@ -16,7 +16,7 @@ values (each holding at least 1/``hot_slots`` of the fitting rows, so there
 are at most ``hot_slots`` of them) are broadcast, and the remaining, cold
 values are joined with a shuffle in which rows holding hot values are spread
 by a salt instead of piling onto the partition of one key.  Rows are shuffled
-once for each such column, with only what is read of them later.  Values missing from the dictionary
+once for each such column, with the keys still to be looked up and what is read of them later.  Values missing from the dictionary
 get the reserved rank ``n``, the dictionary's size.
 """
 
@@ -193,6 +193,8 @@ def find_columns(
     large = [c for c in columns if c not in maps and c not in shared]
     texts = category_value_texts(columns, _types(df, columns))
     keyed = df.select("*", *[text.alias(f"_key_{name}") for name, text in zip(columns, texts)])
+    if large:  # one number tells the rows apart, so that the texts already looked up need not be shuffled
+        keyed = keyed.withColumn("_spread", F.xxhash64(*[f"_key_{c}" for c in columns]))
     for name in columns:
         if name in maps:
             keyed = keyed.withColumn(f"_found_{name}", F.try_element_at(maps[name], F.col(f"_key_{name}")))
@@ -205,7 +207,7 @@ def find_columns(
         entries = dictionary.where(F.col("column_name") == F.lit(name))
         hot_min = F.lit(stats[name].hot_min)
         hot, cold = entries.where(F.col("rows") >= hot_min), entries.where(F.col("rows") < hot_min)
-        keyed = _salted_lookup(keyed, F.col(f"_key_{name}"), hot, cold, f"_found_{name}", [f"_key_{c}" for c in columns])
+        keyed = _salted_lookup(keyed, F.col(f"_key_{name}"), hot, cold, f"_found_{name}", ["_spread"])
     return keyed.select(*[F.col(f"`{c}`") for c in df.columns], *[f"_found_{name}" for name in columns])
 
 

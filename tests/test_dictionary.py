@@ -115,3 +115,17 @@ def test_large_dictionaries_shuffle_values_not_rows(spark, small_dir):
     wide = [s for s in shuffles if s[1] >= len(imps.columns)]
     assert len(wide) <= 1 and len(shuffles) > 3, shuffles
     assert all(width <= 8 for _, width in shuffles if (_, width) not in wide)
+
+
+def test_values_already_looked_up_are_not_shuffled_again(spark, small_dir):
+    imps = read_impressions(spark, small_dir)
+    d = D.fit_dictionary(imps)
+    ranked = D.rank_columns(imps, d, D.dictionary_stats(d), literal_values=0, broadcast_values=0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with tables too large for it
+    try:
+        shuffles = _shuffles(ranked.select(*[f"{c}_rank" for c in D.CATEGORY_COLUMNS])._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # A key or a rank for every column, the rank of a hot value, the cold key, its salt and what spreads the rows.
+    assert max(width for _, width in shuffles) <= len(D.CATEGORY_COLUMNS) + 4, shuffles
