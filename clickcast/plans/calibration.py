@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -28,7 +29,11 @@ class CalibratedClickModel:
     def fit(cls, model: ClickModel, rows: DataFrame) -> "CalibratedClickModel":
         """Fit the curve with the least squared error on ``rows``, which the model must not have seen."""
         scored = model.with_probability(rows, "_probability").select("_probability", label_index(model.encoder.columns.target).alias("_target"))
-        return cls(model, IsotonicRegression(featuresCol="_probability", labelCol="_target", predictionCol="_calibrated").fit(scored))
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)  # the regression reads them more than once
+        try:
+            return cls(model, IsotonicRegression(featuresCol="_probability", labelCol="_target", predictionCol="_calibrated").fit(scored))
+        finally:
+            scored.unpersist()
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``probability``, the model's own, and ``calibrated``."""
@@ -54,7 +59,9 @@ def calibrate_click_model_to(spark: SparkSession, tables_dir: str, model_path: s
     model = ClickModel.fit(imps.where(place < FITTED), taxonomy_lookup(spark, tables_dir))
     CalibratedClickModel.fit(model, imps.where((place >= FITTED) & (place < CALIBRATED))).save(model_path)
     scored = CalibratedClickModel.load(spark, model_path).transform(imps.where(place >= CALIBRATED))
-    scored = scored.select("imp_id", label_index("label").alias("label"), "probability", "calibrated")
+    path = scratch_path(spark, "calibrated-rows")
+    scored.select("imp_id", label_index("label").alias("label"), "probability", "calibrated").write.parquet(path)
+    scored = spark.read.parquet(path)
     errors = scored.agg(*[F.avg((F.col(c) - F.col("label")) ** 2) for c in ("probability", "calibrated")]).first()
     return scored, tuple(errors)
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, MultilayerPerceptronClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -58,6 +59,20 @@ def without_summary(classifier):
     return classifier
 
 
+def fit_encoded_once(estimator, features: DataFrame):
+    """The estimator fitted on ``features``, without its training summary.
+
+    Logistic regression reads its rows twice before it keeps them, and each
+    time large dictionaries would be shuffled and looked up anew."""
+    if not isinstance(estimator, LogisticRegression):
+        return without_summary(estimator.fit(features))
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return without_summary(estimator.fit(features))
+    finally:
+        features.unpersist()
+
+
 def with_target(df: DataFrame, label: str = "label") -> DataFrame:
     return df.withColumn("label_index", label_index(label))
 
@@ -116,7 +131,7 @@ class ClickModel:
     def fit_classifier(cls, encoder: FeatureEncoder, rows: DataFrame, estimator) -> "ClickModel":
         """Fit the classifier on ``rows`` as a fitted encoder sees them."""
         features = encoder.transform(with_target(rows, encoder.columns.target)).select("features", "label_index")
-        return cls(encoder, without_summary(estimator.fit(features)))
+        return cls(encoder, fit_encoded_once(estimator, features))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``features``, ``probability`` (of a click) and ``prediction``."""
@@ -124,10 +139,13 @@ class ClickModel:
         return scored.withColumn("probability", vector_to_array("probability").getItem(1)).drop("rawPrediction")
 
     def with_probability(self, df: DataFrame, out: str) -> DataFrame:
-        """``df`` as it came, with the click probability as ``out``, whatever its other columns are called."""
+        """``df`` as it came, with the click probability as ``out``, whatever its other columns are called.
+
+        Each column is kept on its own, so that those nobody reads later are not shuffled."""
         inputs = [F.col(f"`{c}`") for c in self.encoder.columns.inputs if c in df.columns]
-        scored = self.transform(df.select(*inputs, F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_whole_row")))
-        return scored.select("_whole_row.*", F.col("probability").alias(out))
+        kept = {f"_kept_{n}": c for n, c in enumerate(df.columns)}
+        scored = self.transform(df.select(*inputs, *[F.col(f"`{c}`").alias(k) for k, c in kept.items()]))
+        return scored.select(*[F.col(k).alias(c) for k, c in kept.items()], F.col("probability").alias(out))
 
     # Persistence -------------------------------------------------------------
     def save(self, path: str) -> None:

@@ -106,3 +106,28 @@ def test_coefficients_name_every_position(spark, small_dir):
     assert sorted(r.position for r in rows) == list(range(-1, len(rows) - 1))
     names = {r.position: r.feature for r in rows}
     assert names[-1] == "intercept" and names[0] == CATEGORY_COLUMNS[0] and len(rows) == 12 + taxonomy_lookup(spark, small_dir).width
+
+
+def _counted(spark):
+    """A function that gives a text back, and how often it was called."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def same(text):
+        calls.add(1)
+        return text
+
+    return F.udf(same, "string"), calls
+
+
+def test_training_encodes_its_rows_once(spark, small_dir, fitted):
+    rows, (same, encoded) = read_impressions(spark, small_dir), _counted(spark)
+    ClickModel.fit_classifier(fitted.encoder, rows.withColumn("city", same("city")), click_logistic_regression(maxIter=2))
+    assert encoded.value == rows.count()
+
+
+def test_columns_that_nobody_reads_are_not_carried_along(spark, small_dir, fitted):
+    imps, (same, carried) = read_impressions(spark, small_dir), _counted(spark)
+    scored = fitted.with_probability(imps.withColumn("note", same("imp_id")), "expected")
+    assert scored.columns == [*imps.columns, "note", "expected"]
+    assert len(scored.select("imp_id", "expected").collect()) == imps.count()
+    assert carried.value == 0
