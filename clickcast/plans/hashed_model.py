@@ -14,7 +14,7 @@ from clickcast.functions.split import LOGISTIC
 from clickcast.operators.metrics import auroc_exact
 from clickcast.operators.tags import with_tags
 from clickcast.plans.interests import taxonomy_lookup
-from clickcast.plans.model import click_logistic_regression, with_target, without_summary
+from clickcast.plans.model import click_logistic_regression, fit_encoded_once, with_target
 from clickcast.plans.training import held_out_pairs, saved_click_model, split_rows
 from clickcast.schema import CATEGORY_COLUMNS
 from clickcast.session import path_exists, require_absent, scratch_path
@@ -45,7 +45,7 @@ class HashedClickModel:
         features = hashed_features(with_target(rows), lookup).select("features", "label_index")
         # Without standardising, a value's weight is held back the more, the rarer it is.
         estimator = click_logistic_regression(regParam=penalty / 10, standardization=False, maxIter=max_iter)
-        return cls(without_summary(estimator.fit(features)), lookup)
+        return cls(fit_encoded_once(estimator, features), lookup)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``features``, ``probability`` (of a click) and ``prediction``."""

@@ -7,6 +7,7 @@ from pyspark.sql import Observation, functions as F
 
 from clickcast.functions.split import LOGISTIC
 from clickcast.plans import training
+from clickcast.plans.hashed_model import HashedClickModel
 from clickcast.plans.interests import taxonomy_lookup
 from clickcast.plans.model import ClickModel, click_logistic_regression
 from clickcast.plans.scoring import score_request_lines_to
@@ -125,6 +126,12 @@ def test_training_encodes_its_rows_once(spark, small_dir, fitted):
     assert encoded.value == rows.count()
 
 
+def test_training_without_dictionaries_encodes_its_rows_once(spark, small_dir, fitted):
+    rows, (same, encoded) = read_impressions(spark, small_dir), _counted(spark)
+    HashedClickModel.fit(rows.withColumn("city", same("city")), fitted.encoder.lookup, max_iter=2)
+    assert encoded.value == rows.count()
+
+
 def test_columns_that_nobody_reads_are_not_carried_along(spark, small_dir, fitted):
     imps, (same, carried) = read_impressions(spark, small_dir), _counted(spark)
     scored = fitted.with_probability(imps.withColumn("note", same("imp_id")), "expected")
